@@ -63,25 +63,27 @@ def dissect(line: Column) -> dict:
     }
 
 
-def audit_log_lines(lines: DataFrame) -> DataFrame:
+def audit_log_lines(lines: DataFrame, dedup: bool = True) -> DataFrame:
     """One row per message (distinct ``seq``) with ``reject_reason`` (NULL
     when accepted) and ``id_shape_ok``: for accepted lines, whether visitor,
     session and time are 20, 10 and 13 ASCII digits as the producer
-    promises. Extra input columns (``received_at``...) are carried along."""
+    promises. Extra input columns (``received_at``...) are carried along.
+    ``dedup=False`` skips the ``seq`` de-duplication for input that is
+    already one row per message (a de-duplicated stream)."""
     d = dissect(F.col("line"))
     shape = (
         digits_exactly(d["uvid"], 20)
         & digits_exactly(d["ssid"], 10)
         & digits_exactly(d["time_text"], 13)
     )
+    msgs = one_per_seq(lines) if dedup else lines
     return (
-        one_per_seq(lines)
-        .withColumn("reject_reason", d["reject_reason"])
+        msgs.withColumn("reject_reason", d["reject_reason"])
         .withColumn("id_shape_ok", F.when(F.col("reject_reason").isNull(), shape))
     )
 
 
-def parse_log_lines(lines: DataFrame, keep: tuple = ()) -> DataFrame:
+def parse_log_lines(lines: DataFrame, keep: tuple = (), dedup: bool = True) -> DataFrame:
     """Accepted messages as typed hits, one row per ``seq``:
     ``seq, url, urlname, uvid, ssid, sscount, sstime, cip`` plus any
     columns named in ``keep`` (e.g. ``received_at``). The split happens
@@ -97,7 +99,7 @@ def parse_log_lines(lines: DataFrame, keep: tuple = ()) -> DataFrame:
         d["cip"].alias("cip"),
     ]
     parsed = lines.where(d["reject_reason"].isNull()).select(*cols)
-    return one_per_seq(parsed)
+    return one_per_seq(parsed) if dedup else parsed
 
 
 def parse_log_lines_no_dedup(lines: DataFrame) -> DataFrame:

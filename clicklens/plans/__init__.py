@@ -25,9 +25,9 @@ def reference_sql() -> dict:
 
 def job(name: str):
     """The job function called ``name`` in one of the job modules."""
-    from clicklens.plans import engagement, hits, legacy, store, traffic
+    from clicklens.plans import engagement, hits, legacy, store, streams, traffic
 
-    for module in (hits, traffic, engagement, legacy, store):
+    for module in (hits, traffic, engagement, legacy, store, streams):
         fn = getattr(module, name, None)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
             return fn
