@@ -5,7 +5,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY = F.array().cast("array<string>")
+
+def _no_fields() -> Column:
+    return F.array().cast("array<string>")
 
 
 def split_fields(col: Column, delimiter: str) -> Column:
@@ -14,7 +16,7 @@ def split_fields(col: Column, delimiter: str) -> Column:
     of delimiters, or the empty string, gives no fields at all."""
     esc = re.escape(delimiter)
     stripped = F.regexp_replace(col, F.lit(esc + r"+\z"), F.lit(""))
-    return F.when(stripped == F.lit(""), _EMPTY).otherwise(F.split(stripped, esc))
+    return F.when(stripped == F.lit(""), _no_fields()).otherwise(F.split(stripped, esc))
 
 
 def parse_long(col: Column) -> Column:

@@ -12,7 +12,9 @@ HOUR_MS = 3_600_000
 HALF_DAY_MS = 12 * HOUR_MS
 DAY_MS = 24 * HOUR_MS
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_floor(ms: Column, unit_ms: int) -> Column:
@@ -36,13 +38,13 @@ def timestamp_to_ms(ts: Column) -> Column:
 
 
 def _local_wall(ms: Column, zone: str) -> Column:
-    utc_wall = F.timestamp_add("MILLISECOND", ms, _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
 def _wall_to_ms(wall: Column, zone: str) -> Column:
     utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, utc_wall)
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), utc_wall)
 
 
 def zone_day_start(ms: Column, zone: str) -> Column:
