@@ -12,7 +12,7 @@ failing test so a job can quarantine the line and go on.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.text import digits_exactly, parse_int, parse_long, split_fields
+from clicklens.functions.text import digits_exactly, parse_int, parse_long
 from clicklens.functions.time import utc_date
 from clicklens.sources.tables import one_per_seq
 
@@ -25,37 +25,42 @@ BAD_SESSION_TOKEN = "bad_session_token"
 BAD_TIME = "bad_time"
 
 
-def _fields(line: Column) -> Column:
-    return split_fields(line, "|")
+# Longest tail a slice ever needs to cover (fields or token parts).
+_REST = 1_000_000
 
 
-def _token_parts(token: Column) -> Column:
-    return split_fields(token, "_")
+def _has_nonempty_from(items: Column, index: int) -> Column:
+    """True iff some element at zero-based ``index`` or later is non-empty.
+    Splitting keeps trailing empty items, and dropping them leaves at least
+    ``index + 1`` items exactly when this holds, so counts never need a
+    second pass over the text."""
+    return F.coalesce(F.array_join(F.slice(items, index + 1, _REST), "") != F.lit(""), F.lit(False))
 
 
 def dissect(line: Column) -> dict:
-    """The typed pieces of one line as column expressions (no filtering)."""
-    fields = _fields(line)
-    n_fields = F.coalesce(F.size(fields), F.lit(0))
+    """The typed pieces of one line as column expressions (no filtering).
+
+    The line is split once; fields 0-15 of a line with at least 16 fields
+    are the same whether or not trailing empty fields are dropped, so the
+    raw split is indexed directly. The same holds for the token parts."""
+    fields = F.split(line, r"\|", -1)
     token = F.get(fields, 14)
-    parts = _token_parts(token)
-    n_parts = F.coalesce(F.size(parts), F.lit(0))
+    parts = F.split(token, "_", -1)
     time_text = F.get(parts, 2)
     sstime = parse_long(time_text)
     reason = (
-        F.when(n_fields < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
-        .when(n_parts < MIN_TOKEN_PARTS, F.lit(BAD_SESSION_TOKEN))
+        F.when(~_has_nonempty_from(fields, MIN_FIELDS - 1), F.lit(TOO_FEW_FIELDS))
+        .when(~_has_nonempty_from(parts, MIN_TOKEN_PARTS - 1), F.lit(BAD_SESSION_TOKEN))
         .when(sstime.isNull(), F.lit(BAD_TIME))
     )
     return {
-        "fields": fields,
+        "enough_fields": _has_nonempty_from(fields, MIN_FIELDS - 1),
         "token": token,
-        "parts": parts,
         "reject_reason": reason,
         "url": F.get(fields, 0),
         "urlname": F.get(fields, 1),
         "uvid": F.get(fields, 13),
-        "ssid": F.get(parts, 0),
+        "ssid": F.when(_has_nonempty_from(parts, 0), F.get(parts, 0)),
         "sscount": parse_int(F.get(parts, 1)),
         "time_text": time_text,
         "sstime": sstime,
@@ -118,8 +123,7 @@ def split_session_token(lines: DataFrame) -> DataFrame:
     14) and its parts ``ssid``, ``sscount`` (INT) and ``sstime`` (BIGINT),
     each NULL when missing or not a valid integer."""
     d = dissect(F.col("line"))
-    fields_ok = F.coalesce(F.size(d["fields"]), F.lit(0)) >= MIN_FIELDS
-    out = lines.where(fields_ok).select(
+    out = lines.where(d["enough_fields"]).select(
         "seq",
         d["token"].alias("token"),
         d["ssid"].alias("ssid"),
