@@ -22,11 +22,13 @@ Which hit is "first" depends on the rule:
     period; ``newcust``/``newip`` go to the smallest ``seq``. Hits of one
     millisecond and late hits can score again.
 
-Plan shape: each hit is stacked into four ``(kind, key, period_start)``
-rows; ``min`` per key is a partially aggregated shuffle, so a hot visitor
-collapses map-side instead of landing in one task. The winning ``seq``
-values are pivoted back into one row per ``seq`` and joined to the hits on
-``seq``, a key with no skew.
+Plan shape: each hit is stacked into its four ``(kind, key, period_start)``
+rows plus one ``pv`` row keyed by its own ``seq``. One ``min`` per key is a
+partially aggregated shuffle, so a hot visitor collapses map-side instead
+of landing in one task, and copies of a hit collapse with it (no separate
+de-duplication shuffle). The winners are then grouped by ``seq``: the
+``pv`` winner of every hit carries its time and the other kinds set the
+0/1 columns, giving one row per hit without joining back to the hits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +38,6 @@ from clicklens.functions.keys import row_key
 from clicklens.functions.text import digits_exactly
 from clicklens.functions.time import ms_to_timestamp, period_start
 from clicklens.operators.scan import prefix_extreme
-from clicklens.sources.tables import one_per_seq
 
 KINDS = ("uv", "vv", "newcust", "newip")
 PERIOD_KINDS = ("uv", "vv")
@@ -47,11 +48,15 @@ RULES = ("event_time", "first_arrival", "strict_prior")
 _KIND_SOURCE = {"uv": "uvid", "vv": "ssid", "newcust": "uvid", "newip": "cip"}
 
 
-def key_rows(hits: DataFrame, period: str = "day", zone: str = "UTC", extra: tuple = ()) -> DataFrame:
+def key_rows(
+    hits: DataFrame, period: str = "day", zone: str = "UTC", extra: tuple = (), with_hits: bool = False
+) -> DataFrame:
     """Stack each hit into its four ``(kind, key, period_start)`` rows with
     ``seq`` and ``sstime`` (plus ``extra`` columns). ``period_start`` is
     NULL for the kinds that never reset. Rows with a NULL key or time are
-    left out: they can never be matched, so they are never flagged."""
+    left out: they can never be matched, so they are never flagged. With
+    ``with_hits`` a ``pv`` row (empty key, ``period_start = seq``) stands
+    for the hit itself."""
     with_p = hits.withColumn("_p", period_start(F.col("sstime"), period, zone))
     none = F.lit(None).cast("bigint")
 
@@ -63,63 +68,64 @@ def key_rows(hits: DataFrame, period: str = "day", zone: str = "UTC", extra: tup
             p.alias("period_start"),
         )
 
-    stacked = with_p.select(
-        "seq", "sstime", *extra, F.inline(F.array(*[entry(k) for k in KINDS]))
-    )
+    entries = [entry(k) for k in KINDS]
+    if with_hits:
+        entries.append(
+            F.struct(F.lit("pv").alias("kind"), F.lit("").alias("key"), F.col("seq").alias("period_start"))
+        )
+    stacked = with_p.select("seq", "sstime", *extra, F.inline(F.array(*entries)))
     return stacked.where(F.col("key").isNotNull() & F.col("sstime").isNotNull())
 
 
 def _first_by_key(rows: DataFrame, rule: str) -> DataFrame:
-    """``(kind, seq)`` of the one first hit of every key."""
+    """``(kind, seq, sstime)`` of the one first hit of every key."""
     if rule == "event_time":
-        first = F.min(F.struct("sstime", "seq"))["seq"]
-    elif rule == "first_arrival":
-        first = F.min("seq")
-    else:
-        raise ValueError(rule)
-    return rows.groupBy(*KEY_COLS).agg(first.alias("seq")).select("kind", "seq")
+        first = F.min(F.struct("sstime", "seq"))
+        return rows.groupBy(*KEY_COLS).agg(first.alias("_f")).select("kind", "_f.seq", "_f.sstime")
+    if rule == "first_arrival":
+        first = F.min(F.struct("seq", "sstime"))
+        return rows.groupBy(*KEY_COLS).agg(first.alias("_f")).select("kind", "_f.seq", "_f.sstime")
+    raise ValueError(rule)
 
 
 def _strict_periodic(rows: DataFrame, eligible: Column = None, blocks: int = None) -> DataFrame:
-    """``(kind, seq)`` of hits with no earlier-``seq`` hit of the same key
-    and period at a strictly smaller time. Only ``eligible`` earlier hits
-    count (all when None)."""
+    """``(kind, seq, sstime)`` of hits with no earlier-``seq`` hit of the
+    same key and period at a strictly smaller time. Only ``eligible``
+    earlier hits count (all when None). Copies of a hit share ``seq`` and
+    time, so they never hide each other."""
     value = F.col("sstime") if eligible is None else F.when(eligible, F.col("sstime"))
     scanned = prefix_extreme(
         rows, KEY_COLS, "seq", value, how="min", inclusive=False, out="_prev_min", blocks=blocks
     )
     scored = F.coalesce(F.col("sstime") <= F.col("_prev_min"), F.lit(True))
-    return scanned.where(scored).select("kind", "seq")
+    return scanned.where(scored).select("kind", "seq", "sstime")
 
 
 def first_seqs(rows: DataFrame, rule: str, blocks: int = None) -> DataFrame:
-    """``(kind, seq)`` of every hit that scores 1 under ``rule``."""
+    """``(kind, seq, sstime)`` of every hit that scores 1 under ``rule``;
+    ``pv`` rows always score."""
     if rule not in RULES:
         raise ValueError(f"unknown rule {rule!r}; use one of {RULES}")
     if rule != "strict_prior":
         return _first_by_key(rows, rule)
-    ever = _first_by_key(rows.where(F.col("kind").isin(*EVER_KINDS)), "first_arrival")
+    once = _first_by_key(rows.where(~F.col("kind").isin(*PERIOD_KINDS)), "first_arrival")
     periodic = _strict_periodic(rows.where(F.col("kind").isin(*PERIOD_KINDS)), blocks=blocks)
-    return ever.unionByName(periodic)
+    return once.unionByName(periodic)
 
 
-def flags_by_seq(firsts: DataFrame) -> DataFrame:
-    """Pivot ``(kind, seq)`` winners into one row per ``seq`` with 0/1
-    columns ``uv, vv, newcust, newip``."""
-    return firsts.groupBy("seq").agg(
-        *[F.max((F.col("kind") == k).cast("int")).alias(k) for k in KINDS]
+def per_hit(winners: DataFrame) -> DataFrame:
+    """One traffic row per hit from ``(kind, seq, sstime)`` winners that
+    include a ``pv`` row for every hit: ``seq, date, pv, uv, vv, newip,
+    newcust``."""
+    grouped = winners.groupBy("seq").agg(
+        F.max(F.when(F.col("kind") == "pv", F.col("sstime"))).alias("_t"),
+        *[F.max((F.col("kind") == k).cast("int")).alias(k) for k in KINDS],
     )
-
-
-def traffic_record(hits: DataFrame, flags: DataFrame) -> DataFrame:
-    """One traffic row per hit: ``seq, date, pv, uv, vv, newip, newcust``.
-    ``hits`` must hold one row per ``seq``."""
-    joined = hits.select("seq", "sstime").join(flags, "seq", "left")
-    return joined.select(
+    return grouped.where(F.col("_t").isNotNull()).select(
         "seq",
-        ms_to_timestamp(F.col("sstime")).alias("date"),
+        ms_to_timestamp(F.col("_t")).alias("date"),
         F.lit(1).cast("int").alias("pv"),
-        *[F.coalesce(F.col(k), F.lit(0)).cast("int").alias(k) for k in ("uv", "vv", "newip", "newcust")],
+        *[F.col(k).cast("int").alias(k) for k in ("uv", "vv", "newip", "newcust")],
     )
 
 
@@ -131,10 +137,10 @@ def traffic_flags(
     blocks: int = None,
 ) -> DataFrame:
     """Per-hit traffic record under ``rule``, with visitor and visit counts
-    reset every ``period`` (``day`` or ``half_day``) in ``zone``."""
-    hits1 = one_per_seq(hits.select("seq", "uvid", "ssid", "cip", "sstime"))
-    rows = key_rows(hits1, period, zone)
-    return traffic_record(hits1, flags_by_seq(first_seqs(rows, rule, blocks)))
+    reset every ``period`` (``day`` or ``half_day``) in ``zone``. Rows
+    sharing a ``seq`` are one hit."""
+    rows = key_rows(hits.select("seq", "uvid", "ssid", "cip", "sstime"), period, zone, with_hits=True)
+    return per_hit(first_seqs(rows, rule, blocks))
 
 
 def flag_only(hits: DataFrame, kind: str, rule: str = "event_time", period: str = "day", zone: str = "UTC") -> DataFrame:
@@ -143,14 +149,18 @@ def flag_only(hits: DataFrame, kind: str, rule: str = "event_time", period: str
     :func:`traffic_flags`, which stacks only that kind."""
     if kind not in KINDS:
         raise ValueError(kind)
-    hits1 = one_per_seq(hits.select("seq", _KIND_SOURCE[kind], "sstime"))
     p = period_start(F.col("sstime"), period, zone) if kind in PERIOD_KINDS else F.lit(None).cast("bigint")
-    rows = hits1.select(
-        "seq", "sstime", F.lit(kind).alias("kind"), F.col(_KIND_SOURCE[kind]).alias("key"), p.alias("period_start")
-    ).where(F.col("key").isNotNull() & F.col("sstime").isNotNull())
-    winners = first_seqs(rows, rule).select("seq", F.lit(1).alias("_won"))
-    out = hits1.select("seq").join(winners, "seq", "left")
-    return out.select("seq", F.coalesce(F.col("_won"), F.lit(0)).cast("int").alias(kind))
+    entries = F.array(
+        F.struct(F.lit(kind).alias("kind"), F.col(_KIND_SOURCE[kind]).alias("key"), p.alias("period_start")),
+        F.struct(F.lit("pv").alias("kind"), F.lit("").alias("key"), F.col("seq").alias("period_start")),
+    )
+    rows = hits.select("seq", "sstime", F.inline(entries)).where(
+        F.col("key").isNotNull() & F.col("sstime").isNotNull()
+    )
+    winners = first_seqs(rows, rule)
+    return winners.groupBy("seq").agg(
+        F.max(F.col("kind") == "pv").alias("_hit"), F.max((F.col("kind") == kind).cast("int")).alias(kind)
+    ).where("_hit").select("seq", kind)
 
 
 # Characters that make an id more than literal text inside a regular
@@ -166,13 +176,13 @@ def traffic_flags_legacy_exact(hits: DataFrame, blocks: int = None) -> DataFrame
     pattern text. For ids that are plain text the match is equality plus
     the shape of the other key parts, so it runs as a keyed scan. Ids with
     pattern characters take an exact pattern join within their period."""
-    hits1 = one_per_seq(hits.select("seq", "uvid", "ssid", "cip", "sstime"))
+    base = hits.select("seq", "uvid", "ssid", "cip", "sstime")
     time13 = digits_exactly(F.col("sstime").cast("string"), 13)
-    shaped = hits1.withColumn(
-        "_uv_ok", time13 & digits_exactly(F.col("ssid"), 10)
-    ).withColumn("_vv_ok", time13 & digits_exactly(F.col("uvid"), 20))
-    rows = key_rows(shaped, "half_day", "UTC", extra=("_uv_ok", "_vv_ok"))
-    ever = _first_by_key(rows.where(F.col("kind").isin(*EVER_KINDS)), "first_arrival")
+    shaped = base.withColumn("_uv_ok", time13 & digits_exactly(F.col("ssid"), 10)).withColumn(
+        "_vv_ok", time13 & digits_exactly(F.col("uvid"), 20)
+    )
+    rows = key_rows(shaped, "half_day", "UTC", extra=("_uv_ok", "_vv_ok"), with_hits=True)
+    once = _first_by_key(rows.where(~F.col("kind").isin(*PERIOD_KINDS)), "first_arrival")
 
     periodic = rows.where(F.col("kind").isin(*PERIOD_KINDS))
     plain = periodic.where(~F.col("key").rlike(_PATTERN_SPECIAL))
@@ -180,9 +190,8 @@ def traffic_flags_legacy_exact(hits: DataFrame, blocks: int = None) -> DataFrame
     scored_plain = _strict_periodic(plain, eligible=eligible, blocks=blocks)
 
     special = periodic.where(F.col("key").rlike(_PATTERN_SPECIAL))
-    scored_special = _legacy_pattern_fallback(hits1, special)
-    firsts = ever.unionByName(scored_plain).unionByName(scored_special)
-    return traffic_record(hits1, flags_by_seq(firsts))
+    scored_special = _legacy_pattern_fallback(base, special)
+    return per_hit(once.unionByName(scored_plain).unionByName(scored_special))
 
 
 def _legacy_pattern_fallback(hits1: DataFrame, special: DataFrame) -> DataFrame:
@@ -193,17 +202,22 @@ def _legacy_pattern_fallback(hits1: DataFrame, special: DataFrame) -> DataFrame:
         F.col("kind") == "uv",
         F.concat(F.lit("^[0-9]{13}_"), F.col("key"), F.lit("_[0-9]{10}_[0-9]{1,2}$")),
     ).otherwise(F.concat(F.lit("^[0-9]{13}_[0-9]{20}_"), F.col("key"), F.lit("_[0-9]{1,2}$")))
-    probes = special.select("kind", "seq", "sstime", "period_start", pattern.alias("_pattern"))
+    probes = special.select("kind", "seq", "sstime", "period_start", pattern.alias("_pattern")).dropDuplicates(
+        ["kind", "seq"]
+    )
+    # Only periods holding such an id are compared; there are at most two
+    # periods per day, so this list is small whatever the data size.
+    periods = F.broadcast(probes.select(F.col("period_start").alias("_g_period")).distinct())
     stored = hits1.select(
         F.col("seq").alias("_g_seq"),
         F.col("sstime").alias("_g_sstime"),
         period_start(F.col("sstime"), "half_day", "UTC").alias("_g_period"),
         row_key(F.col("sstime"), F.col("uvid"), F.col("ssid"), F.col("seq")).alias("_g_key"),
-    )
+    ).join(periods, "_g_period")
     cond = (
         (probes["period_start"] == stored["_g_period"])
         & (stored["_g_seq"] < probes["seq"])
         & (stored["_g_sstime"] < probes["sstime"])
         & F.expr("_g_key RLIKE _pattern")
     )
-    return probes.join(stored, cond, "left_anti").select("kind", "seq")
+    return probes.join(stored, cond, "left_anti").select("kind", "seq", "sstime")

@@ -60,27 +60,21 @@ def approx_hourly_sessions(hits: DataFrame, rsd: float = APPROX_RSD) -> DataFram
 def daily_traffic(hits: DataFrame) -> DataFrame:
     """Per UTC day: ``pv`` hits, ``uv``/``vv`` distinct visitors and
     sessions, and ``newcust``/``newip`` the visitors and IPs whose first
-    hit overall, by ``(sstime, seq)``, falls on that day. The first hit per
-    visitor and IP is a partially aggregated ``min``, so a hot visitor is
-    reduced map-side."""
-    hits1 = one_per_seq(hits.select("seq", "uvid", "ssid", "cip", "sstime"))
-    day = utc_date(F.col("sstime"))
-    base = hits1.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("pv"),
-        F.count_distinct("uvid").alias("uv"),
-        F.count_distinct("ssid").alias("vv"),
-    )
-
-    def first_days(col: str, name: str) -> DataFrame:
-        firsts = hits1.where(F.col(col).isNotNull()).groupBy(col).agg(F.min(F.struct("sstime", "seq")).alias("_f"))
-        return firsts.groupBy(utc_date(F.col("_f.sstime")).alias("day")).agg(F.count(F.lit(1)).alias(name))
-
-    out = base.join(first_days("cip", "newip"), "day", "left").join(first_days("uvid", "newcust"), "day", "left")
-    return out.select(
-        "day", "pv", "uv", "vv",
-        F.coalesce("newip", F.lit(0)).cast("long").alias("newip"),
-        F.coalesce("newcust", F.lit(0)).cast("long").alias("newcust"),
+    hit overall, by ``(sstime, seq)``, falls on that day.
+
+    One pass: every hit is stacked into its visitor-day, session-day,
+    visitor, IP and hit rows; one ``min`` per key (partially aggregated,
+    so copies and hot keys collapse map-side) gives each key's first hit,
+    and a count per day of those firsts gives all five columns."""
+    from clicklens.operators.flags import first_seqs, key_rows
+
+    rows = key_rows(hits.select("seq", "uvid", "ssid", "cip", "sstime"), "day", "UTC", with_hits=True)
+    firsts = first_seqs(rows, "event_time")
+    per_day = firsts.groupBy(utc_date(F.col("sstime")).alias("day")).agg(
+        *[F.count_if(F.col("kind") == k).alias(c) for k, c in
+          (("pv", "pv"), ("uv", "uv"), ("vv", "vv"), ("newip", "newip"), ("newcust", "newcust"))]
     )
+    return per_day.select("day", "pv", "uv", "vv", "newip", "newcust")
 
 
 def late_hit_profile(hits: DataFrame, late_after_ms: int = HOUR_MS) -> DataFrame:

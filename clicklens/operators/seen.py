@@ -14,9 +14,9 @@ from clicklens.operators.flags import (
     EVER_KINDS,
     KEY_COLS,
     PERIOD_KINDS,
-    flags_by_seq,
+    _first_by_key,
     key_rows,
-    traffic_record,
+    per_hit,
 )
 from clicklens.operators.scan import prefix_extreme
 from clicklens.sources.tables import one_per_seq
@@ -72,39 +72,45 @@ def incremental_flags(
     zone: str = "UTC",
     blocks: int = None,
 ) -> DataFrame:
-    """Traffic rows for ``new_hits`` (one per ``seq``) given the state
-    ``seen`` of every earlier hit. Every new ``seq`` must exceed every
-    ``seq`` behind ``seen``; ``seen`` must be built with the same period.
+    """Traffic rows for ``new_hits`` (rows sharing a ``seq`` are one hit)
+    given the state ``seen`` of every earlier hit. Every new ``seq`` must
+    exceed every ``seq`` behind ``seen``; ``seen`` must be built with the
+    same period.
 
     ``first_arrival``: a key scores on its smallest new ``seq`` unless the
     state holds it. ``strict_prior``: ``uv``/``vv`` score unless the state or
     an earlier new hit of the key and period has a strictly smaller time;
-    ``newcust``/``newip`` as for ``first_arrival``."""
-    hits1 = one_per_seq(new_hits.select("seq", "uvid", "ssid", "cip", "sstime"))
-    rows = key_rows(hits1, period, zone)
+    ``newcust``/``newip`` as for ``first_arrival``.
+
+    The state is joined on the distinct keys of the batch, after the
+    batch's own ``min`` per key, so a hot key meets the state once."""
+    rows = key_rows(new_hits.select("seq", "uvid", "ssid", "cip", "sstime"), period, zone, with_hits=True)
+    hit_rows = _first_by_key(rows.where(F.col("kind") == "pv"), "first_arrival")
+    keyed = rows.where(F.col("kind") != "pv")
     if rule == "first_arrival":
-        rows_k = rows.select(*KEY_COLS, "seq")
-        first = rows_k.groupBy(*KEY_COLS).agg(F.min("seq").alias("seq"))
-        winners = _unseen(first, seen).select("kind", "seq")
+        first = keyed.groupBy(*KEY_COLS).agg(F.min(F.struct("seq", "sstime")).alias("_f"))
+        winners = _unseen(first, seen).select("kind", "_f.seq", "_f.sstime")
     elif rule == "strict_prior":
-        ever = _unseen(
-            rows.where(F.col("kind").isin(*EVER_KINDS)).groupBy(*KEY_COLS).agg(F.min("seq").alias("seq")),
-            seen,
-        ).select("kind", "seq")
-        periodic = rows.where(F.col("kind").isin(*PERIOD_KINDS))
+        ever = keyed.where(F.col("kind").isin(*EVER_KINDS)).groupBy(*KEY_COLS).agg(
+            F.min(F.struct("seq", "sstime")).alias("_f")
+        )
+        ever_winners = _unseen(ever, seen).select("kind", "_f.seq", "_f.sstime")
+        periodic = keyed.where(F.col("kind").isin(*PERIOD_KINDS))
         known = seen.where(F.col("kind").isin(*PERIOD_KINDS)).select(
             *KEY_COLS, F.col("first_sstime").alias("_seen_min")
         )
-        periodic = periodic.join(known, KEY_COLS, "left")
+        batch_keys = periodic.select(*KEY_COLS).distinct()
+        bounds = batch_keys.join(known, KEY_COLS, "inner")
+        periodic = periodic.join(bounds, KEY_COLS, "left")
         scanned = prefix_extreme(
             periodic, KEY_COLS, "seq", F.col("sstime"), "min", inclusive=False, out="_prev", blocks=blocks
         )
         bound = F.least(F.col("_prev"), F.col("_seen_min"))
         scored = F.coalesce(F.col("sstime") <= bound, F.lit(True))
-        winners = ever.unionByName(scanned.where(scored).select("kind", "seq"))
+        winners = ever_winners.unionByName(scanned.where(scored).select("kind", "seq", "sstime"))
     else:
         raise ValueError(f"incremental flags support first_arrival and strict_prior, not {rule!r}")
-    return traffic_record(hits1, flags_by_seq(winners))
+    return per_hit(hit_rows.unionByName(winners))
 
 
 def first_arrival_flags_with_history(new_hits: DataFrame, stored: DataFrame) -> DataFrame:
