@@ -138,11 +138,12 @@ def incremental_traffic_batch(
     root = run_folder(spark, "incremental_traffic")
     sink_path = sink_path or f"{root}/traffic"
     store_path = store_path or f"{root}/hit_store"
-    new_hits = _logged(spark, tables_dir)
+    write_hits(_logged(spark, tables_dir), store_path, batch_id=batch_id)
+    # Flag the batch as stored: the log is parsed once and the lineage ends
+    # at the store.
+    new_hits = spark.read.parquet(store_path).where(F.col("batch") == str(batch_id)).select(*HIT_COLUMNS)
     seen = SN.build_seen_keys(_history(spark, tables_dir))
-    counters = SN.incremental_flags(new_hits, seen, "first_arrival")
-    write_batch(counters, sink_path, batch_id)
-    write_hits(new_hits, store_path, batch_id=batch_id)
+    write_batch(SN.incremental_flags(new_hits, seen, "first_arrival"), sink_path, batch_id)
     return spark.read.parquet(sink_path).where(F.col("batch") == str(batch_id)).select(*TRAFFIC_COLUMNS)
 
 
