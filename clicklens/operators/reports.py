@@ -98,26 +98,27 @@ def late_hit_profile(hits: DataFrame, late_after_ms: int = HOUR_MS) -> DataFrame
 def duplicate_delivery_report(lines: DataFrame) -> DataFrame:
     """Per UTC arrival day: rows, messages (distinct ``seq``), replayed rows
     and double-sends (messages whose line repeats the line of a smaller
-    ``seq``). The double-send test aggregates ``min(seq)`` per line text,
-    so a hot line is reduced map-side instead of ranked in one task."""
+    ``seq``).
+
+    Every message but the first of its line text is a double-send, so a
+    day's double-sends are its messages minus the first occurrences that
+    arrived that day. Both are aggregations (``min`` per line text is
+    combined map-side), so a line repeated by a large share of the feed,
+    such as the empty line, never gathers in one task."""
     arrival = utc_date(timestamp_to_ms(F.col("received_at")))
     per_day = lines.groupBy(arrival.alias("arrival_day")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("seq").alias("messages")
     )
-    msgs = one_per_seq(lines.select("seq", "received_at", "line"))
-    first_of_line = msgs.groupBy("line").agg(F.min("seq").alias("_first"))
-    repeats = (
-        msgs.join(first_of_line, "line")
-        .where(F.col("seq") > F.col("_first"))
-        .groupBy(arrival.alias("arrival_day"))
-        .agg(F.count(F.lit(1)).alias("double_sends"))
-    )
-    return per_day.join(repeats, "arrival_day", "left").select(
+    first_of_line = lines.groupBy("line").agg(F.min(F.struct("seq", "received_at")).alias("_f"))
+    firsts = first_of_line.groupBy(
+        utc_date(timestamp_to_ms(F.col("_f.received_at"))).alias("arrival_day")
+    ).agg(F.count(F.lit(1)).alias("_firsts"))
+    return per_day.join(firsts, "arrival_day", "left").select(
         "arrival_day",
         "rows",
         "messages",
         (F.col("rows") - F.col("messages")).alias("replayed_rows"),
-        F.coalesce("double_sends", F.lit(0)).cast("long").alias("double_sends"),
+        (F.col("messages") - F.coalesce("_firsts", F.lit(0))).alias("double_sends"),
     )
 
 
