@@ -9,7 +9,7 @@ from clicklens.operators import cells as C
 from clicklens.operators import flags as FL
 from clicklens.operators.parse import with_day
 from clicklens.schemas import COUNTERS
-from clicklens.sources.store import write_hits
+from clicklens.sources.store import time_ordered
 from clicklens.sources.tables import read_hit_cells, read_hit_history, read_traffic_rows
 from clicklens.sources.workspace import run_folder
 
@@ -58,8 +58,7 @@ def migrate_legacy_store(spark: SparkSession, tables_dir: str, store_path: str =
     hits.where(~_valid(hits)).write.mode("overwrite").parquet(quarantine_path)
     valid = with_day(hits.where(_valid(hits)))
     (
-        valid.repartition("dt")
-        .sortWithinPartitions("dt", "sstime")
+        time_ordered(valid)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")

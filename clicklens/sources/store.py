@@ -44,6 +44,14 @@ def scan_key_pattern(hits: DataFrame, start_ms: int, end_ms: int, pattern: str)
     return hits.where(cond)
 
 
+def time_ordered(hits: DataFrame) -> DataFrame:
+    """Range-partition hits by ``(dt, sstime)`` and sort each partition, so
+    every written file holds a contiguous, sorted slice of one day. A busy
+    day is spread over as many tasks as its size needs; hashing on ``dt``
+    alone would send a whole day to one task."""
+    return hits.repartitionByRange("dt", "sstime").sortWithinPartitions("dt", "sstime")
+
+
 def write_hits(hits: DataFrame, path: str, mode: str = "append", batch_id=None) -> None:
     """Write hits to the store at ``path`` partitioned by ``dt`` (added
     from ``sstime`` when missing), sorted by ``sstime`` in each day.
@@ -60,9 +68,7 @@ def write_hits(hits: DataFrame, path: str, mode: str = "append", batch_id=None)
         df = df.withColumn("batch", F.lit(str(batch_id)))
         parts = ["dt", "batch"]
         writer_mode = "overwrite"
-    # One shuffle groups each day's rows so every day gets few files; the
-    # sort orders hits by time inside each file.
-    out = df.repartition("dt").sortWithinPartitions("dt", "sstime")
+    out = time_ordered(df)
     (
         out.write.mode(writer_mode)
         .option("partitionOverwriteMode", "dynamic")
