@@ -66,11 +66,15 @@ def cells_to_hits(cells: DataFrame) -> DataFrame:
     ``sscount`` equal to the ``sstime`` text is the legacy writer's fault
     (it stored the time there) and gives NULL. ``written_ms`` is the
     highest version among the key's cells."""
-    latest = latest_cells(cells)
-    wide = latest.groupBy("row_key").agg(
-        *[F.max(F.when(F.col("qualifier") == q, F.col("value"))).alias(f"_{q}") for q in QUALIFIERS],
-        F.max("version").alias("written_ms"),
-    )
+    own = cells.where(F.col("family") == FAMILY)
+
+    def newest(q: str):
+        mine = F.col("qualifier") == q
+        return F.max_by(F.when(mine, F.col("value")), F.when(mine, F.col("version"))).alias(f"_{q}")
+
+    # One aggregation per row key: max_by skips rows whose version is NULL,
+    # i.e. the cells of other qualifiers.
+    wide = own.groupBy("row_key").agg(*[newest(q) for q in QUALIFIERS], F.max("version").alias("written_ms"))
     sstime = parse_long(F.col("_sstime"))
     sscount = F.when(~F.col("_sscount").eqNullSafe(F.col("_sstime")), parse_int(F.col("_sscount")))
     return wide.select(
