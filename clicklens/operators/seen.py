@@ -111,17 +111,3 @@ def incremental_flags(
     else:
         raise ValueError(f"incremental flags support first_arrival and strict_prior, not {rule!r}")
     return per_hit(hit_rows.unionByName(winners))
-
-
-def first_arrival_flags_with_history(new_hits: DataFrame, stored: DataFrame) -> DataFrame:
-    """Convenience: flag ``new_hits`` against a stored history table."""
-    return incremental_flags(new_hits, build_seen_keys(stored), "first_arrival")
-
-
-__all__ = [
-    "SEEN_COLUMNS",
-    "build_seen_keys",
-    "merge_seen",
-    "incremental_flags",
-    "first_arrival_flags_with_history",
-]

@@ -21,7 +21,7 @@ aggregation, so a hot session never sends all its rows to one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.time import DAY_MS, HOUR_MS, ms_to_timestamp, utc_date, utc_floor
+from clicklens.functions.time import HOUR_MS, ms_to_timestamp, utc_date, utc_floor
 from clicklens.sources.tables import one_per_seq
 
 WINDOW_MS = 5 * HOUR_MS
@@ -108,7 +108,7 @@ def engagement_series(hits: DataFrame, window_ms: int = WINDOW_MS, every_ms: int
     steps = window_ms // every_ms
     hits1 = one_per_seq(hits.select("seq", "ssid", "urlname", "sstime"))
     base = utc_floor(F.col("sstime"), every_ms)
-    run_times = F.transform(F.sequence(F.lit(1), F.lit(steps)), lambda i: base + i.cast("long") * F.lit(every_ms))
+    run_times = F.sequence(base + F.lit(every_ms), base + F.lit(steps * every_ms), F.lit(every_ms).cast("long"))
     expanded = hits1.select("ssid", "urlname", "sstime", F.explode(run_times).alias("_t"))
     stats = session_stats(expanded, by=("_t",))
     return engagement_ratios(stats, by=("_t",)).select(
@@ -122,16 +122,3 @@ def daily_engagement(hits: DataFrame) -> DataFrame:
     by_day = hits1.withColumn("day", utc_date(F.col("sstime")))
     stats = session_stats(by_day, by=("day",))
     return engagement_ratios(stats, by=("day",)).select("day", "sessions", "br", "avgtime", "avgdeep")
-
-
-__all__ = [
-    "DAY_MS",
-    "WINDOW_MS",
-    "session_stats",
-    "session_summary",
-    "engagement_ratios",
-    "trailing_window",
-    "engagement_at",
-    "engagement_series",
-    "daily_engagement",
-]
