@@ -31,26 +31,28 @@ def _depth() -> Column:
     return F.count_distinct("urlname") + F.max(F.col("urlname").isNull().cast("int"))
 
 
-def session_stats(hits: DataFrame, by: tuple = ()) -> DataFrame:
-    """One row per ``(*by, ssid)``: ``hits, depth, first_ms, last_ms,
-    duration_ms``. ``hits`` must hold one row per ``seq``."""
-    return (
-        hits.groupBy(*by, "ssid")
-        .agg(
-            F.count(F.lit(1)).alias("hits"),
-            _depth().alias("depth"),
-            F.min("sstime").alias("first_ms"),
-            F.max("sstime").alias("last_ms"),
-        )
-        .withColumn("duration_ms", F.col("last_ms") - F.col("first_ms"))
-    )
+def session_stats(hits: DataFrame, by: tuple = (), hit_id: str = "seq", count_hits: bool = False) -> DataFrame:
+    """One row per ``(*by, ssid)``: ``depth, first_ms, last_ms,
+    duration_ms`` and ``one_hit``, true iff all the session's rows carry
+    the same ``hit_id``. Copies of a hit share its id and time, so none of
+    these needs the input de-duplicated. ``count_hits`` adds ``hits``, the
+    number of rows, which needs one row per hit."""
+    aggs = [
+        _depth().alias("depth"),
+        F.min("sstime").alias("first_ms"),
+        F.max("sstime").alias("last_ms"),
+        (F.min(hit_id) == F.max(hit_id)).alias("one_hit"),
+    ]
+    if count_hits:
+        aggs.append(F.count(F.lit(1)).alias("hits"))
+    return hits.groupBy(*by, "ssid").agg(*aggs).withColumn("duration_ms", F.col("last_ms") - F.col("first_ms"))
 
 
 def session_summary(hits: DataFrame) -> DataFrame:
     """Per session: ``ssid, hits, depth, first_ms, last_ms, duration_ms,
     bounce``."""
     hits1 = one_per_seq(hits.select("seq", "ssid", "urlname", "sstime"))
-    return session_stats(hits1).select(
+    return session_stats(hits1, count_hits=True).select(
         "ssid", "hits", "depth", "first_ms", "last_ms", "duration_ms",
         (F.col("hits") == 1).alias("bounce"),
     )
@@ -62,7 +64,7 @@ def engagement_ratios(sessions: DataFrame, by: tuple = ()) -> DataFrame:
     n = F.count(F.lit(1))
     aggs = [
         n.alias("sessions"),
-        F.try_divide(F.sum((F.col("hits") == 1).cast("long")), n).cast("double").alias("br"),
+        F.try_divide(F.sum(F.col("one_hit").cast("long")), n).cast("double").alias("br"),
         F.try_divide(F.sum("duration_ms"), n).cast("double").alias("avgtime"),
         F.try_divide(F.sum("depth"), n).cast("double").alias("avgdeep"),
     ]
@@ -91,7 +93,7 @@ def engagement_at(hits: DataFrame, as_of_ms: int, window_ms: int = WINDOW_MS) ->
     cols = ["seq", "ssid", "urlname", "sstime"]
     keep = cols + (["dt"] if "dt" in hits.columns else [])
     window = trailing_window(hits.select(*keep), as_of_ms, window_ms).select(*cols)
-    stats = session_stats(one_per_seq(window))
+    stats = session_stats(window)
     return engagement_ratios(stats).select(
         ms_to_timestamp(F.lit(as_of_ms)).alias("stime"), "sessions", "br", "avgtime", "avgdeep"
     )
@@ -106,10 +108,10 @@ def engagement_series(hits: DataFrame, window_ms: int = WINDOW_MS, every_ms: int
     if window_ms % every_ms:
         raise ValueError("window_ms must be a multiple of every_ms")
     steps = window_ms // every_ms
-    hits1 = one_per_seq(hits.select("seq", "ssid", "urlname", "sstime"))
+    hits1 = hits.select("seq", "ssid", "urlname", "sstime")
     base = utc_floor(F.col("sstime"), every_ms)
     run_times = F.sequence(base + F.lit(every_ms), base + F.lit(steps * every_ms), F.lit(every_ms).cast("long"))
-    expanded = hits1.select("ssid", "urlname", "sstime", F.explode(run_times).alias("_t"))
+    expanded = hits1.select("seq", "ssid", "urlname", "sstime", F.explode(run_times).alias("_t"))
     stats = session_stats(expanded, by=("_t",))
     return engagement_ratios(stats, by=("_t",)).select(
         ms_to_timestamp(F.col("_t")).alias("stime"), "sessions", "br", "avgtime", "avgdeep"
@@ -118,7 +120,7 @@ def engagement_series(hits: DataFrame, window_ms: int = WINDOW_MS, every_ms: int
 
 def daily_engagement(hits: DataFrame) -> DataFrame:
     """Engagement per UTC day, sessions split at midnight."""
-    hits1 = one_per_seq(hits.select("seq", "ssid", "urlname", "sstime"))
+    hits1 = hits.select("seq", "ssid", "urlname", "sstime")
     by_day = hits1.withColumn("day", utc_date(F.col("sstime")))
     stats = session_stats(by_day, by=("day",))
     return engagement_ratios(stats, by=("day",)).select("day", "sessions", "br", "avgtime", "avgdeep")

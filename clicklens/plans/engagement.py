@@ -50,7 +50,8 @@ def session_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store_ratios(spark, tables_dir) -> DataFrame:
-    return SE.engagement_ratios(_summary(spark, tables_dir))
+    hits = read_hit_history(spark, tables_dir).select("seq", "ssid", "urlname", "sstime")
+    return SE.engagement_ratios(SE.session_stats(hits))
 
 
 def avg_session_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,8 +99,8 @@ def legacy_engagement_run(
     one session together."""
     path = sink_path or run_folder(spark, "legacy_engagement_sink") + "/engagement"
     hits = cells_to_hits(read_hit_cells(spark, tables_dir))
-    window = SE.trailing_window(hits, as_of_ms).select("ssid", "urlname", "sstime")
-    row = SE.engagement_ratios(SE.session_stats(window)).select(
+    window = SE.trailing_window(hits, as_of_ms).select("row_key", "ssid", "urlname", "sstime")
+    row = SE.engagement_ratios(SE.session_stats(window, hit_id="row_key")).select(
         F.timestamp_millis(F.lit(as_of_ms)).alias("stime"), "sessions", "br", "avgtime", "avgdeep"
     )
     append(row, path)
