@@ -110,3 +110,15 @@ def test_engagement_stream_is_split_independent(spark):
     expected = one.engagement().toPandas()
     assert len(expected) > 0
     assert_same(many.engagement(), expected, "engagement split")
+
+
+@pytest.mark.parametrize("rule,period", [("first_arrival", "day"), ("strict_prior", "half_day")])
+def test_keyed_state_stream_equals_batch(spark, rule, period):
+    from clicklens.streaming.keyed import KeyedTrafficStream
+
+    tables = data_dir("sf0.001")
+    folder = _split_log(tables, 2, replay_rows=5)
+    root = tempfile.mkdtemp(prefix="clicklens-keyed-")
+    job = KeyedTrafficStream(spark, root, rule, period, history=read_hit_history(spark, tables))
+    _run(job, spark, folder, f"{root}/checkpoint")
+    assert_same(job.traffic(), _batch_flags(spark, tables, rule, period).toPandas(), f"keyed {rule}")
