@@ -73,7 +73,8 @@ def incremental_flags(
     blocks: int = None,
 ) -> DataFrame:
     """Traffic rows for ``new_hits`` (rows sharing a ``seq`` are one hit)
-    given the state ``seen`` of every earlier hit. Every new ``seq`` must
+    given the state ``seen`` of every earlier hit (one row per key, or
+    several per key as in a log of per-batch deltas). Every new ``seq`` must
     exceed every ``seq`` behind ``seen``; ``seen`` must be built with the
     same period.
 
@@ -96,11 +97,13 @@ def incremental_flags(
         )
         ever_winners = _unseen(ever, seen).select("kind", "_f.seq", "_f.sstime")
         periodic = keyed.where(F.col("kind").isin(*PERIOD_KINDS))
-        known = seen.where(F.col("kind").isin(*PERIOD_KINDS)).select(
-            *KEY_COLS, F.col("first_sstime").alias("_seen_min")
-        )
+        known = seen.where(F.col("kind").isin(*PERIOD_KINDS)).select(*KEY_COLS, "first_sstime")
         batch_keys = periodic.select(*KEY_COLS).distinct()
-        bounds = batch_keys.join(known, KEY_COLS, "inner")
+        bounds = (
+            batch_keys.join(known, KEY_COLS, "inner")
+            .groupBy(*KEY_COLS)
+            .agg(F.min("first_sstime").alias("_seen_min"))
+        )
         periodic = periodic.join(bounds, KEY_COLS, "left")
         scanned = prefix_extreme(
             periodic, KEY_COLS, "seq", F.col("sstime"), "min", inclusive=False, out="_prev", blocks=blocks

@@ -82,11 +82,18 @@ class TrafficStream:
 
     def seen_before(self, batch_id: int) -> DataFrame:
         """First-seen state of the history and of all batches before
-        ``batch_id``, one row per key."""
+        ``batch_id``, as the log of per-batch deltas (a key may appear once
+        per batch). The flagging joins only the batch's keys against it, so
+        the deltas are never merged as a whole."""
         if not self._exists(self.state_path):
             return self.spark.createDataFrame([], SEEN_SCHEMA)
         deltas = self.spark.read.parquet(self.state_path).where(F.col("batch") < batch_id)
-        return merge_seen(deltas.limit(0).select(*SEEN_COLUMNS), deltas.select(*SEEN_COLUMNS))
+        return deltas.select(*SEEN_COLUMNS)
+
+    def compacted_state(self) -> DataFrame:
+        """The merged first-seen state, one row per key."""
+        deltas = self.spark.read.parquet(self.state_path).select(*SEEN_COLUMNS)
+        return merge_seen(deltas.limit(0), deltas)
 
     # -- one micro-batch ---------------------------------------------------
 
