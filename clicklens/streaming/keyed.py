@@ -98,7 +98,9 @@ def ship_processor() -> None:
 
 def _state_key():
     """One text key per ``(kind, key, period_start)``; the parts are
-    length-prefixed so that no two keys can run together."""
+    length-prefixed so that no two keys can run together. Grouping on one
+    value, rather than three columns of which one may be NULL, also keeps
+    the state of each key found again in later micro-batches."""
     period = F.coalesce(F.col("period_start").cast("string"), F.lit(""))
     return F.concat_ws(
         "|", F.col("kind"), F.length("key").cast("string"), F.col("key"), period
