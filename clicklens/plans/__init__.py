@@ -13,7 +13,7 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql() -> dict:
+def expected_sql() -> dict:
     """``{job name: DuckDB SQL}`` for every job with a SQL statement."""
     out = {}
     for name in sorted(os.listdir(_HERE)):

@@ -3,11 +3,11 @@ that statement over the same tables, on regular and on odd data."""
 
 import pytest
 
-from clicklens.plans import job, reference_sql
+from clicklens.plans import job, expected_sql
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
-CASES = sorted(reference_sql().items())
+CASES = sorted(expected_sql().items())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
