@@ -14,6 +14,7 @@ from clicklens.schemas import HIT_COLUMNS, TRAFFIC_COLUMNS
 from clicklens.sources.store import write_hits
 from clicklens.sources.tables import one_per_seq, read_hit_history, read_log_lines, read_traffic_rows
 from clicklens.sources.workspace import run_folder
+from clicklens.streaming.traffic import TrafficStream
 
 REPORT_ZONE = "America/New_York"
 
@@ -147,34 +148,21 @@ def incremental_traffic_batch(
     return spark.read.parquet(sink_path).where(F.col("batch") == str(batch_id)).select(*TRAFFIC_COLUMNS)
 
 
-def day_by_day_flag_backfill(
-    spark: SparkSession,
-    tables_dir: str,
-    sink_path: str = None,
-    store_path: str = None,
-) -> DataFrame:
+def day_by_day_flag_backfill(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Flag the logged hits one UTC arrival day at a time, each day against
-    the store and all earlier days. Each day appends its counters to the
-    sink and its hits to the store under ``batch=<day>`` and folds its keys
-    into the first-seen state, so a rerun of a day replaces its rows."""
-    root = run_folder(spark, "backfill")
-    sink_path = sink_path or f"{root}/traffic"
-    store_path = store_path or f"{root}/hit_store"
-    logged = _logged(spark, tables_dir, keep=("received_at",))
-    logged = logged.withColumn("_day", utc_date(timestamp_to_ms(F.col("received_at"))))
-    state_path = f"{root}/seen/v=base"
-    SN.build_seen_keys(_history(spark, tables_dir)).write.parquet(state_path)
-    for day in _arrival_days(logged):
-        batch = day.isoformat()
-        seen = spark.read.parquet(state_path)
-        hits = logged.where(F.col("_day") == F.lit(day)).select(*HIT_COLUMNS)
-        write_hits(hits, store_path, batch_id=batch)
-        stored = spark.read.parquet(store_path).where(F.col("batch") == batch).select(*HIT_COLUMNS)
-        write_batch(SN.incremental_flags(stored, seen, "first_arrival"), sink_path, batch)
-        next_path = f"{root}/seen/v={batch}"
-        SN.merge_seen(seen, SN.build_seen_keys(stored)).write.parquet(next_path)
-        state_path = next_path
-    return read_back(spark, sink_path, TRAFFIC_COLUMNS)
+    the store and all earlier days: the streaming job's micro-batch step run
+    once per day, in day order. Each day appends its counters to the sink and
+    its hits to the store under its own batch number and adds its keys to the
+    first-seen state as a delta, so a rerun of a day replaces its rows and no
+    day rewrites the whole state."""
+    root = root or run_folder(spark, "backfill")
+    job = TrafficStream(spark, root, "first_arrival", "day", history=_history(spark, tables_dir))
+    job.prepare()
+    lines = read_log_lines(spark, tables_dir).withColumn("_day", utc_date(timestamp_to_ms(F.col("received_at"))))
+    for number, day in enumerate(_arrival_days(lines)):
+        day_lines = one_per_seq(lines.where(F.col("_day") == F.lit(day)).drop("_day"))
+        job.process(day_lines, number)
+    return job.traffic()
 
 
 def rebuild_traffic_counters(spark: SparkSession, tables_dir: str, sink_path: str = None) -> DataFrame:

@@ -122,3 +122,16 @@ def test_keyed_state_stream_equals_batch(spark, rule, period):
     job = KeyedTrafficStream(spark, root, rule, period, history=read_hit_history(spark, tables))
     _run(job, spark, folder, f"{root}/checkpoint")
     assert_same(job.traffic(), _batch_flags(spark, tables, rule, period).toPandas(), f"keyed {rule}")
+
+
+def test_legacy_stream_quarantines_and_stores(spark):
+    tables = data_dir("odd")
+    folder = _split_log(tables, 2, replay_rows=20)
+    root = tempfile.mkdtemp(prefix="clicklens-legacy-")
+    job = TrafficStream(spark, root, "strict_prior", "half_day", history=read_hit_history(spark, tables), quarantine=True)
+    _run(job, spark, folder, f"{root}/checkpoint")
+    audited = P.audit_log_lines(read_log_lines(spark, tables).select("seq", "received_at", "line"))
+    rejects = audited.where("reject_reason IS NOT NULL").select("seq", "received_at", "line", "reject_reason")
+    assert_same(job.quarantined(), rejects.toPandas(), "quarantine")
+    stored = job.stored_hits().select("seq", "url", "urlname", "uvid", "ssid", "sscount", "sstime", "cip")
+    assert_same(stored, P.parse_log_lines(read_log_lines(spark, tables)).toPandas(), "stored hits")
