@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from clicklens.functions.time import timestamp_to_ms, utc_date
+from clicklens.functions.time import period_start, timestamp_to_ms, utc_date
+from clicklens.operators.flags import EVER_KINDS
 from clicklens.operators.parse import audit_log_lines, parse_log_lines
 from clicklens.operators.seen import SEEN_COLUMNS, build_seen_keys, incremental_flags, merge_seen
 from clicklens.plans.sinks import write_batch
@@ -28,6 +29,8 @@ from clicklens.schemas import COUNTERS, HIT_COLUMNS, TRAFFIC_COLUMNS
 from clicklens.sources.store import write_hits
 
 BASE_BATCH = -1
+# The state table is partitioned by kind and period, then by batch.
+STATE_PARTITIONS = ("kind", "period_start")
 SEEN_SCHEMA = "kind string, key string, period_start bigint, first_sstime bigint, first_seq bigint, hits bigint"
 
 
@@ -78,16 +81,21 @@ class TrafficStream:
         (once; a restart finds it in place)."""
         if self.history is None or self._exists(self.state_path):
             return
-        write_batch(build_seen_keys(self.history, self.period, self.zone), self.state_path, BASE_BATCH)
+        base = build_seen_keys(self.history, self.period, self.zone)
+        write_batch(base, self.state_path, BASE_BATCH, partition_by=STATE_PARTITIONS)
 
-    def seen_before(self, batch_id: int) -> DataFrame:
+    def seen_before(self, batch_id: int, periods: list = None) -> DataFrame:
         """First-seen state of the history and of all batches before
         ``batch_id``, as the log of per-batch deltas (a key may appear once
         per batch). The flagging joins only the batch's keys against it, so
-        the deltas are never merged as a whole."""
+        the deltas are never merged as a whole. With ``periods``, visitor and
+        visit keys are read only for those periods: the state is partitioned
+        by kind and period, so the other days are never scanned."""
         if not self._exists(self.state_path):
             return self.spark.createDataFrame([], SEEN_SCHEMA)
         deltas = self.spark.read.parquet(self.state_path).where(F.col("batch") < batch_id)
+        if periods is not None:
+            deltas = deltas.where(F.col("kind").isin(*EVER_KINDS) | F.col("period_start").isin(*periods))
         return deltas.select(*SEEN_COLUMNS)
 
     def compacted_state(self) -> DataFrame:
@@ -115,9 +123,15 @@ class TrafficStream:
             write_batch(rejects, self.quarantine_path, batch_id, partition_by=("arrival_day",))
         write_hits(parse_log_lines(batch, dedup=False), self.store_path, batch_id=batch_id)
         hits = spark.read.parquet(self.store_path).where(F.col("batch") == batch_id).select(*HIT_COLUMNS)
-        counters = incremental_flags(hits, self.seen_before(batch_id), self.rule, self.period, self.zone)
+        # The periods a batch touches: a short list (its days, plus a few
+        # from clocks that are off).
+        touched = hits.select(period_start(F.col("sstime"), self.period, self.zone).alias("p")).distinct()
+        periods = [r["p"] for r in touched.collect() if r["p"] is not None]
+        seen = self.seen_before(batch_id, periods)
+        counters = incremental_flags(hits, seen, self.rule, self.period, self.zone)
         write_batch(counters, self.traffic_path, batch_id)
-        write_batch(build_seen_keys(hits, self.period, self.zone), self.state_path, batch_id)
+        delta = build_seen_keys(hits, self.period, self.zone)
+        write_batch(delta, self.state_path, batch_id, partition_by=STATE_PARTITIONS)
         if self.totals:
             self._update_totals(batch_id)
 
