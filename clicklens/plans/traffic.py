@@ -105,20 +105,31 @@ def _arrival_days(hits: DataFrame) -> list:
 
 def update_seen_keys(spark: SparkSession, tables_dir: str, state_path: str = None) -> DataFrame:
     """Fold the logged hits into the store's first-seen state one arrival
-    day at a time. The state is a table; each day writes its new version
-    (a fresh folder), which cuts the lineage and makes a rerun of a day
-    repeat the same upsert."""
-    root = state_path or run_folder(spark, "seen_state")
-    state = SN.build_seen_keys(_history(spark, tables_dir))
+    day at a time. The state is a table partitioned by kind and period;
+    each day merges its keys into the partitions they fall in and replaces
+    just those partitions, so older days are never rewritten. The merged
+    partitions are checkpointed before they replace the old ones, which
+    also cuts the lineage from day to day."""
+    path = state_path or run_folder(spark, "seen_state") + "/state"
+    parts = ["kind", "period_start"]
+    SN.build_seen_keys(_history(spark, tables_dir)).write.partitionBy(*parts).parquet(path)
     logged = _logged(spark, tables_dir, keep=("received_at",))
     logged = logged.withColumn("_day", utc_date(timestamp_to_ms(F.col("received_at"))))
-    path = f"{root}/v=base"
-    state.write.mode("overwrite").parquet(path)
     for day in _arrival_days(logged):
-        current = spark.read.parquet(path)
         delta = SN.build_seen_keys(logged.where(F.col("_day") == F.lit(day)))
-        path = f"{root}/v={day.isoformat()}"
-        SN.merge_seen(current, delta).write.mode("overwrite").parquet(path)
+        touched = delta.select(*parts).distinct()
+        current = spark.read.parquet(path).alias("s").join(
+            touched.alias("t"),
+            (F.col("s.kind") == F.col("t.kind")) & F.col("s.period_start").eqNullSafe(F.col("t.period_start")),
+            "left_semi",
+        )
+        merged = SN.merge_seen(current, delta).checkpoint()
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*parts)
+            .parquet(path)
+        )
     return spark.read.parquet(path).select(*SN.SEEN_COLUMNS)
 
 
