@@ -155,3 +155,51 @@ def test_daylight_saving_day_starts(spark):
     ]
     later = spark.createDataFrame([(next_day + HOUR,)], "sstime long")
     assert later.select(zone_day_start(F.col("sstime"), zone)).first()[0] == next_day
+
+
+def _legacy_brute_force(rows):
+    """The legacy lookups hit by hit, written plainly: a hit scores uv/vv
+    unless a hit of smaller seq in its half-day, at a strictly smaller
+    time, has a row key matching the pattern built from its id."""
+    import re
+
+    out = {}
+    for seq, uvid, ssid, cip, t in rows:
+        period = t - t % (12 * HOUR)
+        earlier = [r for r in rows if r[0] < seq]
+        in_window = [r for r in earlier if period <= r[4] < t]
+
+        def key(r):
+            return f"{r[4]}_{r[1]}_{r[2]}_{r[0] % 100}"
+
+        uv_pat = re.compile("^[0-9]{13}_" + uvid + "_[0-9]{10}_[0-9]{1,2}$")
+        vv_pat = re.compile("^[0-9]{13}_[0-9]{20}_" + ssid + "_[0-9]{1,2}$")
+        uv = 0 if any(uv_pat.search(key(r)) for r in in_window) else 1
+        vv = 0 if any(vv_pat.search(key(r)) for r in in_window) else 1
+        newip = 0 if any(r[3] == cip for r in earlier) else 1
+        newcust = 0 if any(r[1] == uvid for r in earlier) else 1
+        out[seq] = (uv, vv, newip, newcust)
+    return out
+
+
+def test_legacy_exact_with_pattern_characters_in_ids(spark):
+    # Made-up ids for the test: "1.3" as a pattern also matches "123", and
+    # short or 21-digit ids never match the 20-digit visitor slot.
+    t0 = DAY1 + 9 * HOUR
+    rows = [
+        (1, "123", session(1), "10.0.0.1", t0),
+        (2, "1.3", session(2), "10.0.0.2", t0 + MIN),
+        (3, "1.3", session(2), "10.0.0.2", t0 + 2 * MIN),
+        (4, visitor(7), "10000000.1", "10.0.0.3", t0 + 3 * MIN),
+        (5, visitor(7), "1000000001", "10.0.0.3", t0 + 4 * MIN),
+        (6, visitor(8), "1000000001", "10.0.0.4", t0 + 5 * MIN),
+        (7, "123", session(3), "10.0.0.1", t0 - MIN),
+        (8, "4" * 21, session(4), "10.0.0.5", t0 + 6 * MIN),
+        (9, "4" * 21, session(4), "10.0.0.5", t0 + 7 * MIN),
+    ]
+    df = spark.createDataFrame(rows, "seq long, uvid string, ssid string, cip string, sstime long")
+    got = {
+        r["seq"]: (r["uv"], r["vv"], r["newip"], r["newcust"])
+        for r in FL.traffic_flags_legacy_exact(df).collect()
+    }
+    assert got == _legacy_brute_force(rows)

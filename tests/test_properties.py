@@ -96,3 +96,11 @@ def test_traffic_report_hours_sum_to_days(spark):
     hourly = R.traffic_report(traffic, "hour").groupBy(F.to_date("hour_start").alias("day")).agg(
         *[F.sum(c).alias(c) for c in ("pv", "uv", "vv", "newip", "newcust")])
     assert_same(hourly, R.traffic_report(traffic, "day").toPandas(), "hours to days")
+
+
+def test_strict_flags_do_not_depend_on_blocks_on_skewed_data(spark):
+    hits = read_hit_history(spark, data_dir("odd"))
+    one = FL.traffic_flags(hits, "strict_prior", "half_day", blocks=1).toPandas()
+    assert_same(FL.traffic_flags(hits, "strict_prior", "half_day", blocks=97), one, "blocks")
+    legacy_one = FL.traffic_flags_legacy_exact(hits, blocks=1).toPandas()
+    assert_same(FL.traffic_flags_legacy_exact(hits, blocks=97), legacy_one, "legacy blocks")
