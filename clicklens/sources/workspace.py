@@ -18,10 +18,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine is invisible to the other executors, so this raises. A
     ``local[...]`` session without one gets a fresh scratch folder, since
     there every task runs on this machine."""
-    sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if not conf_dir:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        return conf_dir.rstrip("/")
     root = sc.getCheckpointDir()
     if not root:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
         if conf_dir:
             sc.setCheckpointDir(conf_dir)
         elif sc.master.startswith("local"):
