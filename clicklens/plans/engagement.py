@@ -105,3 +105,13 @@ def legacy_engagement_run(
     )
     append(row, path)
     return read_back(spark, path, ENGAGEMENT_COLUMNS).where(F.col("stime") == F.timestamp_millis(F.lit(as_of_ms)))
+
+
+def export_engagement_jdbc(spark: SparkSession, tables_dir: str, url: str, props: dict = None, table: str = "tongji2") -> DataFrame:
+    """Append the hourly engagement series (without its session count) to
+    the relational engagement table ``table`` (columns stime, br, avgtime,
+    avgdeep) at the JDBC ``url`` and return the table read back."""
+    from clicklens.sources.jdbc import read_jdbc, write_engagement_jdbc
+
+    write_engagement_jdbc(SE.engagement_series(read_hit_history(spark, tables_dir)), url, table, props)
+    return read_jdbc(spark, url, table, props)

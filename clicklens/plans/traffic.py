@@ -184,6 +184,16 @@ def rebuild_traffic_counters(spark: SparkSession, tables_dir: str, sink_path: st
     return read_back(spark, path, TRAFFIC_COLUMNS)
 
 
+def export_traffic_jdbc(spark: SparkSession, tables_dir: str, url: str, props: dict = None, table: str = "tongji") -> DataFrame:
+    """Append the counter sink's rows to the relational counter table
+    ``table`` (columns date, pv, uv, vv, newip, newcust) at the JDBC
+    ``url`` and return the table read back."""
+    from clicklens.sources.jdbc import read_jdbc, write_traffic_jdbc
+
+    write_traffic_jdbc(read_traffic_rows(spark, tables_dir), url, table, props)
+    return read_jdbc(spark, url, table, props)
+
+
 # --- reports -------------------------------------------------------------
 
 
