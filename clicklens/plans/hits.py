@@ -55,7 +55,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str, out_path: str = Non
         utc_date(timestamp_to_ms(F.col("received_at"))).alias("arrival_day"),
     )
     path = out_path or run_folder(spark, "quarantine") + "/quarantine"
-    write_batch(rejects, path, "all", partition_by=("arrival_day",))
+    write_batch(rejects, path, "all", partition_by=("arrival_day",), spread_by=("seq",))
     return read_back(spark, path, ["seq", "received_at", "line", "reject_reason"])
 
 

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, path: str, batch_id, partition_by: tuple = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id, partition_by: tuple = (), spread_by: tuple = ()) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path``. The rows
     go to partition ``batch=<id>`` (under ``partition_by``) and replace that
-    partition only, so a rerun of a batch replaces its own rows."""
+    partition only, so a rerun of a batch replaces its own rows.
+
+    With ``partition_by``, rows are first range-partitioned on the
+    partition columns and ``spread_by``: each task then writes few
+    partition folders (no swarm of tiny files), and a large partition is
+    still split over many tasks."""
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *spread_by)
     (
         df.withColumn("batch", F.lit(str(batch_id)))
         .write.mode("overwrite")

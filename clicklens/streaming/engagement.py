@@ -69,7 +69,7 @@ class EngagementStream:
         kept = hits.where(
             (F.col("sstime") >= F.col("R") - F.lit(self.lateness_ms)) & (F.col("sstime") <= F.col("received_ms"))
         ).select("seq", "ssid", "urlname", "sstime", utc_date(F.col("sstime")).alias("dt"))
-        write_batch(kept, self.kept_path, batch_id, partition_by=("dt",))
+        write_batch(kept, self.kept_path, batch_id, partition_by=("dt",), spread_by=("sstime",))
 
         this = spark.read.parquet(self.kept_path).where(F.col("batch") == batch_id)
         batch_kept = this.agg(F.max("sstime")).first()[0]

@@ -82,7 +82,7 @@ class TrafficStream:
         if self.history is None or self._exists(self.state_path):
             return
         base = build_seen_keys(self.history, self.period, self.zone)
-        write_batch(base, self.state_path, BASE_BATCH, partition_by=STATE_PARTITIONS)
+        write_batch(base, self.state_path, BASE_BATCH, partition_by=STATE_PARTITIONS, spread_by=("key",))
 
     def seen_before(self, batch_id: int, periods: list = None) -> DataFrame:
         """First-seen state of the history and of all batches before
@@ -120,7 +120,7 @@ class TrafficStream:
                 "seq", "received_at", "line", "reject_reason",
                 utc_date(timestamp_to_ms(F.col("received_at"))).alias("arrival_day"),
             )
-            write_batch(rejects, self.quarantine_path, batch_id, partition_by=("arrival_day",))
+            write_batch(rejects, self.quarantine_path, batch_id, partition_by=("arrival_day",), spread_by=("seq",))
         write_hits(parse_log_lines(batch, dedup=False), self.store_path, batch_id=batch_id)
         hits = spark.read.parquet(self.store_path).where(F.col("batch") == batch_id).select(*HIT_COLUMNS)
         # The periods a batch touches: a short list (its days, plus a few
@@ -131,7 +131,7 @@ class TrafficStream:
         counters = incremental_flags(hits, seen, self.rule, self.period, self.zone)
         write_batch(counters, self.traffic_path, batch_id)
         delta = build_seen_keys(hits, self.period, self.zone)
-        write_batch(delta, self.state_path, batch_id, partition_by=STATE_PARTITIONS)
+        write_batch(delta, self.state_path, batch_id, partition_by=STATE_PARTITIONS, spread_by=("key",))
         if self.totals:
             self._update_totals(batch_id)
 
