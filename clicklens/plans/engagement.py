@@ -8,7 +8,7 @@ from clicklens.operators import sessions as SE
 from clicklens.operators.cells import cells_to_hits
 from clicklens.plans.sinks import append, read_back
 from clicklens.schemas import ENGAGEMENT_COLUMNS
-from clicklens.sources.tables import one_per_seq, read_hit_cells, read_hit_history
+from clicklens.sources.tables import read_hit_cells, read_hit_history
 from clicklens.sources.workspace import run_folder
 
 SAMPLE_AS_OF_MS = 1771596000000  # 2026-02-20 14:00 UTC
@@ -25,11 +25,10 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct page names per session."""
-    hits = one_per_seq(read_hit_history(spark, tables_dir).select("seq", "ssid", "urlname"))
-    return hits.groupBy("ssid").agg(
-        (F.count_distinct("urlname") + F.max(F.col("urlname").isNull().cast("int"))).alias("depth")
-    )
+    """Distinct page names per session. Copies of a hit add no page name,
+    so no de-duplication shuffle is needed."""
+    hits = read_hit_history(spark, tables_dir).select("seq", "ssid", "urlname", "sstime")
+    return SE.session_stats(hits).select("ssid", "depth")
 
 
 def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +39,9 @@ def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bounced_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sessions of exactly one hit."""
-    return _summary(spark, tables_dir).where("bounce").select("ssid")
+    """Sessions of exactly one hit: all their rows carry one ``seq``."""
+    hits = read_hit_history(spark, tables_dir).select("seq", "ssid", "urlname", "sstime")
+    return SE.session_stats(hits).where("one_hit").select("ssid")
 
 
 def session_count(spark: SparkSession, tables_dir: str) -> DataFrame:
