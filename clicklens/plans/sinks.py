@@ -30,3 +30,14 @@ def append(df: DataFrame, path: str, partition_by: tuple = ()) -> None:
 
 def read_back(spark: SparkSession, path: str, columns: list) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
+
+
+def read_if_present(spark: SparkSession, path: str):
+    """The table at ``path``, or None when nothing has been written there
+    yet (a first batch without rows writes no partition)."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -24,7 +24,7 @@ from clicklens.functions.time import HOUR_MS, timestamp_to_ms, utc_date
 from clicklens.operators.parse import parse_log_lines
 from clicklens.operators.scan import prefix_extreme
 from clicklens.operators.sessions import WINDOW_MS, engagement_series
-from clicklens.plans.sinks import write_batch
+from clicklens.plans.sinks import read_if_present, write_batch
 from clicklens.schemas import ENGAGEMENT_COLUMNS
 
 DEFAULT_LATENESS_MS = 48 * HOUR_MS
@@ -71,8 +71,10 @@ class EngagementStream:
         ).select("seq", "ssid", "urlname", "sstime", utc_date(F.col("sstime")).alias("dt"))
         write_batch(kept, self.kept_path, batch_id, partition_by=("dt",), spread_by=("sstime",))
 
-        this = spark.read.parquet(self.kept_path).where(F.col("batch") == batch_id)
-        batch_kept = this.agg(F.max("sstime")).first()[0]
+        stored = read_if_present(spark, self.kept_path)
+        batch_kept = None
+        if stored is not None:
+            batch_kept = stored.where(F.col("batch") == batch_id).agg(F.max("sstime")).first()[0]
         batch_received = msgs.agg(F.max("received_ms")).first()[0]
         new_kept = _newest(prev_kept, batch_kept)
         new_received = _newest(prev_received, batch_received)

@@ -24,7 +24,7 @@ from clicklens.functions.time import period_start, timestamp_to_ms, utc_date
 from clicklens.operators.flags import EVER_KINDS
 from clicklens.operators.parse import audit_log_lines, parse_log_lines
 from clicklens.operators.seen import SEEN_COLUMNS, build_seen_keys, incremental_flags, merge_seen
-from clicklens.plans.sinks import write_batch
+from clicklens.plans.sinks import read_if_present, write_batch
 from clicklens.schemas import COUNTERS, HIT_COLUMNS, TRAFFIC_COLUMNS
 from clicklens.sources.store import write_hits
 
@@ -122,7 +122,10 @@ class TrafficStream:
             )
             write_batch(rejects, self.quarantine_path, batch_id, partition_by=("arrival_day",), spread_by=("seq",))
         write_hits(parse_log_lines(batch, dedup=False), self.store_path, batch_id=batch_id)
-        hits = spark.read.parquet(self.store_path).where(F.col("batch") == batch_id).select(*HIT_COLUMNS)
+        stored = read_if_present(spark, self.store_path)
+        if stored is None:
+            return
+        hits = stored.where(F.col("batch") == batch_id).select(*HIT_COLUMNS)
         # The periods a batch touches: a short list (its days, plus a few
         # from clocks that are off).
         touched = hits.select(period_start(F.col("sstime"), self.period, self.zone).alias("p")).distinct()
@@ -137,7 +140,10 @@ class TrafficStream:
 
     def _update_totals(self, batch_id: int) -> None:
         spark = self.spark
-        written = spark.read.parquet(self.traffic_path).where(F.col("batch") == batch_id)
+        traffic = read_if_present(spark, self.traffic_path)
+        if traffic is None:
+            return
+        written = traffic.where(F.col("batch") == batch_id)
         sums = written.groupBy(utc_date(timestamp_to_ms(F.col("date"))).alias("day")).agg(
             *[F.sum(F.col(c).cast("long")).alias(c) for c in COUNTERS]
         )

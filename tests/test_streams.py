@@ -135,3 +135,45 @@ def test_legacy_stream_quarantines_and_stores(spark):
     assert_same(job.quarantined(), rejects.toPandas(), "quarantine")
     stored = job.stored_hits().select("seq", "url", "urlname", "uvid", "ssid", "sscount", "sstime", "cip")
     assert_same(stored, P.parse_log_lines(read_log_lines(spark, tables)).toPandas(), "stored hits")
+
+
+def test_streams_start_with_a_batch_of_rejected_lines(spark):
+    # The first file holds only malformed lines, the second the rest.
+    tables = data_dir("odd")
+    table = pq.read_table(os.path.join(tables, "log_lines.parquet")).sort_by("seq")
+    lines = read_log_lines(spark, tables)
+    rejected = {r["seq"] for r in P.audit_log_lines(lines).where("reject_reason IS NOT NULL").select("seq").collect()}
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    mask = pc.is_in(table["seq"], value_set=pa.array(sorted(rejected), pa.int64()))
+    folder = tempfile.mkdtemp(prefix="clicklens-rejfirst-")
+    now = time.time() - 1000
+    for i, part in enumerate([table.filter(mask), table.filter(pc.invert(mask))]):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (now + i * 10, now + i * 10))
+    root = tempfile.mkdtemp(prefix="clicklens-rejstream-")
+    job = TrafficStream(spark, root, history=read_hit_history(spark, tables), quarantine=True, totals=True)
+    _run(job, spark, folder, f"{root}/checkpoint")
+    assert_same(job.traffic(), _batch_flags(spark, tables).toPandas(), "after rejected batch")
+    # For the engagement stream the rejected lines must come first in seq
+    # order too: give them made-up smaller seqs and the earliest arrival.
+    head = table.filter(mask)
+    head = head.set_column(0, "seq", pc.subtract(head["seq"], 10**12))
+    earliest = pc.min(table["received_at"])
+    head = head.set_column(1, "received_at", pa.array([earliest.as_py()] * head.num_rows, table.schema.field("received_at").type))
+    ordered = tempfile.mkdtemp(prefix="clicklens-rejord-")
+    whole = tempfile.mkdtemp(prefix="clicklens-rejwhole-")
+    for i, part in enumerate([head, table.filter(pc.invert(mask))]):
+        path = os.path.join(ordered, f"part-{i:03d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (now + i * 10, now + i * 10))
+    pq.write_table(pa.concat_tables([head, table.filter(pc.invert(mask))]), os.path.join(whole, "all.parquet"))
+    eng = EngagementStream(spark, tempfile.mkdtemp(prefix="clicklens-rejeng-"))
+    _run(eng, spark, ordered, tempfile.mkdtemp(prefix="clicklens-rejengc-"))
+    one = EngagementStream(spark, tempfile.mkdtemp(prefix="clicklens-rejeng1-"))
+    _run(one, spark, whole, tempfile.mkdtemp(prefix="clicklens-rejeng1c-"))
+    expected = one.engagement().toPandas()
+    assert len(expected) > 0
+    assert_same(eng.engagement(), expected, "engagement after rejected batch")
