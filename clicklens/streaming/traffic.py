@@ -9,7 +9,9 @@ Each micro-batch, in ``foreachBatch``:
    the batch (the stored history plus all earlier batches) with one
    equi-join, and within the batch by ``seq``;
 4. counters go to the traffic sink, the batch's keys to the state table,
-   and, when asked, running daily totals to the totals table.
+   and, when asked, running daily totals to the totals table;
+5. every ``compact_every`` batches the state deltas are merged into a
+   snapshot that later batches read instead.
 
 Every write replaces the partition ``batch=<id>`` and every read of state
 takes only batches below the current one, so a micro-batch re-executed
@@ -52,6 +54,7 @@ class TrafficStream:
         history: DataFrame = None,
         quarantine: bool = False,
         totals: bool = False,
+        compact_every: int = 20,
     ):
         self.spark = spark
         self.root = root
@@ -66,6 +69,9 @@ class TrafficStream:
         self.store_path = f"{root}/hit_store"
         self.quarantine_path = f"{root}/quarantine"
         self.totals_path = f"{root}/daily_totals"
+        self.snapshot_path = f"{root}/seen_snapshots"
+        self.snapshot_marks_path = f"{root}/seen_snapshot_marks"
+        self.compact_every = compact_every
 
     # -- state ---------------------------------------------------------------
 
@@ -84,19 +90,55 @@ class TrafficStream:
         base = build_seen_keys(self.history, self.period, self.zone)
         write_batch(base, self.state_path, BASE_BATCH, partition_by=STATE_PARTITIONS, spread_by=("key",))
 
+    def _latest_snapshot(self, before: int):
+        marks = read_if_present(self.spark, self.snapshot_marks_path)
+        if marks is None:
+            return None
+        return marks.where(F.col("upto") < before).agg(F.max("upto")).first()[0]
+
     def seen_before(self, batch_id: int, periods: list = None) -> DataFrame:
         """First-seen state of the history and of all batches before
-        ``batch_id``, as the log of per-batch deltas (a key may appear once
-        per batch). The flagging joins only the batch's keys against it, so
-        the deltas are never merged as a whole. With ``periods``, visitor and
-        visit keys are read only for those periods: the state is partitioned
-        by kind and period, so the other days are never scanned."""
+        ``batch_id``: the latest compacted snapshot plus the per-batch deltas
+        written after it (a key may appear in several). The flagging joins
+        only the batch's keys against it, so nothing is merged here. With
+        ``periods``, visitor and visit keys are read only for those periods:
+        the state is partitioned by kind and period, so the other days are
+        never scanned."""
         if not self._exists(self.state_path):
             return self.spark.createDataFrame([], SEEN_SCHEMA)
+        upto = self._latest_snapshot(batch_id)
         deltas = self.spark.read.parquet(self.state_path).where(F.col("batch") < batch_id)
+        parts = [deltas]
+        if upto is not None:
+            deltas = deltas.where(F.col("batch") > upto)
+            snapshot = self.spark.read.parquet(self.snapshot_path).where(F.col("upto") == upto)
+            parts = [deltas, snapshot]
         if periods is not None:
-            deltas = deltas.where(F.col("kind").isin(*EVER_KINDS) | F.col("period_start").isin(*periods))
-        return deltas.select(*SEEN_COLUMNS)
+            keep = F.col("kind").isin(*EVER_KINDS) | F.col("period_start").isin(*periods)
+            parts = [p.where(keep) for p in parts]
+        out = parts[0].select(*SEEN_COLUMNS)
+        for p in parts[1:]:
+            out = out.unionByName(p.select(*SEEN_COLUMNS))
+        return out
+
+    def compact(self, upto: int) -> None:
+        """Merge the state of all batches up to ``upto`` into one snapshot
+        (a new partition ``upto=<n>``, one row per key); later batches read
+        it instead of the deltas it covers. Nothing is deleted, and the
+        snapshot only counts once its mark is written."""
+        merged = merge_seen(self.spark.createDataFrame([], SEEN_SCHEMA), self.seen_before(upto + 1))
+        (
+            merged.repartitionByRange(*STATE_PARTITIONS, "key")
+            .withColumn("upto", F.lit(upto))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto", *STATE_PARTITIONS)
+            .parquet(self.snapshot_path)
+        )
+        mark = self.spark.createDataFrame([(upto, True)], "upto long, complete boolean")
+        mark.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(
+            self.snapshot_marks_path
+        )
 
     def compacted_state(self) -> DataFrame:
         """The merged first-seen state, one row per key."""
@@ -135,6 +177,8 @@ class TrafficStream:
         write_batch(counters, self.traffic_path, batch_id)
         delta = build_seen_keys(hits, self.period, self.zone)
         write_batch(delta, self.state_path, batch_id, partition_by=STATE_PARTITIONS, spread_by=("key",))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
         if self.totals:
             self._update_totals(batch_id)
 

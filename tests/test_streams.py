@@ -177,3 +177,13 @@ def test_streams_start_with_a_batch_of_rejected_lines(spark):
     expected = one.engagement().toPandas()
     assert len(expected) > 0
     assert_same(eng.engagement(), expected, "engagement after rejected batch")
+
+
+def test_traffic_stream_with_state_compaction(spark):
+    tables = data_dir("sf0.01")
+    folder = _split_log(tables, 4, replay_rows=10)
+    root = tempfile.mkdtemp(prefix="clicklens-compact-")
+    job = TrafficStream(spark, root, "strict_prior", "half_day", history=read_hit_history(spark, tables), compact_every=1)
+    _run(job, spark, folder, f"{root}/checkpoint")
+    assert spark.read.parquet(job.snapshot_marks_path).count() >= 2
+    assert_same(job.traffic(), _batch_flags(spark, tables, "strict_prior", "half_day").toPandas(), "compacted")
