@@ -104,3 +104,27 @@ def test_strict_flags_do_not_depend_on_blocks_on_skewed_data(spark):
     assert_same(FL.traffic_flags(hits, "strict_prior", "half_day", blocks=97), one, "blocks")
     legacy_one = FL.traffic_flags_legacy_exact(hits, blocks=1).toPandas()
     assert_same(FL.traffic_flags_legacy_exact(hits, blocks=97), legacy_one, "legacy blocks")
+
+
+def test_store_scan_prunes_days_and_pushes_time(spark):
+    import contextlib
+    import io
+    import tempfile
+
+    from clicklens.sources.store import read_store, scan_time_range, write_hits
+
+    hits = read_hit_history(spark, data_dir("sf0.01"))
+    path = tempfile.mkdtemp(prefix="clicklens-store-") + "/hit_store"
+    write_hits(one_per_seq(hits), path)
+    start, end = 1771545600000, 1771740000000
+    scanned = scan_time_range(read_store(spark, path), start, end)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        scanned.explain()
+    plan = out.getvalue()
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "dt" in partition_filters
+    assert "sstime" in pushed
+    expected = one_per_seq(hits).where((F.col("sstime") >= start) & (F.col("sstime") < end))
+    assert scanned.count() == expected.count()
