@@ -28,10 +28,13 @@ def _logged(spark, tables_dir, keep=()) -> DataFrame:
 
 
 def _all_hits(spark, tables_dir) -> DataFrame:
-    """Stored hits plus accepted log hits, one per ``seq`` (stored and
-    logged ``seq`` values never overlap)."""
-    stored = one_per_seq(_history(spark, tables_dir).select(*HIT_COLUMNS))
-    return stored.unionByName(_logged(spark, tables_dir))
+    """Stored hits plus accepted log hits, copies left in: the flag and
+    count plans fed with this absorb copies in their own per-key
+    aggregations (stored and logged ``seq`` values never overlap), which
+    saves a de-duplication shuffle of each input."""
+    stored = _history(spark, tables_dir).select(*HIT_COLUMNS)
+    logged = P.parse_log_lines(read_log_lines(spark, tables_dir), dedup=False).select(*HIT_COLUMNS)
+    return stored.unionByName(logged)
 
 
 # --- single counters and full records over the store -------------------

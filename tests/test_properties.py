@@ -128,3 +128,18 @@ def test_store_scan_prunes_days_and_pushes_time(spark):
     assert "sstime" in pushed
     expected = one_per_seq(hits).where((F.col("sstime") >= start) & (F.col("sstime") < end))
     assert scanned.count() == expected.count()
+
+
+@pytest.mark.parametrize(
+    "name,most",
+    [("traffic_flags", 2), ("traffic_flags_first_arrival", 2), ("daily_traffic_from_logs", 2),
+     ("engagement_series", 3), ("daily_engagement", 3), ("cells_to_hits", 1)],
+)
+def test_core_plans_keep_their_shuffle_count(spark, name, most):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        job(name)(spark, data_dir("sf0.001")).explain()
+    assert out.getvalue().count("Exchange hashpartitioning") <= most
