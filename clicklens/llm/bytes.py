@@ -64,12 +64,17 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of every row: runs of bytes other than space and \\x09-\\x0D.
+#: Bytes that part words: space and 0x09-0x0D.
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of every row: runs of bytes that ``gaps`` doesn't name.
 
     Returns the start and end of each word and, per row, the index of its
     first word (one entry more than rows). Words never cross rows."""
-    space = (data == 32) | ((data >= 9) & (data <= 13))
+    space = gaps[data]
     inside = ~space
     first = inside.copy()
     first[1:] &= space[:-1]

@@ -12,6 +12,9 @@ from clicklens.llm.decontamination import find_leaks
 from clicklens.llm.language import identify_language, train_context_trees
 from clicklens.llm.ngram_join import near_duplicates
 from clicklens.llm.quality import score_quality, train_line_field
+from clicklens.llm.site_text import main_text
+from clicklens.llm.toxicity import score_toxicity, train_character_model, train_toxic_words
+from clicklens.llm.vector_join import near_vectors
 from clicklens.sources.tables import read_table
 
 
@@ -58,3 +61,22 @@ def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and class of near-duplicates of every embedding."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document; rows of fold 1 of 3 teach no labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = train_toxic_words(labelled_documents(spark, tables_dir, "toxic"), train_character_model(docs))
+    return score_toxicity(docs, found).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
