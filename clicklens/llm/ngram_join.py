@@ -8,8 +8,9 @@ shingles of both have at least ``l`` in common, for every ``l``. A longer prefix
 costs more look-ups but asks for more matches before a pair is verified, so each
 text takes the ``l`` with the least estimated cost.
 
-Texts with equal sets are joined as one. Texts that share a prefix shingle, or
-are connected through others, form a group, and only texts of a group meet.
+Texts with equal sets are joined as one. Pairs with enough matches, directly or
+through others, form a group, and only texts of a group meet. A shingle that very
+many texts have in their prefix is not expanded into pairs: its texts share a group.
 Large groups are cut into blocks by set size and hash, so that every pair that
 can link still meets in some task. A task returns the links that connect its
 texts, not all pairs.
@@ -34,6 +35,8 @@ MOST_MATCHES = 4
 VERIFY_COST = 8
 #: Shingles whose frequency shapes the global order: the most frequent ones, at 16 bytes each.
 COUNTED_SHINGLES = 1 << 20
+#: A prefix shingle of more texts than this puts them in one group instead of giving pairs.
+MOST_PAIRED = 50
 #: Texts of one block of a large group.
 BLOCK_TEXTS = 500
 
@@ -187,6 +190,28 @@ def _blocks(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _candidates(heads: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect every two texts whose prefixes match often enough."""
+    spare = F.floor((100 - percent) * F.col("n") / 100)
+    postings = heads.select("doc_id", "n", "matches", F.posexplode("prefix").alias("place", "shingle")).withColumn(
+        "level", F.greatest(F.lit(1), F.col("place") + 1 - spare)
+    )
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first")).where("texts > 1")
+    postings = cut_lineage(postings.drop("place").join(shared, "shingle"))
+    few = postings.where(F.col("texts") <= MOST_PAIRED).select("shingle", "doc_id", "n", "matches", "level")
+    pairs = (
+        few.alias("x")
+        .join(few.alias("y"), "shingle")
+        .where("x.doc_id < y.doc_id and x.level <= y.matches and y.level <= x.matches")
+        .where(F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
+        .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        .agg(F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("needed"))
+        .where("shared >= needed")
+    )
+    many = postings.where(F.col("texts") > MOST_PAIRED).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return pairs.select("a", "b").unionByName(many)
+
+
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs`` (``doc_id`` long, ``text``): ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id reachable by links.
@@ -201,11 +226,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     same = ["n", "check_a", "check_b"]
     firsts = cut_lineage(texts.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
     heads = texts.join(firsts.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"])
-    postings = heads.select("doc_id", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    groups = connected_components(
-        postings.join(shared, "shingle").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-    )
+    groups = connected_components(_candidates(heads, percent))
     members = cut_lineage(
         texts.select("doc_id", "n", "matches", "prefix")
         .join(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "doc_id")
@@ -215,7 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     blocks = _blocks(members.select("doc_id", "n", "group"), percent)
     wanted = docs.join(bounded_ids(members.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     links = (
-        wanted.join(chosen, "doc_id").join(blocks, "doc_id").groupBy("block").applyInArrow(_link(percent, width), "a long, b long")
+        wanted.join(chosen.join(blocks, "doc_id"), "doc_id").groupBy("block").applyInArrow(_link(percent, width), "a long, b long")
     )
     linked = connected_components(links)
     classes = firsts.join(linked.withColumnRenamed("id", "first"), "first", "left").select(
