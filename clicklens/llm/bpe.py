@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 #: Words a worker remembers with their ids; it starts afresh when full.
 REMEMBERED_WORDS = 1 << 18
 #: Characters encoded before the results are handed back to Spark.
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 20
 
 # White space as Unicode defines it; Python's own \s also takes four control characters.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -93,7 +93,7 @@ class BytePairCodec(dict):
             symbols = [self.symbols[b] for b in word.encode("utf-8")]
             symbols[-1] += self.end
             packed = np.array([self.ids[s] for s in self.merge(symbols)], "<u4").tobytes()
-            if len(self.words) >= REMEMBERED_WORDS:
+            if len(self.words) >= REMEMBERED_WORDS // 4:
                 self.words.clear()
             self.words[word] = packed
         return packed
