@@ -24,7 +24,7 @@ from clicklens.llm.bytes import LOWER, mix, text_blocks, word_hashes, words
 from clicklens.llm.common import about
 
 #: About so many labelled texts train the classifier.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 4_000
 FOLDS = 3
 #: Bytes of the word beginnings that are looked at.
 BEGINNINGS = (3, 4, 5, 6, 7, 8, 9)
@@ -161,34 +161,33 @@ def word_signs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _telling(signs: np.ndarray, row: np.ndarray, before: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signs that speak for toxic texts, sorted, and their log-odds over the base rate.
+    """Values of one column of signs that speak for toxic texts, and their
+    log-odds over the base rate.
 
     Copies of a text are one witness: an occurrence is known by the word before
     it, and a text by the least of these."""
-    kind = signs.shape[1]
-    flat, rows, befores = signs.ravel(), np.repeat(row, kind), np.repeat(before, kind)
-    candidates, n = np.unique(flat[toxic[rows] & (flat > 0)], return_counts=True)
+    candidates, n = np.unique(signs[toxic[row] & (signs > 0)], return_counts=True)
     candidates = np.append(candidates[n > 2], np.uint64((1 << 64) - 1))
-    at = np.searchsorted(candidates, flat)
-    found = candidates[at] == flat
-    at, rows, befores = at[found], rows[found], befores[found]
-    bad = toxic[rows]
-    order = np.lexsort((befores, rows, at))
-    first = np.ones(len(order), bool)
-    first[1:] = (at[order][1:] != at[order][:-1]) | (rows[order][1:] != rows[order][:-1])
+    at = np.searchsorted(candidates, signs)
+    found = candidates[at] == signs
+    at, row, before = at[found], row[found], before[found]
+    order = np.lexsort((before, row, at))
+    at, row, before = at[order], row[order], before[order]
+    first = np.ones(len(at), bool)
+    first[1:] = (at[1:] != at[:-1]) | (row[1:] != row[:-1])
+    bad = toxic[row]
 
     def distinct(chosen: np.ndarray) -> np.ndarray:
-        _, one = np.unique(mix(at[chosen].astype(np.uint64) + mix(befores[chosen])), return_index=True)
+        _, one = np.unique(mix(at[chosen].astype(np.uint64) + mix(before[chosen])), return_index=True)
         return np.bincount(at[chosen][one], minlength=len(candidates))
 
-    heads = order[first]
-    places, texts = [distinct(np.flatnonzero(x)) for x in (bad, ~bad)], [distinct(heads[x[heads]]) for x in (bad, ~bad)]
+    places, texts = [distinct(x) for x in (bad, ~bad)], [distinct(first & x) for x in (bad, ~bad)]
     base = toxic.mean()
     seen = texts[0] + texts[1]
     share = (places[0] / np.maximum(places[0] + places[1], 1) * seen + 4 * base) / (seen + 4)
     odds = np.log(share / (1 - share)) - np.log(base / (1 - base))
     good = (odds > 1.5) & (texts[0] > 2)
-    return np.append(candidates[good], candidates[-1]), np.append(odds[good], 0.0)
+    return candidates[good], odds[good]
 
 
 def _curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -211,12 +210,18 @@ class ToxicWords:
         for k in range(FOLDS):  # the curve learns from texts whose words were not used
             used = fold[row] != k
             if toxic[fold != k].any() and not toxic[fold != k].all():
-                self.signs, self.odds = _telling(signs[used], row[used], before[used], toxic)
+                self._learn(signs, row, before, toxic, used)
                 x[fold == k] = self._summary(signs[~used], row[~used], len(texts))[fold == k]
-        self.signs, self.odds = _telling(signs, row, before, toxic)
+        self._learn(signs, row, before, toxic, np.ones(len(row), bool))
         # One word may be enough, or many weaker ones together: the higher score counts.
         self.curves = [_curve(x * use, toxic) for use in ([1, 1, 0, 1], [1, 1, 1, 1])]
 
+    def _learn(self, signs: np.ndarray, row: np.ndarray, before: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> None:
+        found = [_telling(signs[used, i], row[used], before[used], toxic) for i in range(signs.shape[1])]
+        values, odds = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(values)
+        self.signs, self.odds = np.append(values[order], np.uint64((1 << 64) - 1)), np.append(odds[order], 0.0)
+
     def _signs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found, shift = [], 0
         for start, end, data, offsets in text_blocks(texts):
