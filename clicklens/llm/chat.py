@@ -67,18 +67,18 @@ def reply_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     leaves = nodes.select("conv_id", "message").join(
         nodes.select("conv_id", F.col("answers").alias("message")), ["conv_id", "message"], "left_anti"
     )
-    while not walks.where("next is not null").isEmpty():
-        ahead = walks.select("conv_id", F.col("message").alias("next"), F.col("next").alias("beyond"), F.col("score").alias("more"), F.col("path").alias("before"))
-        walks = cut_lineage(
-            walks.join(ahead, ["conv_id", "next"], "left")
-            .where("next is null or (before is not null and not arrays_overlap(before, path))")
-            .select(
-                "conv_id", "message", F.col("beyond").alias("next"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                F.when(F.col("before").isNull(), F.col("path")).otherwise(F.concat("before", "path")).alias("path"),
-            )
+    ended, walking = walks.where("next is null"), walks.where("next is not null")
+    while not walking.isEmpty():
+        ahead = ended.unionByName(walking).select(
+            "conv_id", F.col("message").alias("next"), F.col("next").alias("beyond"), F.col("score").alias("more"), F.col("path").alias("before")
         )
+        further = cut_lineage(
+            walking.join(ahead, ["conv_id", "next"]).where("not arrays_overlap(before, path)")
+            .select("conv_id", "message", F.col("beyond").alias("next"), (F.col("score") + F.col("more")).alias("score"), F.concat("before", "path").alias("path"))
+        )
+        ended, walking = ended.unionByName(further.where("next is null")), further.where("next is not null")
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "message"))
-    return walks.join(leaves, ["conv_id", "message"]).withColumn("branch", rank).where(F.col("branch") <= branches).select("conv_id", "branch", "path")
+    return ended.join(leaves, ["conv_id", "message"]).withColumn("branch", rank).where(F.col("branch") <= branches).select("conv_id", "branch", "path")
 
 
 def format_conversations(replies: DataFrame, branches: int = 1, learned_role: str = "assistant") -> DataFrame:
