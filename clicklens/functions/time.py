@@ -17,6 +17,16 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+#: First and last epoch ms of the years 1 to 9999.
+_CALENDAR = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def in_calendar(ms: Column) -> Column:
+    """``ms``, or NULL where it lies outside the years 1 to 9999: a client may
+    send nanoseconds, and such a hit has no date but is kept."""
+    return F.when(ms.between(*map(F.lit, _CALENDAR)), ms)
+
+
 def utc_floor(ms: Column, unit_ms: int) -> Column:
     """Start of the ``unit_ms``-long UTC period holding ``ms`` (floor, also
     for times before 1970)."""
@@ -25,11 +35,11 @@ def utc_floor(ms: Column, unit_ms: int) -> Column:
 
 def utc_date(ms: Column) -> Column:
     """UTC calendar date of an epoch-ms time."""
-    return F.date_from_unix_date((utc_floor(ms, DAY_MS) / F.lit(DAY_MS)).cast("int"))
+    return F.date_from_unix_date((utc_floor(in_calendar(ms), DAY_MS) / F.lit(DAY_MS)).cast("int"))
 
 
 def ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    return F.timestamp_millis(in_calendar(ms))
 
 
 def timestamp_to_ms(ts: Column) -> Column:
@@ -38,7 +48,7 @@ def timestamp_to_ms(ts: Column) -> Column:
 
 
 def _local_wall(ms: Column, zone: str) -> Column:
-    utc_wall = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
+    utc_wall = F.timestamp_add("MILLISECOND", in_calendar(ms), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 

@@ -25,8 +25,6 @@ BAD_SESSION_TOKEN = "bad_session_token"
 BAD_TIME = "bad_time"
 
 
-# Longest tail a slice ever needs to cover (fields or token parts).
-_REST = 1_000_000
 
 
 def _has_nonempty_from(items: Column, index: int) -> Column:
@@ -34,7 +32,7 @@ def _has_nonempty_from(items: Column, index: int) -> Column:
     Splitting keeps trailing empty items, and dropping them leaves at least
     ``index + 1`` items exactly when this holds, so counts never need a
     second pass over the text."""
-    return F.coalesce(F.array_join(F.slice(items, index + 1, _REST), "") != F.lit(""), F.lit(False))
+    return F.coalesce(F.array_join(F.slice(items, F.lit(index + 1), F.size(items)), "") != F.lit(""), F.lit(False))
 
 
 def dissect(line: Column) -> dict:

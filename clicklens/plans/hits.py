@@ -12,6 +12,7 @@ from clicklens.operators.sessions import trailing_window
 from clicklens.plans.sinks import read_back, write_batch
 from clicklens.schemas import STORED_HIT_COLUMNS
 from clicklens.sources import store as S
+from clicklens.sources.store import new_batch_id
 from clicklens.sources.tables import (
     one_per_seq,
     read_hit_cells,
@@ -46,17 +47,18 @@ def audit_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantine_rejects(spark: SparkSession, tables_dir: str, out_path: str = None) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, tables_dir: str, out_path: str = None, batch_id: str = None) -> DataFrame:
     """Route rejected messages with their reason to a quarantine table
-    partitioned by UTC arrival day, and return the table."""
+    partitioned by UTC arrival day, and return the table. Every run adds its
+    rejects; one that repeats a ``batch_id`` replaces those of that run."""
     audited = P.audit_log_lines(read_log_lines(spark, tables_dir).select("seq", "received_at", "line"))
     rejects = audited.where(F.col("reject_reason").isNotNull()).select(
         "seq", "received_at", "line", "reject_reason",
         utc_date(timestamp_to_ms(F.col("received_at"))).alias("arrival_day"),
     )
     path = out_path or run_folder(spark, "quarantine") + "/quarantine"
-    write_batch(rejects, path, "all", partition_by=("arrival_day",), spread_by=("seq",))
-    return read_back(spark, path, ["seq", "received_at", "line", "reject_reason"])
+    write_batch(rejects, path, batch_id or new_batch_id(), partition_by=("arrival_day",), spread_by=("seq",))
+    return read_back(spark, path, ["seq", "received_at", "line", "reject_reason"], rejects.schema)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from clicklens.operators import cells as C
 from clicklens.operators import flags as FL
 from clicklens.operators.parse import with_day
 from clicklens.schemas import COUNTERS
-from clicklens.sources.store import time_ordered
+from clicklens.plans.sinks import read_back, write_batch
+from clicklens.sources.store import new_batch_id
 from clicklens.sources.tables import read_hit_cells, read_hit_history, read_traffic_rows
 from clicklens.sources.workspace import run_folder
 
@@ -47,24 +48,21 @@ def migrated_hits(cells: DataFrame) -> DataFrame:
     return with_day(hits.where(_valid(hits))).select(*MIGRATED_COLUMNS)
 
 
-def migrate_legacy_store(spark: SparkSession, tables_dir: str, store_path: str = None, quarantine_path: str = None) -> DataFrame:
+def migrate_legacy_store(spark: SparkSession, tables_dir: str, store_path: str = None, quarantine_path: str = None, batch_id: str = None) -> DataFrame:
     """Decode the legacy export, write the valid hits to a day-partitioned
     store (``seq`` is the arrival rank by ``(written_ms, row_key)``) and
-    quarantine row keys without a visitor, session or valid time."""
+    quarantine row keys without a visitor, session or valid time. Parts of an
+    export may be migrated one after the other; a run that repeats a
+    ``batch_id`` replaces that part."""
     root = run_folder(spark, "migrate_legacy")
     store_path = store_path or f"{root}/hit_store"
     quarantine_path = quarantine_path or f"{root}/quarantine"
     hits = C.cells_to_hits(read_hit_cells(spark, tables_dir))
-    hits.where(~_valid(hits)).write.mode("overwrite").parquet(quarantine_path)
-    valid = with_day(hits.where(_valid(hits)))
-    (
-        time_ordered(valid)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .parquet(store_path)
-    )
-    return spark.read.parquet(store_path).select(*MIGRATED_COLUMNS)
+    batch_id = batch_id or new_batch_id()
+    write_batch(hits.where(~_valid(hits)), quarantine_path, batch_id)
+    valid = with_day(legacy_arrival_order(hits.where(_valid(hits))))
+    write_batch(valid, store_path, batch_id, partition_by=("dt",), spread_by=("sstime",))
+    return read_back(spark, store_path, MIGRATED_COLUMNS, valid.schema)
 
 
 def legacy_arrival_order(hits: DataFrame) -> DataFrame:

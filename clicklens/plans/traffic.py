@@ -1,6 +1,8 @@
 """Traffic jobs: per-hit counters under each rule, first-seen state,
 incremental and day-by-day flagging with idempotent sinks, and reports."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from clicklens.operators import reports as R
 from clicklens.operators import seen as SN
 from clicklens.plans.sinks import read_back, write_batch
 from clicklens.schemas import HIT_COLUMNS, TRAFFIC_COLUMNS
-from clicklens.sources.store import write_hits
+from clicklens.sources.store import batch_path, new_batch_id, read_store, write_hits
 from clicklens.sources.tables import one_per_seq, read_hit_history, read_log_lines, read_traffic_rows
 from clicklens.sources.workspace import run_folder
 from clicklens.streaming.traffic import TrafficStream
@@ -144,38 +146,42 @@ def incremental_traffic_batch(
     tables_dir: str,
     sink_path: str = None,
     store_path: str = None,
-    batch_id: str = "0",
+    batch_id: str = None,
 ) -> DataFrame:
-    """Flag the logged hits against the stored history in arrival order,
-    append the counters to the traffic sink and the hits to the hit store.
-    Both writes replace the partitions of ``batch_id``, so rerunning the
-    batch replaces its rows. Returns the sink's rows of this batch."""
+    """Flag the logged hits in arrival order against the stored history and
+    the hits that other batches stored before them, append the counters to the
+    traffic sink and the hits to the hit store. A run that repeats a
+    ``batch_id`` replaces that batch and isn't flagged against later ones.
+    Returns the sink's rows of this batch."""
+    batch_id = batch_id or new_batch_id()
     root = run_folder(spark, "incremental_traffic")
     sink_path = sink_path or f"{root}/traffic"
     store_path = store_path or f"{root}/hit_store"
     write_hits(_logged(spark, tables_dir), store_path, batch_id=batch_id)
     # Flag the batch as stored: the log is parsed once and the lineage ends
     # at the store.
-    new_hits = spark.read.parquet(store_path).where(F.col("batch") == str(batch_id)).select(*HIT_COLUMNS)
-    seen = SN.build_seen_keys(_history(spark, tables_dir))
+    new_hits = read_store(spark, batch_path(store_path, batch_id)).select(*HIT_COLUMNS)
+    first = new_hits.agg(F.min("seq")).first()[0]
+    earlier = read_store(spark, store_path).where(F.col("seq") < F.lit(first)).select(*HIT_COLUMNS)
+    seen = SN.build_seen_keys(_history(spark, tables_dir).select(*HIT_COLUMNS).unionByName(earlier))
     write_batch(SN.incremental_flags(new_hits, seen, "first_arrival"), sink_path, batch_id)
-    return spark.read.parquet(sink_path).where(F.col("batch") == str(batch_id)).select(*TRAFFIC_COLUMNS)
+    return spark.read.parquet(batch_path(sink_path, batch_id)).select(*TRAFFIC_COLUMNS)
 
 
 def day_by_day_flag_backfill(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Flag the logged hits one UTC arrival day at a time, each day against
     the store and all earlier days: the streaming job's micro-batch step run
     once per day, in day order. Each day appends its counters to the sink and
-    its hits to the store under its own batch number and adds its keys to the
+    its hits to the store under a batch number taken from its date and adds its keys to the
     first-seen state as a delta, so a rerun of a day replaces its rows and no
     day rewrites the whole state."""
     root = root or run_folder(spark, "backfill")
     job = TrafficStream(spark, root, "first_arrival", "day", history=_history(spark, tables_dir))
     job.prepare()
     lines = read_log_lines(spark, tables_dir).withColumn("_day", utc_date(timestamp_to_ms(F.col("received_at"))))
-    for number, day in enumerate(_arrival_days(lines)):
+    for day in _arrival_days(lines):
         day_lines = one_per_seq(lines.where(F.col("_day") == F.lit(day)).drop("_day"))
-        job.process(day_lines, number)
+        job.process(day_lines, (day - datetime.date(1970, 1, 1)).days)
     return job.traffic()
 
 

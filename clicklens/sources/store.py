@@ -6,11 +6,13 @@ partition bounds from the time bounds by itself, and with both the scan
 prunes whole days and pushes the time range into the Parquet reader.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.time import utc_date
-from clicklens.schemas import STORED_HIT_COLUMNS
+from clicklens.schemas import STORED_HIT_COLUMNS, STORED_HITS
 from clicklens.sources.tables import one_per_seq
 
 
@@ -52,34 +54,33 @@ def time_ordered(hits: DataFrame) -> DataFrame:
     return hits.repartitionByRange("dt", "sstime").sortWithinPartitions("dt", "sstime")
 
 
+def new_batch_id() -> str:
+    """An id that no other load has."""
+    return f"load-{uuid.uuid4().hex}"
+
+
+def batch_path(path: str, batch_id) -> str:
+    """Folder of one batch of the table at ``path``."""
+    return f"{path}/batch={batch_id}"
+
+
 def write_hits(hits: DataFrame, path: str, mode: str = "append", batch_id=None) -> None:
     """Write hits to the store at ``path`` partitioned by ``dt`` (added
     from ``sstime`` when missing), sorted by ``sstime`` in each day.
 
-    With ``batch_id`` the rows go to ``dt=<day>/batch=<id>`` and the write
-    replaces exactly the partitions of that batch, so a rerun of a batch
-    replaces its own rows instead of adding them. Reads of ``path`` see
+    With ``batch_id`` the rows go to ``batch=<id>/dt=<day>`` and replace all
+    rows of that batch, also on days that a rerun no longer has. Reads of ``path`` see
     ``batch`` as an extra column; select :data:`STORED_HIT_COLUMNS`."""
     df = hits if "dt" in hits.columns else hits.withColumn("dt", utc_date(F.col("sstime")))
     df = df.select(*STORED_HIT_COLUMNS)
-    parts = ["dt"]
-    writer_mode = mode
     if batch_id is not None:
-        df = df.withColumn("batch", F.lit(str(batch_id)))
-        parts = ["dt", "batch"]
-        writer_mode = "overwrite"
-    out = time_ordered(df)
-    (
-        out.write.mode(writer_mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+        path, mode = batch_path(path, batch_id), "overwrite"
+    time_ordered(df).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("dt").parquet(path)
 
 
 def read_store(spark, path: str) -> DataFrame:
     """Hits of a store written by :func:`write_hits`."""
-    return spark.read.parquet(path).select(*STORED_HIT_COLUMNS)
+    return spark.read.schema(STORED_HITS).parquet(path).select(*STORED_HIT_COLUMNS)
 
 
 def compact(store: DataFrame, path: str) -> None:

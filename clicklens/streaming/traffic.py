@@ -28,7 +28,7 @@ from clicklens.operators.parse import audit_log_lines, parse_log_lines
 from clicklens.operators.seen import SEEN_COLUMNS, build_seen_keys, incremental_flags, merge_seen
 from clicklens.plans.sinks import read_if_present, write_batch
 from clicklens.schemas import COUNTERS, HIT_COLUMNS, TRAFFIC_COLUMNS
-from clicklens.sources.store import write_hits
+from clicklens.sources.store import batch_path, read_store, write_hits
 
 BASE_BATCH = -1
 # The state table is partitioned by kind and period, then by batch.
@@ -164,10 +164,7 @@ class TrafficStream:
             )
             write_batch(rejects, self.quarantine_path, batch_id, partition_by=("arrival_day",), spread_by=("seq",))
         write_hits(parse_log_lines(batch, dedup=False), self.store_path, batch_id=batch_id)
-        stored = read_if_present(spark, self.store_path)
-        if stored is None:
-            return
-        hits = stored.where(F.col("batch") == batch_id).select(*HIT_COLUMNS)
+        hits = read_store(spark, batch_path(self.store_path, batch_id)).select(*HIT_COLUMNS)
         # The periods a batch touches: a short list (its days, plus a few
         # from clocks that are off).
         touched = hits.select(period_start(F.col("sstime"), self.period, self.zone).alias("p")).distinct()
