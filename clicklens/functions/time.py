@@ -17,12 +17,12 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-#: First and last epoch ms of the years 1 to 9999.
-_CALENDAR = (-62_135_596_800_000, 253_402_300_799_999)
+#: First and last epoch ms that a TIMESTAMP (microseconds in 64 bits) can hold.
+_CALENDAR = (-9_223_372_036_854_775, 9_223_372_036_854_775)
 
 
 def in_calendar(ms: Column) -> Column:
-    """``ms``, or NULL where it lies outside the years 1 to 9999: a client may
+    """``ms``, or NULL where no TIMESTAMP can hold it: a client may
     send nanoseconds, and such a hit has no date but is kept."""
     return F.when(ms.between(*map(F.lit, _CALENDAR)), ms)
 

@@ -1,9 +1,9 @@
 """Reports over hits, raw messages and the counter sink."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.time import HOUR_MS, ms_to_timestamp, timestamp_to_ms, utc_date, utc_floor
+from clicklens.functions.time import HOUR_MS, in_calendar, ms_to_timestamp, timestamp_to_ms, utc_date, utc_floor
 from clicklens.schemas import COUNTERS
 from clicklens.sources.tables import one_per_seq
 
@@ -57,6 +57,13 @@ def approx_hourly_sessions(hits: DataFrame, rsd: float = APPROX_RSD) -> DataFram
     return hits.groupBy(hour).agg(F.approx_count_distinct("ssid", rsd).alias("sessions"))
 
 
+def hourly_traffic(hits: DataFrame) -> DataFrame:
+    """The counters of :func:`daily_traffic` in the UTC hour (``hour_start``)
+    of the hit that earns them, so that the hours of a day add up to it."""
+    hour = ms_to_timestamp(utc_floor(in_calendar(F.col("sstime")), HOUR_MS))
+    return _traffic_by(hits, hour.alias("hour_start"), "hour_start")
+
+
 def daily_traffic(hits: DataFrame) -> DataFrame:
     """Per UTC day: ``pv`` hits, ``uv``/``vv`` distinct visitors and
     sessions, and ``newcust``/``newip`` the visitors and IPs whose first
@@ -66,15 +73,19 @@ def daily_traffic(hits: DataFrame) -> DataFrame:
     visitor, IP and hit rows; one ``min`` per key (partially aggregated,
     so copies and hot keys collapse map-side) gives each key's first hit,
     and a count per day of those firsts gives all five columns."""
+    return _traffic_by(hits, utc_date(F.col("sstime")).alias("day"), "day")
+
+
+def _traffic_by(hits: DataFrame, period: Column, name: str) -> DataFrame:
     from clicklens.operators.flags import first_seqs, key_rows
 
     rows = key_rows(hits.select("seq", "uvid", "ssid", "cip", "sstime"), "day", "UTC", with_hits=True)
     firsts = first_seqs(rows, "event_time")
-    per_day = firsts.groupBy(utc_date(F.col("sstime")).alias("day")).agg(
+    counts = firsts.groupBy(period).agg(
         *[F.count_if(F.col("kind") == k).alias(c) for k, c in
           (("pv", "pv"), ("uv", "uv"), ("vv", "vv"), ("newip", "newip"), ("newcust", "newcust"))]
     )
-    return per_day.select("day", "pv", "uv", "vv", "newip", "newcust")
+    return counts.select(name, "pv", "uv", "vv", "newip", "newcust")
 
 
 def late_hit_profile(hits: DataFrame, late_after_ms: int = HOUR_MS) -> DataFrame:

@@ -47,12 +47,18 @@ def audit_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages, each once. Replays are dropped after the filter, so
+    only the text of the few rejects is shuffled."""
+    lines = read_log_lines(spark, tables_dir).select("seq", "received_at", "line")
+    return one_per_seq(P.audit_log_lines(lines, dedup=False).where(F.col("reject_reason").isNotNull()))
+
+
 def quarantine_rejects(spark: SparkSession, tables_dir: str, out_path: str = None, batch_id: str = None) -> DataFrame:
     """Route rejected messages with their reason to a quarantine table
     partitioned by UTC arrival day, and return the table. Every run adds its
     rejects; one that repeats a ``batch_id`` replaces those of that run."""
-    audited = P.audit_log_lines(read_log_lines(spark, tables_dir).select("seq", "received_at", "line"))
-    rejects = audited.where(F.col("reject_reason").isNotNull()).select(
+    rejects = _rejects(spark, tables_dir).select(
         "seq", "received_at", "line", "reject_reason",
         utc_date(timestamp_to_ms(F.col("received_at"))).alias("arrival_day"),
     )
@@ -63,8 +69,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str, out_path: str = Non
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per UTC arrival day and reason."""
-    audited = P.audit_log_lines(read_log_lines(spark, tables_dir).select("seq", "received_at", "line"))
-    return R.reject_summary(audited)
+    return R.reject_summary(_rejects(spark, tables_dir))
 
 
 def period_starts(spark: SparkSession, tables_dir: str, zone: str = REPORT_ZONE) -> DataFrame:

@@ -232,6 +232,11 @@ def approx_hourly_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_hourly_sessions(_history(spark, tables_dir))
 
 
+def hourly_traffic_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly traffic over stored and logged hits, to watch a day as it runs."""
+    return R.hourly_traffic(_all_hits(spark, tables_dir))
+
+
 def daily_traffic_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily traffic over stored and logged hits."""
     return R.daily_traffic(_all_hits(spark, tables_dir))

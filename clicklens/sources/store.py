@@ -33,14 +33,15 @@ def scan_by_value(store: DataFrame, column: str, value) -> DataFrame:
 def scan_key_pattern(hits: DataFrame, start_ms: int, end_ms: int, pattern: str) -> DataFrame:
     """Hits carrying a ``row_key`` whose 13-digit time prefix lies in
     ``[start_ms, end_ms)`` and whose whole key matches ``pattern``. The
-    prefix bounds are compared as text, as a key-range scan would; prefer
+    bounds are compared as text with the key, so an export sorted by key is
+    read only where they fall; prefer
     :func:`scan_by_value` for a single id, since equality is pushed down."""
     lo, hi = f"{start_ms:013d}", f"{end_ms:013d}"
     prefix = F.substring(F.col("row_key"), 1, 13)
     cond = (
         prefix.rlike(r"^[0-9]{13}\z")
-        & (prefix >= F.lit(lo))
-        & (prefix < F.lit(hi))
+        & (F.col("row_key") >= F.lit(lo))
+        & (F.col("row_key") < F.lit(hi))
         & F.col("row_key").rlike(pattern)
     )
     return hits.where(cond)
