@@ -1,7 +1,7 @@
 """Jobs over the legacy wide-column export: decoding, integrity checks,
 migration into the typed store and reconciliation of the legacy counters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.time import timestamp_to_ms, utc_date
@@ -37,7 +37,8 @@ def incomplete_legacy_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.incomplete_rows(read_hit_cells(spark, tables_dir))
 
 
-def _valid(hits: DataFrame):
+def is_valid() -> Column:
+    """Whether a decoded hit has a visitor, a session and a valid time."""
     return F.col("uvid").isNotNull() & F.col("ssid").isNotNull() & F.col("sstime").isNotNull()
 
 
@@ -45,7 +46,7 @@ def migrated_hits(cells: DataFrame) -> DataFrame:
     """Decoded legacy hits that carry a visitor, a session and a valid
     time, with their UTC day."""
     hits = C.cells_to_hits(cells)
-    return with_day(hits.where(_valid(hits))).select(*MIGRATED_COLUMNS)
+    return with_day(hits.where(is_valid())).select(*MIGRATED_COLUMNS)
 
 
 def migrate_legacy_store(spark: SparkSession, tables_dir: str, store_path: str = None, quarantine_path: str = None, batch_id: str = None) -> DataFrame:
@@ -59,8 +60,8 @@ def migrate_legacy_store(spark: SparkSession, tables_dir: str, store_path: str =
     quarantine_path = quarantine_path or f"{root}/quarantine"
     hits = C.cells_to_hits(read_hit_cells(spark, tables_dir))
     batch_id = batch_id or new_batch_id()
-    write_batch(hits.where(~_valid(hits)), quarantine_path, batch_id)
-    valid = with_day(legacy_arrival_order(hits.where(_valid(hits))))
+    write_batch(hits.where(~is_valid()), quarantine_path, batch_id)
+    valid = with_day(legacy_arrival_order(hits.where(is_valid())))
     write_batch(valid, store_path, batch_id, partition_by=("dt",), spread_by=("sstime",))
     return read_back(spark, store_path, MIGRATED_COLUMNS, valid.schema)
 

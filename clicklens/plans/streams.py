@@ -5,15 +5,17 @@ In production the same functions in :mod:`clicklens.streaming` run over a
 topic or a landing folder with a processing-time trigger and never stop.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.schemas import STORED_HIT_COLUMNS
+from clicklens.plans.sinks import write_batch
+from clicklens.schemas import COUNTERS, STORED_HIT_COLUMNS, TOPIC_HITS, TOPIC_RECORDS
 from clicklens.sources.tables import one_per_seq, read_hit_history, table_path
 from clicklens.sources.workspace import run_folder
 from clicklens.streaming import landing
 from clicklens.streaming.engagement import EngagementStream
-from clicklens.streaming.source import one_per_message, read_log_stream
+from clicklens.streaming.source import one_per_message, read_log_stream, topic_messages
 from clicklens.streaming.traffic import TrafficStream
 
 # The legacy streaming job ran a micro-batch every three seconds.
@@ -95,4 +97,27 @@ def stream_engagement(spark: SparkSession, tables_dir: str, root: str = None) ->
     return job.engagement()
 
 
-
+def stream_topic_hits(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """Hits of a topic of several partitions, each message once and under an id
+    that is unique across partitions; rejected messages are quarantined."""
+    root = root or run_folder(spark, "stream_topic_hits")
+    records = read_log_stream(spark, table_path(tables_dir, "topic_records"), schema=TOPIC_RECORDS)
+    messages = one_per_message(topic_messages(records))
+    _finish(landing.topic_hits_to_store(messages, f"{root}/hit_store", f"{root}/quarantine", f"{root}/checkpoint"))
+    return spark.read.schema(TOPIC_HITS).parquet(f"{root}/hit_store").select(*TOPIC_HITS.names)
+
+
+def stream_counters_to_caller_sink(
+    spark: SparkSession, tables_dir: str, root: str = None, sink: Callable[[DataFrame, int], None] = None
+) -> DataFrame | None:
+    """The counters of :func:`stream_traffic_counters`, handed on to ``sink`` as
+    ``(counters, batch_id)``. Without one they go to a Parquet table that replaces
+    what it holds under a batch id, which is returned."""
+    root = root or run_folder(spark, "stream_counters_to_caller_sink")
+    path = f"{root}/further_sink"
+    job = TrafficStream(
+        spark, root, "strict_prior", "half_day", history=read_hit_history(spark, tables_dir),
+        quarantine=True, further_sink=sink or (lambda counters, batch_id: write_batch(counters, path, batch_id)),
+    )
+    _finish(job.start(_messages(spark, tables_dir), f"{root}/checkpoint"))
+    return None if sink else spark.read.parquet(path).select("date", *COUNTERS)

@@ -11,6 +11,16 @@ LOG_LINES = T.StructType(
     ]
 )
 
+TOPIC_RECORDS = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 HIT_COLUMNS = ["seq", "url", "urlname", "uvid", "ssid", "sscount", "sstime", "cip"]
 
 HITS = T.StructType(
@@ -29,6 +39,10 @@ HITS = T.StructType(
 STORED_HITS = T.StructType(HITS.fields + [T.StructField("dt", T.DateType())])
 STORED_HIT_COLUMNS = HIT_COLUMNS + ["dt"]
 
+TOPIC_HITS = T.StructType(
+    [*TOPIC_RECORDS.fields[:2], STORED_HITS["seq"], LOG_LINES["received_at"], *STORED_HITS.fields[1:]]
+)
+
 CELLS = T.StructType(
     [
         T.StructField("row_key", T.StringType()),
@@ -54,5 +68,3 @@ COUNTERS = ["pv", "uv", "vv", "newip", "newcust"]
 TRAFFIC_COLUMNS = ["seq", "date"] + COUNTERS
 
 ENGAGEMENT_COLUMNS = ["stime", "sessions", "br", "avgtime", "avgdeep"]
-
-SEEN_KEY_COLUMNS = ["kind", "key", "period_start", "first_sstime", "first_seq", "hits"]

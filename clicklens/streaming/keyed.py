@@ -28,8 +28,8 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from clicklens.operators.flags import EVER_KINDS, KINDS, key_rows
 from clicklens.operators.parse import parse_log_lines
 from clicklens.operators.seen import build_seen_keys
+from clicklens.streaming.source import use_rocksdb_state
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 OUTPUT_SCHEMA = "kind string, seq long, sstime long, won int"
 STATE_SCHEMA = "first_sstime long, first_seq long"
 
@@ -82,12 +82,6 @@ class FirstSeenProcessor(StatefulProcessor):
         pass
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state operators need the RocksDB state store."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def ship_processor() -> None:
     """Serialize this module's processor by value, so Python workers can
     run it without having the package installed."""

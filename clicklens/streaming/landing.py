@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.time import timestamp_to_ms, utc_date
 from clicklens.operators.parse import audit_log_lines, parse_log_lines
 from clicklens.operators.reports import reject_summary
+from clicklens.plans.sinks import write_batch
 from clicklens.schemas import STORED_HIT_COLUMNS
 
 
@@ -41,6 +42,22 @@ def stream_hits_to_store(messages: DataFrame, path: str, checkpoint: str, trigge
     )
 
 
+def topic_hits_to_store(messages: DataFrame, store_path: str, quarantine_path: str, checkpoint: str, trigger: dict = None):
+    """Store the accepted hits of de-duplicated topic messages with their
+    partition and offset, by UTC day, and quarantine the rest. A micro-batch that
+    is run again replaces its own rows in both tables."""
+    origin = ("partition", "offset", "received_at")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        hits = parse_log_lines(batch, keep=origin, dedup=False).withColumn("dt", utc_date(F.col("sstime")))
+        write_batch(hits, store_path, batch_id, partition_by=("dt",), spread_by=("sstime",))
+        rejects = audit_log_lines(batch, dedup=False).where(F.col("reject_reason").isNotNull())
+        write_batch(rejects.select("seq", *origin, "line", "reject_reason"), quarantine_path, batch_id)
+
+    writer = messages.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def running_reject_counts(messages: DataFrame, path: str, checkpoint: str, trigger: dict = None):
     """Keep rejected-message counts per arrival day and reason up to date:
     a streaming aggregation whose complete result (one row per day and

@@ -5,6 +5,16 @@ from pyspark.sql import functions as F
 
 from clicklens.schemas import LOG_LINES
 
+#: Every offset of a partition lies below this.
+OFFSETS = 10**15 + 1
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state on the executors' disks rather than in their memory."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -13,12 +23,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None, schema=LOG_LINES) -> DataFrame:
     """Log messages landed as Parquet files under the folder ``path``, read
-    with the explicit log schema; files are taken in modification-time
+    with an explicit schema; files are taken in modification-time
     order, ``max_files_per_trigger`` at a time. A single file is streamed
     through its folder with a file-name filter."""
-    reader = spark.readStream.schema(LOG_LINES)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
@@ -29,8 +39,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
 
 def read_kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str, options: dict = None) -> DataFrame:
     """Log messages from a Kafka topic (needs the Kafka connector on the
-    classpath). ``seq`` is the offset, a true arrival order for a
-    single-partition topic; ``received_at`` is the broker timestamp."""
+    classpath), as :func:`topic_messages`."""
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -38,8 +47,19 @@ def read_kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: st
         .options(**(options or {}))
         .load()
     )
-    return raw.select(
-        F.col("offset").alias("seq"),
+    return topic_messages(raw)
+
+
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Log messages from the records of a topic. Offsets count within a
+    partition, so every partition gets its own range of ``seq``: it tells
+    messages of different partitions apart, grows with the offset, stays the
+    same in every run and lies above 10^15, clear of the ids of other sources.
+    No order holds between partitions. ``received_at`` is the broker's time."""
+    return records.select(
+        "partition",
+        "offset",
+        ((F.col("partition").cast("long") + 1) * F.lit(OFFSETS) + F.col("offset")).alias("seq"),
         F.col("timestamp").alias("received_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("line"),
@@ -51,6 +71,7 @@ def one_per_message(stream: DataFrame, replay_horizon: str = None) -> DataFrame:
     every ``seq`` is remembered in the state store, which is exact. With a
     horizon such as ``"2 days"`` the state only covers replays arriving
     within it of the newest ``received_at``, which bounds the state."""
+    use_rocksdb_state(stream.sparkSession)
     if replay_horizon:
         return stream.withWatermark("received_at", replay_horizon).dropDuplicatesWithinWatermark(["seq"])
     return stream.dropDuplicates(["seq"])

@@ -18,6 +18,8 @@ takes only batches below the current one, so a micro-batch re-executed
 after a failure reproduces its rows exactly.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -42,7 +44,12 @@ class TrafficStream:
     ``rule`` is ``first_arrival`` (each key scores once, on its first
     message, unless the history holds it) or ``strict_prior`` (the legacy
     rule: half-day periods, strictly earlier time). ``history`` is the
-    stored hit table before the stream starts, or None."""
+    stored hit table before the stream starts, or None.
+
+    ``further_sink(counters, batch_id)`` also gets the counters of every
+    micro-batch. If it raises, the micro-batch fails and is repeated under the same
+    id when the stream starts again, so a sink that replaces what it holds under an
+    id neither loses nor doubles counters."""
 
     def __init__(
         self,
@@ -55,6 +62,7 @@ class TrafficStream:
         quarantine: bool = False,
         totals: bool = False,
         compact_every: int = 20,
+        further_sink: Callable[[DataFrame, int], None] = None,
     ):
         self.spark = spark
         self.root = root
@@ -72,6 +80,7 @@ class TrafficStream:
         self.snapshot_path = f"{root}/seen_snapshots"
         self.snapshot_marks_path = f"{root}/seen_snapshot_marks"
         self.compact_every = compact_every
+        self.further_sink = further_sink
 
     # -- state ---------------------------------------------------------------
 
@@ -140,11 +149,6 @@ class TrafficStream:
             self.snapshot_marks_path
         )
 
-    def compacted_state(self) -> DataFrame:
-        """The merged first-seen state, one row per key."""
-        deltas = self.spark.read.parquet(self.state_path).select(*SEEN_COLUMNS)
-        return merge_seen(deltas.limit(0), deltas)
-
     # -- one micro-batch ---------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -172,6 +176,8 @@ class TrafficStream:
         seen = self.seen_before(batch_id, periods)
         counters = incremental_flags(hits, seen, self.rule, self.period, self.zone)
         write_batch(counters, self.traffic_path, batch_id)
+        if self.further_sink is not None:
+            self.further_sink(spark.read.parquet(batch_path(self.traffic_path, batch_id)).select("date", *COUNTERS), batch_id)
         delta = build_seen_keys(hits, self.period, self.zone)
         write_batch(delta, self.state_path, batch_id, partition_by=STATE_PARTITIONS, spread_by=("key",))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:

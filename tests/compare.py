@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("log_lines", "hit_history", "hit_cells", "traffic_rows")
+TABLES = ("log_lines", "hit_history", "hit_cells", "traffic_rows", "topic_records")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from clicklens.plans import hits, store, traffic
+from clicklens.plans import history, hits, store, traffic
 from clicklens.sources.store import read_store
 
 LOG = "seq long, received_at timestamp, msg_key string, line string"
@@ -62,3 +62,15 @@ def test_a_time_in_nanoseconds_or_no_hit_at_all_stops_no_job(spark, tmp_path, te
     assert traffic.day_by_day_flag_backfill(spark, folder).count() == kept
     for job in (traffic.daily_traffic_from_logs, traffic.daily_distinct_counts, traffic.approx_daily_distinct_counts, traffic.traffic_flags_local_zone, hits.period_starts):
         job(spark, folder).collect()
+
+
+def test_a_repeated_load_ignores_later_ones(spark, tmp_path):
+    day = lambda seq, visitor, ip: (seq, "u", "p", visitor, visitor, 1, DAY + seq, ip, None)
+    first = spark.createDataFrame([day(1, "a", "i"), day(2, "a", None)], HISTORY)
+    second = spark.createDataFrame([day(1, "b", "i"), day(2, "a", "j")], HISTORY)
+    for hits, run in ((first, 1), (second, 2), (first, 1)):
+        history.load_run(spark, hits.drop("dt"), str(tmp_path), run)
+    got = spark.read.parquet(str(tmp_path / "traffic")).collect()
+    assert {(r.batch, r.hit_id): (r.uv, r.vv, r.newip, r.newcust) for r in got} == {
+        (1, "1"): (1, 1, 1, 1), (1, "2"): (0, 0, 0, 0), (2, "1"): (1, 1, 0, 1), (2, "2"): (0, 0, 1, 0)
+    }

@@ -1,17 +1,21 @@
 """Stream results do not depend on micro-batch sizes, replays or restarts."""
 
+import datetime
 import os
 import tempfile
 import time
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from clicklens.operators import parse as P
 from clicklens.operators import seen as SN
+from clicklens.schemas import TOPIC_RECORDS
 from clicklens.sources.tables import read_hit_history, read_log_lines
 from clicklens.streaming.engagement import EngagementStream
-from clicklens.streaming.source import one_per_message, read_log_stream
+from clicklens.streaming.source import one_per_message, read_log_stream, topic_messages
+from clicklens.streaming.landing import topic_hits_to_store
 from clicklens.streaming.traffic import TrafficStream
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -187,3 +191,45 @@ def test_traffic_stream_with_state_compaction(spark):
     _run(job, spark, folder, f"{root}/checkpoint")
     assert spark.read.parquet(job.snapshot_marks_path).count() >= 2
     assert_same(job.traffic(), _batch_flags(spark, tables, "strict_prior", "half_day").toPandas(), "compacted")
+
+
+def test_a_further_sink_that_fails_once_gets_every_counter_once(spark):
+    tables = data_dir("sf0.001")
+    folder = _split_log(tables, 2, replay_rows=5)
+    root = tempfile.mkdtemp(prefix="clicklens-sink-")
+    calls, held = [], {}
+
+    def sink(counters, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise OSError("the sink is away")
+        held[batch_id] = counters.toPandas()
+
+    make = lambda: TrafficStream(spark, root, history=read_hit_history(spark, tables), further_sink=sink)
+    with pytest.raises(Exception, match="the sink is away"):
+        _run(make(), spark, folder, f"{root}/checkpoint")
+    _run(make(), spark, folder, f"{root}/checkpoint")
+    assert calls == [0, 1, 1]
+    assert_same(make().traffic().drop("seq"), pd.concat(held.values()), "further sink")
+
+
+def test_topic_messages_of_different_partitions_may_share_an_offset(spark):
+    at = datetime.datetime(2026, 3, 15)
+    rows = [(0, 0, at, None, b"a"), (1, 0, at, b"k", b"b"), (1, 0, at, b"k", b"b"), (0, 10**15, at, None, None), (999, 10**15, at, None, b"c")]
+    records = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, key binary, value binary")
+    got = [(r.partition, r.offset, r.line) for r in one_per_message(topic_messages(records)).orderBy("seq").collect()]
+    assert got == [(0, 0, "a"), (0, 10**15, None), (1, 0, "b"), (999, 10**15, "c")]
+    assert topic_messages(records).agg({"seq": "min"}).first()[0] > 10**15
+
+
+def test_topic_hits_do_not_depend_on_restarts(spark):
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "topic_records.parquet"))
+    folder, root = tempfile.mkdtemp(prefix="clicklens-topic-"), tempfile.mkdtemp(prefix="clicklens-topicrun-")
+    half = table.num_rows // 2
+    for part in (table.slice(half - 20), table.slice(0, half)):  # the later half first, with rows sent again
+        pq.write_table(part, os.path.join(folder, f"{part.num_rows}.parquet"))
+        messages = one_per_message(topic_messages(read_log_stream(spark, folder, schema=TOPIC_RECORDS)))
+        topic_hits_to_store(messages, f"{root}/hits", f"{root}/rejects", f"{root}/checkpoint").awaitTermination()
+    whole = P.parse_log_lines(topic_messages(spark.createDataFrame(table.to_pandas(), TOPIC_RECORDS)), keep=("partition", "offset"))
+    got = spark.read.parquet(f"{root}/hits").select(*whole.columns)
+    assert_same(got, whole.toPandas(), "topic hits")
