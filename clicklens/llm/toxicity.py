@@ -206,15 +206,15 @@ class ToxicWords:
         self.model = model
         signs, row, before = self._signs(pa.array(texts, pa.string()))
         fold = np.arange(len(texts)) % FOLDS
-        x = np.zeros((len(texts), 4))
+        x = np.zeros((len(texts), 6))
         for k in range(FOLDS):  # the curve learns from texts whose words were not used
             used = fold[row] != k
             if toxic[fold != k].any() and not toxic[fold != k].all():
                 self._learn(signs, row, before, toxic, used)
-                x[fold == k] = self._summary(signs[~used], row[~used], len(texts))[fold == k]
+                x[fold == k] = self._summary(signs[~used], row[~used], before[~used], len(texts))[fold == k]
         self._learn(signs, row, before, toxic, np.ones(len(row), bool))
         # One word may be enough, or many weaker ones together: the higher score counts.
-        self.curves = [_curve(x * use, toxic) for use in ([1, 1, 0, 1], [1, 1, 1, 1])]
+        self.curves = [_curve(x * use, toxic) for use in ([1, 1, 0, 0, 0, 1], [1, 1, 1, 1, 1, 1])]
 
     def _learn(self, signs: np.ndarray, row: np.ndarray, before: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> None:
         found = [_telling(signs[used, i], row[used], before[used], toxic) for i in range(signs.shape[1])]
@@ -239,21 +239,29 @@ class ToxicWords:
             return np.zeros((0, len(BEGINNINGS) + 1), np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    def _summary(self, signs: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-        best = np.zeros(len(signs))
+    def _summary(self, signs: np.ndarray, row: np.ndarray, before: np.ndarray, rows: int) -> np.ndarray:
+        """What a text's score depends on: its strongest word, all telling words
+        together, the sign that tells most by coming again and again (after
+        different words, so that repeated lines count once), and its length."""
+        best, most = np.zeros(len(signs)), np.zeros(rows)
         for i in range(signs.shape[1]):
             at = np.minimum(np.searchsorted(self.signs, signs[:, i]), len(self.signs) - 1)
-            best = np.maximum(best, np.where(self.signs[at] == signs[:, i], self.odds[at], 0))
+            found = np.flatnonzero(self.signs[at] == signs[:, i])
+            best[found] = np.maximum(best[found], self.odds[at[found]])
+            places = np.unique(np.stack([row[found].astype(np.uint64), at[found].astype(np.uint64), before[found]]), axis=1)[:2]
+            pairs, n = np.unique(places, axis=1, return_counts=True)
+            np.maximum.at(most, pairs[0].astype(np.int64), n * self.odds[pairs[1].astype(np.int64)])
         top = np.zeros(rows)
         np.maximum.at(top, row[best > 0], best[best > 0])
-        return np.stack([top, top**2 / 5, np.log1p(np.bincount(row, best, rows)), np.ones(rows)], axis=1)
+        length = np.log1p(np.bincount(row, minlength=rows))
+        return np.stack([top, top**2 / 5, np.log1p(np.bincount(row, best, rows)), np.log1p(most), length, np.ones(rows)], axis=1)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of being toxic, by row."""
         parts = []
         for start, end, _, _ in text_blocks(texts):
-            signs, row, _ = self._signs(texts.slice(start, end - start))
-            parts.append(np.max([self._summary(signs, row, end - start) @ w for w in self.curves], axis=0))
+            signs, row, before = self._signs(texts.slice(start, end - start))
+            parts.append(np.max([self._summary(signs, row, before, end - start) @ w for w in self.curves], axis=0))
         return 1 / (1 + np.exp(-np.clip(np.concatenate(parts), -30, 30))) if parts else np.zeros(0)
 
 
