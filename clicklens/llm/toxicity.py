@@ -190,6 +190,19 @@ def _telling(signs: np.ndarray, row: np.ndarray, before: np.ndarray, toxic: np.n
     return candidates[good], odds[good]
 
 
+def _says_no_more(short: np.ndarray, longer: np.ndarray, values: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """Which ``values`` of ``short`` nearly always go on to one telling value of
+    ``longer``. That one says as much, and other words that only begin alike
+    (``work`` for ``worthless``) are not taken for it."""
+    known = np.isin(short, values)
+    at = np.searchsorted(values, short[known])
+    pairs, n = np.unique(np.stack([at.astype(np.uint64), longer[known]]), axis=1, return_counts=True)
+    most = np.zeros(len(values))
+    good = np.isin(pairs[1], telling)
+    np.maximum.at(most, pairs[0][good].astype(np.int64), n[good])
+    return most >= 0.9 * np.bincount(at, minlength=len(values))
+
+
 def _curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression, by Newton's method."""
     w = np.zeros(x.shape[1])
@@ -218,6 +231,10 @@ class ToxicWords:
 
     def _learn(self, signs: np.ndarray, row: np.ndarray, before: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> None:
         found = [_telling(signs[used, i], row[used], before[used], toxic) for i in range(signs.shape[1])]
+        bad = signs[used & toxic[row]]
+        for i in range(len(BEGINNINGS) - 1):
+            kept = ~_says_no_more(bad[:, i], bad[:, i + 1], found[i][0], found[i + 1][0])
+            found[i] = found[i][0][kept], found[i][1][kept]
         values, odds = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(values)
         self.signs, self.odds = np.append(values[order], np.uint64((1 << 64) - 1)), np.append(odds[order], 0.0)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -102,6 +103,25 @@ def test_quality_finds_junk_lines(spark):
     assert found[2].score == pytest.approx(found[3].score)
 
 
+def test_toxicity_knows_words_that_only_begin_alike_and_stems_that_come_again(spark):
+    # Made-up insults: one whole word, and one stem with ever new endings that clean texts hold at most once.
+    rng = random.Random(8)
+    prose, ends = ["the", "and", "river", "house", "green", "walks", "often", "stone"], ["a", "en", "ist", "omo", "ute", "ari"]
+    rows = []
+    for i in range(480):
+        words = sentence(rng, prose, 40).split()
+        stems = {0: 4, 1: 0, 2: 1, 3: 0}[i % 4]
+        words += [f"grolb{rng.choice(ends)}{rng.choice(ends)}" for _ in range(stems)] + ["worthless"] * (i % 4 == 1)
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(i % 4 < 2)))
+    docs = spark.createDataFrame(rows, TEXTS + ", toxic int")
+    found = train_toxic_words(docs, train_character_model(docs))
+    calm = " and the river walks often" * 8
+    asked = ["work" + calm, "worthless" + calm, "grolbaen" + calm, "grolbaen and grolbuteist the grolbomoa river grolbaria" + calm]
+    scores = found.scores(pa.array(asked))
+    assert max(scores[0], scores[2]) < 0.5 < 0.7 < min(scores[1], scores[3])
+
+
 def test_toxicity_sees_through_disguise(spark):
     # Made-up insults in made-up prose.
     rng = random.Random(6)
