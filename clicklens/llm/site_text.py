@@ -42,68 +42,75 @@ _ROLES = re.compile(
 #: Elements inside a line of text; all others begin and end a block.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that may lack an end tag, and those whose start ends them.
+_ENDED_BY = {
+    "p": set("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split()),
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+}
 
 
 def page_blocks(html: str) -> Iterator[tuple[str, bool, str]]:
     """``(path, stated, text)`` of the blocks of a page that no name rules out, in
     page order. ``stated``: an element around it says that it is main text."""
-    path: list[str] = []
+    # Open elements: name, part of the path (none if hidden), whether hidden, whether in stated main text.
+    # Inline elements are only kept while something is hidden.
+    opened: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
     parts: list[str] = []
-    hidden, depth, main, at = "", 0, 0, 0
+    at = 0
 
     def block() -> list[tuple[str, bool, str]]:
-        text = " ".join(unescape("".join(parts)).split())
+        text = " ".join(unescape("".join(parts)).split()) if parts else ""
         parts.clear()
-        return [("/".join(path), main > 0, text)] if text else []
+        if not text:
+            return []
+        shown = [element for element in opened if element[1]]
+        return [("/".join(element[1] for element in shown), bool(shown) and shown[-1][3], text)]
 
     for token in _TOKEN.finditer(html):
+        hidden = opened[-1][2]
         if not hidden:
             parts.append(html[at : token.start()])
         at = token.end()
         name = (token[3] or "").lower()
         if not name:
             continue
-        if name in _INLINE and not (token[4] and _NAMES.search(token[4])):
-            if name == "br" and not hidden:
-                parts.append(" ")
-            continue
+        inline = name in _INLINE
         if token[2]:
-            if hidden:
-                if name == hidden:
-                    depth -= 1
-                    hidden = hidden if depth else ""
-                continue
-            if name in _INLINE:
+            if inline and not hidden:
                 continue
-            yield from block()
-            if name in _MAIN:
-                main = max(0, main - 1)
-            for i in range(len(path) - 1, -1, -1):
-                if path[i].split(".")[0] == name:
-                    del path[i:]
+            if not inline:
+                yield from block()
+            for i in range(len(opened) - 1, 0, -1):
+                if opened[i][0] == name:
+                    del opened[i:]
+                    break
+                if inline and opened[i][0] not in _INLINE:
                     break
             continue
+        if name == "br" and not hidden:
+            parts.append(" ")
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])) if token[4] else ""
-        if name in _MAIN and not (names and _ROLES.search(names)):
-            yield from block() if not hidden else ()
-            hidden, main = "", main + 1
-            path.append(name)
-            continue
-        if hidden:
-            depth += name == hidden
-            continue
-        aside = (name in _ASIDE and not (name == "header" and main)) or (names and name not in ("html", "body") and _ROLES.search(names))
-        if name not in _INLINE:
+        if not inline:
             yield from block()
+            while True:
+                i = len(opened) - 1
+                while opened[i][0] in _INLINE:
+                    i -= 1
+                if name not in _ENDED_BY.get(opened[i][0], ()):
+                    break
+                del opened[i:]
         if token[4].endswith("/") or name in _VOID:
             continue
-        if aside:
-            hidden, depth = name, 1
-        elif name not in _INLINE:
-            if name in ("p", "li") and path and path[-1].split(".")[0] == name:
-                path.pop()
-            path.append(f"{name}.{names}" if names else name)
-    if not hidden:
+        _, _, hidden, main = opened[-1]
+        aside = (name in _ASIDE and not (name == "header" and main)) or bool(names and name not in ("html", "body") and _ROLES.search(names))
+        stated = name in _MAIN and not aside
+        hidden = aside or (hidden and not stated)
+        if hidden or not inline:
+            label = "" if hidden else f"{name}.{names}" if names and not stated else name
+            opened.append((name, label, hidden, main or stated))
+    if not opened[-1][2]:
         tail = html[at:]
         parts.append(tail if "<" not in tail else tail[: tail.index("<")])
     yield from block()

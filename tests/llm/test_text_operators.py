@@ -14,7 +14,7 @@ from clicklens.llm.decontamination import find_leaks
 from clicklens.llm.language import identify_language, train_context_trees
 from clicklens.llm.ngram_join import near_duplicates
 from clicklens.llm.quality import score_quality, train_line_field
-from clicklens.llm.site_text import main_text
+from clicklens.llm.site_text import main_text, page_blocks
 from clicklens.llm.toxicity import score_toxicity, train_character_model, train_toxic_words
 from clicklens.llm.urls import judge_urls
 from clicklens.llm.vector_join import near_vectors
@@ -191,3 +191,15 @@ def test_page_text(spark):
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[0] == "A & B\none two three\nfour" and found[1] == "" and found[2] == "plain <text"
     assert found[13] == "Own text 3"
+
+
+def test_text_goes_on_after_hidden_elements():
+    # Made-up pages, some with missing end tags.
+    text = lambda html: [t for _, _, t in page_blocks(html)]
+    assert text('<article><p>one <span class="share">x <span>y</span></span>two</p><p>three</p></article>') == ["one two", "three"]
+    assert text('<p><a class="nav-link" href="/">Home</a> one</p><p>two') == ["one", "two"]
+    assert text('<div><p class="ad">Buy</div><p>one</p>') == ["one"]
+    assert text('<p class="ad">Buy<p>one') == ["one"]
+    assert text('<ul><li class="menu">Home</ul><p>one</p>') == ["one"]
+    assert text('<ul><li class="menu"><a>Home<li>one</ul>two') == ["one", "two"]
+    assert text('<div class="ad"><div>Buy</div> now</div><p>one</p>') == ["one"]
