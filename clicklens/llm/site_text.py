@@ -28,6 +28,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that never hold main text.
 _ASIDE = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "button", "header"}
@@ -111,8 +112,8 @@ def page_blocks(html: str) -> Iterator[tuple[str, bool, str]]:
             label = "" if hidden else f"{name}.{names}" if names and not stated else name
             opened.append((name, label, hidden, main or stated))
     if not opened[-1][2]:
-        tail = html[at:]
-        parts.append(tail if "<" not in tail else tail[: tail.index("<")])
+        cut = _TAG_START.search(html, at)  # a tag that the page's end breaks off
+        parts.append(html[at : cut.start() if cut else len(html)])
     yield from block()
 
 

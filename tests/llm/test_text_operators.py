@@ -203,3 +203,9 @@ def test_text_goes_on_after_hidden_elements():
     assert text('<ul><li class="menu">Home</ul><p>one</p>') == ["one"]
     assert text('<ul><li class="menu"><a>Home<li>one</ul>two') == ["one", "two"]
     assert text('<div class="ad"><div>Buy</div> now</div><p>one</p>') == ["one"]
+
+
+def test_text_after_the_last_tag_keeps_its_signs():
+    text = lambda html: [t for _, _, t in page_blocks(html)]
+    assert text("if a < b then c <3") == ["if a < b then c <3"]
+    assert text('<p>if a < b then <a href="/x') == ["if a < b then"]
