@@ -18,6 +18,7 @@ from clicklens.llm.site_text import main_text, page_blocks
 from clicklens.llm.toxicity import score_toxicity, train_character_model, train_toxic_words
 from clicklens.llm.urls import judge_urls
 from clicklens.llm.vector_join import near_vectors
+from corpus_pipeline import keep_one_of_each_group
 
 TEXTS = "doc_id long, text string"
 
@@ -70,6 +71,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
+def test_copies_with_a_fifth_added_are_dropped(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    added = " ".join(f"x{i}" for i in range(200))
+    rows = [(1, text), (2, f"{text} {added[:added.index(' x80')]}"), (3, f"{text} {added}")]
+    assert [r.doc_id for r in keep_one_of_each_group(spark, spark.createDataFrame(rows, TEXTS), "").orderBy("doc_id").collect()] == [1, 3]
+
+
 def test_leaks_survive_edits_and_clean_texts_pass(spark):
     passage = "the quick brown fox jumps over the lazy dog while seven wizards mix toxic brew in the old cellar"
     edited = passage.replace("quick", "quik").replace("wizards", "wizzards").upper()
