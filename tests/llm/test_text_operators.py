@@ -88,6 +88,14 @@ def test_leaks_survive_edits_and_clean_texts_pass(spark):
     assert find_leaks(spark.createDataFrame(docs, TEXTS), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_excerpts_of_long_benchmark_items_are_found(spark):
+    rng = random.Random(9)
+    item = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(780))
+    docs = [(i, f"before {item[i : i + 250]} after") for i in range(0, 531, 10)] + [(1000, f"before {item[140:640]} after"), (1001, item[300:400] * 3)]
+    found = find_leaks(spark.createDataFrame(docs, TEXTS), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [*range(0, 531, 10), 1000]
+
+
 def test_language(spark):
     rng = random.Random(3)
     kinds = {"aa": ["tok", "lami", "sora", "neki"], "bb": ["schru", "wölf", "grimm", "dorz"]}
