@@ -2,15 +2,21 @@
 
 The pages of a host share one layout. Their documents are merged into one tree:
 a node is a path of elements with their classes, and it knows which contents and
-which child elements (its presentation) it had on each page. Boilerplate looks
-and reads alike on all pages, so the entropy of both is low; a branch whose
-importance stays under ``IMPORTANCE`` is removed from each page. Element and
-class names that state a role (navigation, advert, article ...) settle the
-importance of their branch, whatever its entropy.
+how many blocks (its presentation) it had on each page; below it are the texts
+that stood there. Boilerplate looks and reads alike on all pages, so the entropy
+of both is low, and its texts are on most pages. A branch or text whose
+importance stays under ``IMPORTANCE`` is removed from each page, inside stated
+main text (``article``, ``main``) too.
+
+Names are what is believed before pages are seen: it takes more pages to remove
+stated main text than other text. Names of other roles (navigation, advert,
+comments ...) are not outweighed by any entropy, because such parts often differ
+on every page.
 """
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -19,10 +25,10 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.common import cut_lineage
 
-#: Entropy of a branch, as a share of the highest possible, below which it is removed.
+#: Importance (0 to 1) below which a branch or text is removed.
 IMPORTANCE = 0.3
-#: A branch is judged by entropy from this many pages with different text on.
-LEAST_PAGES = 8
+#: Importance before any page is seen, of stated main text and of other text. It counts like that of so many pages.
+STATED, UNSTATED, PRIOR_PAGES = 1.0, 0.5, 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
@@ -121,34 +127,44 @@ def _host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
 
 
+def _node(*parts: str) -> int:
+    """The id of a node of a host's tree: host, path and, for a text, the text."""
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def _unimportant(pages: DataFrame) -> DataFrame:
-    """``host`` and ``paths``: branches of its style tree with low importance.
-    Main text that is stated as such needs no judgement and is not counted."""
+    """``host`` and ``removed``: nodes of its style tree with low importance."""
 
-    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                open_blocks: dict[str, list[str]] = {}
+                found: dict[tuple[str, bool], list[str]] = {}
                 for path, stated, text in page_blocks(html or ""):
-                    if not stated:
-                        open_blocks.setdefault(path, []).append(text)
-                rows += [(host, path, "\n".join(texts), len(texts)) for path, texts in open_blocks.items()]
+                    found.setdefault((path, stated), []).append(text)
+                for (path, stated), texts in found.items():
+                    rows.append((host, _node(host, path), stated, _node(*texts), len(texts), list({_node(host, path, text) for text in texts})))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["host", "path", "content", "shape"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["host", "branch", "stated", "content", "shape", "texts"])
 
-    found = pages.select("host", "html").mapInArrow(nodes, "host string, path string, content string, shape long")
-    seen = cut_lineage(found.groupBy("host", "path", F.xxhash64("content").alias("content"), "shape").agg(F.count("*").alias("n")))
+    found = cut_lineage(pages.select("host", "html").mapInArrow(branches, "host string, branch long, stated boolean, content long, shape long, texts array<long>"))
+    seen = cut_lineage(found.groupBy("host", "branch", "stated", "content", "shape").agg(F.count("*").alias("n")))
 
     def entropy(by: str) -> DataFrame:
-        counts = seen.groupBy("host", "path", by).agg(F.sum("n").alias("n"))
-        return counts.groupBy("host", "path").agg(
+        counts = seen.groupBy("host", "branch", "stated", by).agg(F.sum("n").alias("n"))
+        return counts.groupBy("host", "branch", "stated").agg(
             F.sum("n").alias("pages"), (F.log2(F.sum("n")) - F.sum(F.col("n") * F.log2("n")) / F.sum("n")).alias(by)
         )
 
-    both = entropy("content").join(entropy("shape").drop("pages"), ["host", "path"])
-    spread = F.greatest("content", "shape") / F.log2("pages")
-    return both.where((F.col("pages") >= LEAST_PAGES) & (spread < IMPORTANCE)).groupBy("host").agg(F.collect_set("path").alias("paths"))
+    def low(importance: Column) -> Column:
+        prior = F.when(F.col("stated"), STATED).otherwise(UNSTATED)
+        return (PRIOR_PAGES * prior + F.col("pages") * importance) / (PRIOR_PAGES + F.col("pages")) < IMPORTANCE
+
+    tree = cut_lineage(entropy("content").join(entropy("shape").drop("pages"), ["host", "branch", "stated"]))
+    alike = tree.where(low(F.greatest("content", "shape") / F.log2(F.greatest("pages", F.lit(2))))).select("host", F.col("branch").alias("node"))
+    texts = found.select("branch", F.explode("texts").alias("node")).groupBy("branch", "node").agg(F.count("*").alias("n")).where("n > 2")
+    common = texts.join(tree, "branch").where(low(1 - F.col("n") / F.col("pages"))).select("host", "node")
+    return alike.unionByName(common).groupBy("host").agg(F.collect_set("node").alias("removed"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -157,19 +173,23 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space in a block becomes one space,
     and blocks stand on lines of their own. If a page states its main text
-    (``article``, ``main``), that is taken. Null or empty pages, and pages without
-    main text, give an empty text; pages without a host share one tree."""
+    (``article``, ``main``), only that is taken; what repeats on the pages of a
+    host is removed from it. Null or empty pages, and pages without main text,
+    give an empty text; pages without a host share one tree."""
     pages = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
-    known = pages.join(_unimportant(pages), "host", "left").select("page_id", "url", "html", "paths")
+    known = pages.join(_unimportant(pages), "host", "left").select("page_id", "url", "html", "host", "removed")
 
     @F.arrow_udf("string")
-    def extract(html: pa.Array, paths: pa.Array) -> pa.Array:
+    def extract(html: pa.Array, host: pa.Array, removed: pa.Array) -> pa.Array:
         texts = []
-        for page, removed in zip(html, paths):
-            blocks = list(page_blocks(page.as_py() or ""))
-            removed = set(removed.as_py() or ())
+        for page, site, nodes in zip(html.to_pylist(), host.to_pylist(), removed):
+            blocks = list(page_blocks(page or ""))
             stated = any(s for _, s, _ in blocks)
-            texts.append("\n".join(text for path, s, text in blocks if (s if stated else path not in removed)))
+            blocks = [(path, text) for path, s, text in blocks if s == stated]
+            if nodes.is_valid:
+                low = set(nodes.as_py())
+                blocks = [(path, text) for path, text in blocks if _node(site, path) not in low and _node(site, path, text) not in low]
+            texts.append("\n".join(text for _, text in blocks))
         return pa.array(texts, pa.string())
 
-    return known.select("page_id", "url", extract("html", "paths").alias("text"))
+    return known.select("page_id", "url", extract("html", "host", "removed").alias("text"))

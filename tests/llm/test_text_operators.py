@@ -225,3 +225,14 @@ def test_text_after_the_last_tag_keeps_its_signs():
     text = lambda html: [t for _, _, t in page_blocks(html)]
     assert text("if a < b then c <3") == ["if a < b then c <3"]
     assert text('<p>if a < b then <a href="/x') == ["if a < b then"]
+
+
+def test_text_that_repeats_on_a_site_is_removed_from_articles(spark):
+    # Made-up pages; "few" has too few pages to doubt what it states, but enough for other text.
+    article = lambda i: f"<article><h1>Title {i}</h1><p>Own text {i}</p><p>Tell your friends</p><div>Read on</div></article>"
+    plain = lambda i: f"<div><b>Read on</b></div><p>Own text {i}</p>"
+    rows = [(i, f"http://many/{i}", article(i)) for i in range(12)] + [(20 + i, f"http://few/{i}", article(i)) for i in range(4)]
+    rows += [(30 + i, f"http://plain/{i}", plain(i)) for i in range(4)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Title 3\nOwn text 3" and found[33] == "Own text 3"
+    assert found[23] == "Title 3\nOwn text 3\nTell your friends\nRead on"
