@@ -133,21 +133,26 @@ def _node(*parts: str) -> int:
 
 
 def _unimportant(pages: DataFrame) -> DataFrame:
-    """``host`` and ``removed``: nodes of its style tree with low importance."""
+    """``host`` and ``removed``: nodes of its style tree with low importance. Pages
+    of a host with the same text are copies and count once."""
 
     def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 found: dict[tuple[str, bool], list[str]] = {}
-                for path, stated, text in page_blocks(html or ""):
+                blocks = list(page_blocks(html or ""))
+                for path, stated, text in blocks:
                     found.setdefault((path, stated), []).append(text)
+                main = any(stated for _, stated, _ in blocks)
+                page = _node(host, *(text for _, stated, text in blocks if stated == main))
                 for (path, stated), texts in found.items():
-                    rows.append((host, _node(host, path), stated, _node(*texts), len(texts), list({_node(host, path, text) for text in texts})))
+                    rows.append((host, page, _node(host, path), stated, _node(*texts), len(texts), list({_node(host, path, text) for text in texts})))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["host", "branch", "stated", "content", "shape", "texts"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["host", "page", "branch", "stated", "content", "shape", "texts"])
 
-    found = cut_lineage(pages.select("host", "html").mapInArrow(branches, "host string, branch long, stated boolean, content long, shape long, texts array<long>"))
+    found = pages.select("host", "html").mapInArrow(branches, "host string, page long, branch long, stated boolean, content long, shape long, texts array<long>")
+    found = cut_lineage(found.dropDuplicates(["page", "branch"]).drop("page"))
     seen = cut_lineage(found.groupBy("host", "branch", "stated", "content", "shape").agg(F.count("*").alias("n")))
 
     def entropy(by: str) -> DataFrame:

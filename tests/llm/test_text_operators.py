@@ -236,3 +236,11 @@ def test_text_that_repeats_on_a_site_is_removed_from_articles(spark):
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Title 3\nOwn text 3" and found[33] == "Own text 3"
     assert found[23] == "Title 3\nOwn text 3\nTell your friends\nRead on"
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages without stated main text: twelve copies of one, and two others.
+    texts = ["The same text"] * 12 + ["Own text", "Other text"]
+    rows = [(i, f"http://a/{i}", f"<div><p>{text}</p></div>") for i, text in enumerate(texts)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == dict(enumerate(texts))
