@@ -35,9 +35,16 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
 _SIGNS = re.escape("".join(LOOK_ALIKES))
-#: A look-alike before a letter, single letters in a row, or a letter three times or more.
+#: A single letter or look-alike of a spaced word, and what may stand between two.
+_LONE = rf"(?:[^\W\d_]|[{re.escape(''.join(c for c in LOOK_ALIKES if c != '*'))}])"
+_BETWEEN = r"[ ._\-*]"
+#: Single letters in a row, look-alikes among them; look-alikes next to letters; look-alikes alone, if they can't be a
+#: number or price; or a letter three times or more. An exclamation mark at the end is one.
 _DISGUISED = re.compile(
-    rf"(?<![^\W_])(?:[^\W\d_][ ._\-*]){{3,}}[^\W\d_](?![^\W_])|(?:[a-z]|[{_SIGNS}])*[{_SIGNS}][a-z](?:[a-z]|[{_SIGNS}])*|[a-z]*([a-z])\1\1[a-z]*"
+    rf"(?<![^\W_])(?=(?:{_LONE}{_BETWEEN})*[^\W\d_](?![^\W_]))(?:{_LONE}{_BETWEEN}){{2,}}{_LONE}(?<!!)(?![^\W_])"
+    rf"|(?<![a-z{_SIGNS}])[a-z{_SIGNS}]*(?:[{_SIGNS}][a-z]|[a-z][{_SIGNS}])[a-z{_SIGNS}]*(?<!!)"
+    rf"|(?<![a-z{_SIGNS}])(?=[{_SIGNS}]*(?:@|[^$]\$\$))[{_SIGNS}]{{3,}}(?<!!)"
+    r"|[a-z]*([a-z])\1\1[a-z]*"
 )
 
 #: Signs of the character model: a gap, a to z, and 32 for all other letters.
@@ -49,6 +56,8 @@ _SIZE = 59
 _GAPS = _CODES == 0
 _LOOK_ALIKE = np.zeros(256, bool)
 _LOOK_ALIKE[[ord(c) for c in LOOK_ALIKES]] = True
+_DIGIT = np.zeros(256, bool)
+_DIGIT[48:58] = True
 
 
 class CharacterModel:
@@ -68,8 +77,8 @@ class CharacterModel:
 
     def _restore(self, piece: str) -> str:
         """The likeliest word behind ``piece`` (Viterbi)."""
-        spaced = re.fullmatch(r"(?:\w[ ._\-*])+\w", piece)
-        runs = re.findall(r"((.)\2*)", re.sub(r"[ ._\-*]", "", piece) if spaced else piece)
+        spaced = re.fullmatch(rf"(?:{_LONE}{_BETWEEN}){{2,}}{_LONE}", piece)
+        runs = re.findall(r"((.)\2*)", re.sub(_BETWEEN, "", piece) if spaced else piece)
         states = {(0, 0): (0.0, "")}
         for run, sign in runs:
             letters = LOOK_ALIKES.get(sign, sign)
@@ -124,16 +133,18 @@ def _suspects(data: np.ndarray, offsets: np.ndarray) -> dict[int, str]:
         return {}
     letter = ~_GAPS[data]
     starts, ends, _ = words(data, offsets)
-    signs = np.flatnonzero(_LOOK_ALIKE[data[:-1]] & letter[1:])
+    alike = _LOOK_ALIKE[data]
+    no_number = letter | (data == ord("@")) | (data == ord("$"))
+    signs = np.flatnonzero((alike[:-1] & no_number[1:]) | (no_number[:-1] & alike[1:]))
     repeats = np.flatnonzero(letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]))
     chosen = np.unique(np.searchsorted(starts, np.concatenate([signs, repeats]), "right") - 1)
     spans = list(zip(starts[chosen[chosen >= 0]], ends[chosen[chosen >= 0]]))
-    edge = np.concatenate([[True], ~letter, [True]])
-    alone = letter & edge[:-2] & edge[2:]
-    run = np.flatnonzero(alone[6:] & alone[4:-2] & alone[2:-4] & alone[:-6])  # four letters with one sign between
+    edge = np.concatenate([[True], ~(letter | _DIGIT[data]), [True]])
+    alone = (letter | alike) & edge[:-2] & edge[2:]
+    run = np.flatnonzero(alone[4:] & alone[2:-2] & alone[:-4])  # three letters with one sign between
     for part in np.split(run, np.flatnonzero(np.diff(run) > 2) + 1):
         if len(part):
-            spans.append((part[0], part[-1] + 7))
+            spans.append((part[0], part[-1] + 5))
     found: dict[int, list[str]] = {}
     for start, end in spans:
         row = int(np.searchsorted(offsets, start, "right")) - 1

@@ -156,6 +156,24 @@ def test_toxicity_sees_through_disguise(spark):
     assert [r.score >= 0.7 for r in found] == [True, True, True, False, False, False]
 
 
+@pytest.mark.parametrize("word, hidden", [("idiot", ["idi07", "idi07!", "1 d 1 0 t", "i d i o t!"]), ("oaf", ["o a f", "0 4 f", "0@f"])])
+def test_toxicity_sees_through_short_and_mixed_disguise(spark, word, hidden):
+    # Made-up insults in made-up prose.
+    rng = random.Random(6)
+    rows = []
+    for i in range(240):
+        words = sentence(rng, ["the", "and", "river", "house", "green", "walks", "often", "stone"], 30).split()
+        if i % 4 == 0:
+            words.insert(rng.randrange(30), word)
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, TEXTS + ", toxic int")
+    model = train_character_model(docs)
+    assert [model.restored(f"the {x} 455 $455 4 5 5 green!") for x in ("@$7", "h47")] == ["ast", "hat"]
+    clean = ["the green house! walks", "the house 455 and 4 5 5"]
+    scores = train_toxic_words(docs, model).scores(pa.array([f"the {x} walks" for x in hidden] + clean))
+    assert [bool(x >= 0.7) for x in scores] == [True] * len(hidden) + [False] * len(clean)
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(30, 8))
