@@ -85,7 +85,8 @@ def format_conversations(replies: DataFrame, branches: int = 1, learned_role: st
     """One row per chosen path: ``conv_id``, ``branch``, ``formatted`` and
     ``loss``, the spans (``start`` from 1, ``length``, in characters of
     ``formatted``) of the texts of ``learned_role``. Null roles and texts count
-    as empty."""
+    as empty. Messages without a ``conv_id`` belong to no conversation and are
+    left out."""
     chosen = reply_paths(replies, branches).select("conv_id", "branch", F.posexplode("path").alias("place", "message"))
     turns = chosen.join(replies.select("conv_id", "message", "role", "text"), ["conv_id", "message"]).select(
         "conv_id", "branch", "place",
