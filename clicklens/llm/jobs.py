@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from clicklens.llm.bpe import encode_texts, vocabulary_path
 from clicklens.llm.common import fold
 from clicklens.llm.decontamination import find_leaks
+from clicklens.llm.exact_duplicates import exact_duplicates
 from clicklens.llm.language import identify_language, train_context_trees
 from clicklens.llm.ngram_join import near_duplicates
 from clicklens.llm.quality import score_quality, train_line_field
 from clicklens.llm.site_text import main_text
 from clicklens.llm.toxicity import score_toxicity, train_character_model, train_toxic_words
 from clicklens.llm.vector_join import near_vectors
+from clicklens.llm.whitening import whiten
 from clicklens.sources.tables import read_table
 
 
@@ -80,3 +82,14 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(docs, found).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first four principal axes, scaled to variance one."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and which of them stays."""
+    found = exact_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
