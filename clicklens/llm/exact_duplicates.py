@@ -3,7 +3,7 @@
 Texts are cut into blocks of a fixed size. All blocks are sorted, and each is named by
 its rank among the distinct ones. Then the names of adjacent blocks are paired, and
 the pairs are sorted and named in the same way, until every document has one name.
-Equal names mean equal texts: no hash takes part, so nothing can collide.
+Equal names mean equal texts: values are compared whole, so nothing can collide.
 
 Sorting deals equal blocks that fill more than one task out to several; ranks are
 joined up across tasks afterwards. A long text is never gathered either: its blocks
@@ -17,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.bytes import LOWER, text_blocks
 from clicklens.llm.common import cut_lineage
 
-BLOCK_BYTES = 4096
+BLOCK_BYTES = 1024
 #: A group with more than this share of all documents is joined by broadcast; there are fewer than its inverse.
 HOT_SHARE = 1 / 1000
 
@@ -57,41 +57,63 @@ def _cut(size: int):
 
 
 def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the sorted values of a task by their rank in it. The first and the last
-    value stay beside their rank, to join it up with the tasks before and after."""
-    task, rank, last, held = TaskContext.get().partitionId(), 0, None, None
+    """Replace the values of a task, sorted by hash and value, by their rank in it. The
+    first and the last value stay beside their rank, to join it up with the tasks before
+    and after, with the number of values that share their hash."""
+    task, rank, last, held, opening = TaskContext.get().partitionId(), 0, (None, None), None, None
+    names = ["id", "digest", "parts", "place", "task", "rank", "edge", "sharing"]
+    closing = 1
     for batch in batches:
-        if not len(batch):
+        size = len(batch)
+        if not size:
             continue
         if held is not None:
             yield held
-        value = batch["value"]
-        new = np.ones(len(value), bool)
-        new[1:] = pc.not_equal(value[1:], value[:-1]).to_numpy(zero_copy_only=False)
-        new[0] = value[0].as_py() != last
+        value, code = batch["value"], batch["hash"].to_numpy()
+        fresh = np.append(code[0] != last[0], code[1:] != code[:-1])
+        new = np.append(value[0].as_py() != last[1], pc.not_equal(value[1:], value[:-1]).to_numpy(zero_copy_only=False)) | fresh
         ranks = rank + np.cumsum(new)
-        edge = np.zeros(len(value), bool)
-        edge[0] = last is None
-        rank, last = int(ranks[-1]), value[-1].as_py()
-        columns = [batch[c] for c in ("id", "digest", "parts", "place")]
-        kept = pc.if_else(pa.array(edge), value, pa.scalar(None, value.type))
-        held = pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(value), task)), pa.array(ranks), kept], ["id", "digest", "parts", "place", "task", "rank", "edge"])
+        starts = np.flatnonzero(fresh)
+        if opening is None and len(later := starts[starts > 0] if last[0] is None else starts):
+            opening = int(ranks[later[0]]) - 1
+        if len(starts):
+            closing = int(ranks[starts[-1]])
+        first = last[0] is None
+        rank, last = int(ranks[-1]), (code[-1], value[-1].as_py())
+        edge = pa.concat_arrays([value[:1], pa.nulls(size - 1, value.type)]) if first else pa.nulls(size, value.type)
+        columns = [*(batch[c] for c in names[:4]), pa.array(np.full(size, task)), pa.array(ranks), edge]
+        held = pa.RecordBatch.from_arrays([*columns, pa.nulls(size, pa.int64())], names)
     if held is not None:
-        edge = held["edge"]
-        yield held.set_column(6, "edge", pa.concat_arrays([edge[:-1], pa.array([last], edge.type)]))
+        end = pa.array([last[1]], held["edge"].type)
+        sharing = pa.array([max(opening or rank, rank - closing + 1)])
+        held = held.set_column(6, "edge", pa.concat_arrays([held["edge"][:-1], end]))
+        yield held.set_column(7, "sharing", pa.concat_arrays([held["sharing"][:-1], sharing]))
 
 
-def name_values(rows: DataFrame) -> DataFrame:
-    """Replace ``value`` by ``name``, its rank among all distinct values."""
+def _code(value: str, salt: int) -> Column:
+    """The hash by which values are sorted; each ``salt`` gives another."""
+    return F.xxhash64(F.lit(salt), value)
+
+
+def name_values(rows: DataFrame, salt: int = 0) -> DataFrame:
+    """Replace ``value`` by ``name``, its rank among all distinct values.
+
+    Values are sorted by hash first, so that the short hash is all that Spark samples to
+    deal them out. Where different values of one hash meet at the edge of a task, they
+    can't be joined up; all are then sorted anew under another hash."""
     spark, kind = rows.sparkSession, rows.schema["id"].dataType.simpleString()
-    sorted_rows = rows.repartitionByRange("value", "id", "place").sortWithinPartitions("value")
+    hashed = rows.withColumn("hash", _code("value", salt))
     ranked = cut_lineage(
-        sorted_rows.mapInArrow(_rank, f"id {kind}, digest binary, parts long, place long, task long, rank long, edge binary")
+        hashed.repartitionByRange("hash", "id", "place").sortWithinPartitions("hash", "value")
+        .mapInArrow(_rank, f"id {kind}, digest binary, parts long, place long, task long, rank long, edge binary, sharing long")
     )
     # Two rows a task: its first and its last value.
-    edges = ranked.where("edge is not null").groupBy("task").agg(F.min_by("edge", "rank"), F.max_by("edge", "rank"), F.max("rank")).orderBy("task").collect()
-    named, last, before = 0, None, []
-    for task, first, end, ranks in edges:
+    edge = F.struct(_code("edge", salt), "edge")
+    edges = ranked.where("edge is not null").groupBy("task").agg(F.min_by(edge, "rank"), F.max_by(edge, "rank"), F.max("rank"), F.max("sharing"))
+    named, last, before = 0, (None, None), []
+    for task, first, end, ranks, sharing in edges.orderBy("task").collect():
+        if sharing > 1 or first[0] == last[0] and first != last:
+            return name_values(rows, salt + 1)
         named -= first == last
         before.append((task, named))
         named, last = named + ranks, end

@@ -4,6 +4,9 @@ import hashlib
 import random
 import string
 
+from pyspark.sql import functions as F
+
+from clicklens.llm import exact_duplicates as module
 from clicklens.llm.exact_duplicates import exact_duplicates
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -33,6 +36,20 @@ def test_one_text_may_fill_many_tasks(spark):
     assert {tuple(r) for r in found.where("kept").select("doc_id", "group_size").collect()} == {(5999, 5400)} | {(i, 1) for i in range(0, 6000, 10)}
 
 
+def test_texts_of_one_hash_stay_apart(spark, monkeypatch):
+    salts = []
+
+    def weak(value, salt):
+        salts.append(salt)
+        return F.pmod(F.xxhash64(value), F.lit(5 if salt == 0 else 1 << 40))
+
+    monkeypatch.setattr(module, "_code", weak)
+    rows = [(i, f"text {i % 700}") for i in range(2100)]
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {i: (1400 + i % 700, 3) for i in range(2100)}
+    assert 1 in salts
+
+
 def test_odd_rows(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a"), (None, "a"), (1, "A"), (2, "b"), (2, "c"), (None, "d")]
