@@ -22,7 +22,7 @@ Q = 10
 EDIT_SHARE = 0.08
 #: Longer benchmark items are cut into passages of at most this many bytes, each searched for itself.
 PASSAGE_BYTES = 400
-#: They are also cut into overlapping windows: their length, and from one's start to the next. An excerpt of both together holds a whole one.
+#: Items longer than a window are also cut into overlapping windows: their length, and from one's start to the next. An excerpt of both together holds a whole one.
 WINDOW_BYTES, WINDOW_STEP = 200, 50
 #: Benchmark text (overlaps included) searched in one pass over the documents; more text means more passes.
 PASS_BYTES = 4 << 20
@@ -69,7 +69,7 @@ def edit_distance(passage: np.ndarray, region: np.ndarray, diagonal: int, band:
 def passages(data: np.ndarray) -> list[np.ndarray]:
     """The parts of an item that are searched. Windows find short excerpts; longer
     passages allow more edits in one place."""
-    if len(data) <= PASSAGE_BYTES:
+    if len(data) <= WINDOW_BYTES:
         return [data]
     last = len(data) - WINDOW_BYTES
     windows = [data[i : i + WINDOW_BYTES] for i in [*range(0, last, WINDOW_STEP), last]]
@@ -158,7 +158,7 @@ class PassageIndex:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where passages of ``benchmark`` (``item_id``, ``text``) stand in the whole
     texts of ``docs`` (``doc_id``, ``text``), up to case, kind of white space and
-    one edit in ten bytes. Items of up to ``PASSAGE_BYTES`` must stand there whole;
+    edits in 8 % of its bytes. Items of up to ``WINDOW_BYTES`` must stand there whole;
     of longer ones, any excerpt of ``WINDOW_BYTES + WINDOW_STEP`` bytes is found.
 
     One row per document and item: ``doc_id``, ``item_id``, ``start`` (about the
@@ -187,7 +187,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     for item in benchmark.where("text is not null and item_id is not null").select("item_id", "text").distinct().toLocalIterator():
         items.append((item[0], item[1]))
-        size += len(item[1]) * (1 + WINDOW_BYTES // WINDOW_STEP if len(item[1]) > PASSAGE_BYTES else 1)
+        size += len(item[1]) * (1 + WINDOW_BYTES // WINDOW_STEP if len(item[1]) > WINDOW_BYTES else 1)
         if size > PASS_BYTES:
             found = scan(PassageIndex(items)) if found is None else found.unionByName(scan(PassageIndex(items)))
             items, size = [], 0

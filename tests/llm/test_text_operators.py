@@ -96,6 +96,15 @@ def test_excerpts_of_long_benchmark_items_are_found(spark):
     assert sorted(r.doc_id for r in found) == [*range(0, 531, 10), 1000]
 
 
+def test_excerpts_are_found_whatever_the_length_of_the_item(spark):
+    rng = random.Random(10)
+    text = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(500))
+    docs = [(i, f"before {text[i : i + 255]} after") for i in (0, 20, 45)] + [(100, "".join(rng.choice("abc xyz") for _ in range(5000)))]
+    items = [(n, text[:n]) for n in (300, 400, 401)]
+    found = find_leaks(spark.createDataFrame(docs, TEXTS), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, n) for i in (0, 20, 45) for n in (300, 400, 401)]
+
+
 def test_language(spark):
     rng = random.Random(3)
     kinds = {"aa": ["tok", "lami", "sora", "neki"], "bb": ["schru", "wölf", "grimm", "dorz"]}
