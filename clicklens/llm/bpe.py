@@ -18,8 +18,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-#: Words a worker remembers with their ids; it starts afresh when full.
-REMEMBERED_WORDS = 1 << 18
+#: Words and pieces of text that a worker remembers with their ids, each; it starts afresh when full.
+REMEMBERED_WORDS = 1 << 19
 #: Characters encoded before the results are handed back to Spark.
 BATCH_CHARS = 1 << 20
 
@@ -93,7 +93,7 @@ class BytePairCodec(dict):
             symbols = [self.symbols[b] for b in word.encode("utf-8")]
             symbols[-1] += self.end
             packed = np.array([self.ids[s] for s in self.merge(symbols)], "<u4").tobytes()
-            if len(self.words) >= REMEMBERED_WORDS // 4:
+            if len(self.words) >= REMEMBERED_WORDS:
                 self.words.clear()
             self.words[word] = packed
         return packed
@@ -143,10 +143,12 @@ def encode_texts(docs: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
     """Encode and decode every whole ``text``: ``key``, ``ids`` (packed binary,
     four bytes a token) and ``decoded``. A null text counts as empty and gives
     no ids and an empty string; repeated rows are encoded each for itself."""
-    codec = BytePairCodec(path)
+    # A worker process unpacks a broadcast value once and keeps it, with the words it remembers, for all its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast(BytePairCodec(path))
     kind = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = shared.value
         for batch in batches:
             start, ids, decoded, size = 0, [], [], 0
             for row, text in enumerate(batch[1]):
