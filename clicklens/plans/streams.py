@@ -10,11 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.plans.sinks import write_batch
-from clicklens.schemas import COUNTERS, STORED_HIT_COLUMNS, TOPIC_HITS, TOPIC_RECORDS
+from clicklens.schemas import COUNTERS, STORED_HIT_COLUMNS, STORED_HITS, TOPIC_HITS, TOPIC_RECORDS
 from clicklens.sources.tables import one_per_seq, read_hit_history, table_path
 from clicklens.sources.workspace import run_folder
 from clicklens.streaming import landing
 from clicklens.streaming.engagement import EngagementStream
+from clicklens.streaming.first_seen import FirstSeenStream
 from clicklens.streaming.source import one_per_message, read_log_stream, topic_messages
 from clicklens.streaming.traffic import TrafficStream
 
@@ -58,12 +59,18 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str, root: str = None)
     return spark.read.parquet(f"{root}/counts")
 
 
+def _raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log stream with its repeated messages."""
+    return read_log_stream(spark, table_path(tables_dir, "log_lines"))
+
+
 def stream_traffic_flags(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Per-hit counters on the stream, first arrival wins, daily UTC
     reset, flagged against the stored history."""
     root = root or run_folder(spark, "stream_traffic_flags")
-    job = TrafficStream(spark, root, "first_arrival", "day", history=read_hit_history(spark, tables_dir))
-    _finish(job.start(_messages(spark, tables_dir), f"{root}/checkpoint"))
+    job = FirstSeenStream(spark, root)
+    history = read_log_stream(spark, table_path(tables_dir, "hit_history"), schema=STORED_HITS)
+    _finish(job.start(_raw_messages(spark, tables_dir), f"{root}/checkpoint", history))
     return job.traffic()
 
 
@@ -83,8 +90,8 @@ def stream_traffic_counters(spark: SparkSession, tables_dir: str, root: str = No
 def stream_daily_traffic_totals(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Running daily totals from the log stream alone."""
     root = root or run_folder(spark, "stream_daily_totals")
-    job = TrafficStream(spark, root, "first_arrival", "day", history=None, totals=True)
-    _finish(job.start(_messages(spark, tables_dir), f"{root}/checkpoint"))
+    job = FirstSeenStream(spark, root, totals=True)
+    _finish(job.start(_raw_messages(spark, tables_dir), f"{root}/checkpoint"))
     return job.daily_totals()
 
 
