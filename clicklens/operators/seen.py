@@ -51,7 +51,8 @@ def merge_seen(state: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def _same_key(left: DataFrame, right: DataFrame):
+def same_key(left: DataFrame, right: DataFrame):
+    """Join condition of equal keys; a missing period equals a missing period."""
     return (
         (left["kind"] == right["kind"])
         & (left["key"] == right["key"])
@@ -61,7 +62,7 @@ def _same_key(left: DataFrame, right: DataFrame):
 
 def _unseen(first: DataFrame, seen: DataFrame) -> DataFrame:
     s = seen.select(*KEY_COLS)
-    return first.join(s, _same_key(first, s), "left_anti")
+    return first.join(s, same_key(first, s), "left_anti")
 
 
 def incremental_flags(

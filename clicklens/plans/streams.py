@@ -100,7 +100,7 @@ def stream_engagement(spark: SparkSession, tables_dir: str, root: str = None) ->
     emitted once after a two-day lateness bound passes it."""
     root = root or run_folder(spark, "stream_engagement")
     job = EngagementStream(spark, root)
-    _finish(job.start(_messages(spark, tables_dir), f"{root}/checkpoint"))
+    job.run(_messages(spark, tables_dir), f"{root}/checkpoint")
     return job.engagement()
 
 

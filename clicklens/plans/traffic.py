@@ -6,17 +6,17 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.time import timestamp_to_ms, utc_date
+from clicklens.functions.time import DAY_MS, timestamp_to_ms, utc_date
 from clicklens.operators import flags as FL
 from clicklens.operators import parse as P
 from clicklens.operators import reports as R
 from clicklens.operators import seen as SN
 from clicklens.plans.sinks import read_back, write_batch
-from clicklens.schemas import HIT_COLUMNS, TRAFFIC_COLUMNS
+from clicklens.schemas import BATCHED_HITS, BATCHED_TRAFFIC, COUNTERS, HIT_COLUMNS, TRAFFIC_COLUMNS
+from clicklens.sources.seen_table import SeenTable, first_hits
 from clicklens.sources.store import batch_path, new_batch_id, read_store, write_hits
 from clicklens.sources.tables import one_per_seq, read_hit_history, read_log_lines, read_traffic_rows
-from clicklens.sources.workspace import run_folder
-from clicklens.streaming.traffic import TrafficStream
+from clicklens.sources.workspace import checkpoint_root, run_folder
 
 REPORT_ZONE = "America/New_York"
 
@@ -118,10 +118,9 @@ def update_seen_keys(spark: SparkSession, tables_dir: str, state_path: str = Non
     path = state_path or run_folder(spark, "seen_state") + "/state"
     parts = ["kind", "period_start"]
     SN.build_seen_keys(_history(spark, tables_dir)).write.partitionBy(*parts).parquet(path)
-    logged = _logged(spark, tables_dir, keep=("received_at",))
-    logged = logged.withColumn("_day", utc_date(timestamp_to_ms(F.col("received_at"))))
-    for day in _arrival_days(logged):
-        delta = SN.build_seen_keys(logged.where(F.col("_day") == F.lit(day)))
+    lines = read_log_lines(spark, tables_dir)
+    for day in _arrival_days(lines):
+        delta = SN.build_seen_keys(P.parse_log_lines(_arrived_on(lines, day)))
         touched = delta.select(*parts).distinct()
         current = spark.read.parquet(path).alias("s").join(
             touched.alias("t"),
@@ -141,6 +140,65 @@ def update_seen_keys(spark: SparkSession, tables_dir: str, state_path: str = Non
 # --- batch jobs with sinks ------------------------------------------------
 
 
+#: Days of a batch up to which only these days of the store are searched for its messages.
+SEARCHED_DAYS = 1000
+
+
+def _drop_stored_elsewhere(spark: SparkSession, store_path: str, batch_id: str) -> None:
+    """Remove from a stored batch the messages that another batch holds already. Copies
+    of a message have one hit time, so only the batch's own days are searched."""
+    mine = read_store(spark, batch_path(store_path, batch_id))
+    others = spark.read.schema(BATCHED_HITS).parquet(store_path).where(F.col("batch") != F.lit(str(batch_id)))
+    days = [r[0] for r in mine.select("dt").distinct().limit(SEARCHED_DAYS + 1).collect()]
+    if len(days) <= SEARCHED_DAYS:
+        others = others.where(F.col("dt").isin([d for d in days if d]) | F.col("dt").isNull())
+    again = mine.join(others.select("seq"), "seq", "left_semi")
+    if not again.isEmpty():
+        write_hits(mine.join(others.select("seq"), "seq", "left_anti").checkpoint(), store_path, batch_id=batch_id)
+
+
+def _take_back(spark: SparkSession, sink_path: str, moved: DataFrame) -> None:
+    """Clear the flags that hits of earlier batches lost to a smaller ``seq``.
+    ``moved`` holds ``batch``, ``first_seq`` and ``kind``; late messages cause few."""
+    moved = moved.where(F.col("batch") != STORED_BEFORE).checkpoint()
+    for (batch,) in moved.select("batch").distinct().collect():
+        kinds = moved.where(F.col("batch") == F.lit(batch)).groupBy(F.col("first_seq").alias("seq")).agg(F.collect_set("kind").alias("lost"))
+        rows = spark.read.parquet(batch_path(sink_path, batch)).join(kinds, "seq", "left")
+        kept = [F.when(F.array_contains("lost", k), F.lit(0)).otherwise(F.col(k)).cast("int").alias(k) for k in COUNTERS[1:]]
+        write_batch(rows.select("seq", "date", "pv", *kept).checkpoint(), sink_path, batch)
+
+
+def load_batch(spark: SparkSession, hits: DataFrame, seen: SeenTable, sink_path: str, store_path: str, batch_id: str) -> None:
+    """Add ``hits`` to the store and their counters to the traffic sink as one batch.
+
+    Of all hits that any batch has stored, the one of smallest ``seq`` is the first of its
+    key, in whatever order the batches run. A message that another batch has stored is left
+    out. A batch that runs again replaces its rows, whatever ran since."""
+    checkpoint_root(spark)
+    write_hits(hits, store_path, batch_id=batch_id)
+    _drop_stored_elsewhere(spark, store_path, batch_id)
+    # Flag the batch as stored: the log is parsed once and the lineage ends at the store.
+    new_hits = read_store(spark, batch_path(store_path, batch_id)).select(*HIT_COLUMNS)
+    firsts = seen.look_up(first_hits(new_hits), batch_id).checkpoint()
+    won = firsts.where("first_seq is null or first_seq > seq")
+    views = new_hits.where("sstime is not null").select(F.lit("pv").alias("kind"), "seq", "sstime")
+    write_batch(FL.per_hit(views.unionByName(won.select("kind", "seq", "sstime"))), sink_path, batch_id)
+    _take_back(spark, sink_path, won.where("first_seq is not null").select("batch", "first_seq", "kind"))
+    seen.fold(firsts, batch_id)
+
+
+#: Batch under which the hits stored before the first batch enter the first-seen table.
+STORED_BEFORE = "stored before"
+
+
+def _seen_table(spark: SparkSession, tables_dir: str, store_path: str) -> SeenTable:
+    """The first-seen table beside a store, filled from the stored history at first use."""
+    seen = SeenTable(spark, store_path.rstrip("/") + "_seen_keys")
+    if not seen.exists():
+        seen.fold(first_hits(_history(spark, tables_dir)), STORED_BEFORE)
+    return seen
+
+
 def incremental_traffic_batch(
     spark: SparkSession,
     tables_dir: str,
@@ -149,40 +207,32 @@ def incremental_traffic_batch(
     batch_id: str = None,
 ) -> DataFrame:
     """Flag the logged hits in arrival order against the stored history and
-    the hits that other batches stored before them, append the counters to the
-    traffic sink and the hits to the hit store. A run that repeats a
-    ``batch_id`` replaces that batch and isn't flagged against later ones.
-    Returns the sink's rows of this batch."""
+    the hits that other batches stored, append the counters to the traffic sink
+    and the hits to the hit store. A run that repeats a ``batch_id`` replaces that
+    batch. Returns the sink's rows of this batch."""
     batch_id = batch_id or new_batch_id()
     root = run_folder(spark, "incremental_traffic")
     sink_path = sink_path or f"{root}/traffic"
     store_path = store_path or f"{root}/hit_store"
-    write_hits(_logged(spark, tables_dir), store_path, batch_id=batch_id)
-    # Flag the batch as stored: the log is parsed once and the lineage ends
-    # at the store.
-    new_hits = read_store(spark, batch_path(store_path, batch_id)).select(*HIT_COLUMNS)
-    first = new_hits.agg(F.min("seq")).first()[0]
-    earlier = read_store(spark, store_path).where(F.col("seq") < F.lit(first)).select(*HIT_COLUMNS)
-    seen = SN.build_seen_keys(_history(spark, tables_dir).select(*HIT_COLUMNS).unionByName(earlier))
-    write_batch(SN.incremental_flags(new_hits, seen, "first_arrival"), sink_path, batch_id)
+    load_batch(spark, _logged(spark, tables_dir), _seen_table(spark, tables_dir, store_path), sink_path, store_path, batch_id)
     return spark.read.parquet(batch_path(sink_path, batch_id)).select(*TRAFFIC_COLUMNS)
 
 
+def _arrived_on(lines: DataFrame, day: datetime.date) -> DataFrame:
+    """Log lines of one UTC arrival day. The bounds are literals, so they reach the scan."""
+    start = (day - datetime.date(1970, 1, 1)).days * DAY_MS
+    return lines.where((F.col("received_at") >= F.timestamp_millis(F.lit(start))) & (F.col("received_at") < F.timestamp_millis(F.lit(start + DAY_MS))))
+
+
 def day_by_day_flag_backfill(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
-    """Flag the logged hits one UTC arrival day at a time, each day against
-    the store and all earlier days: the streaming job's micro-batch step run
-    once per day, in day order. Each day appends its counters to the sink and
-    its hits to the store under a batch number taken from its date and adds its keys to the
-    first-seen state as a delta, so a rerun of a day replaces its rows and no
-    day rewrites the whole state."""
+    """Flag the logged hits one UTC arrival day at a time, each day against the store and
+    all earlier days, as one batch per day that is named by its date."""
     root = root or run_folder(spark, "backfill")
-    job = TrafficStream(spark, root, "first_arrival", "day", history=_history(spark, tables_dir))
-    job.prepare()
-    lines = read_log_lines(spark, tables_dir).withColumn("_day", utc_date(timestamp_to_ms(F.col("received_at"))))
+    sink_path, store_path = f"{root}/traffic", f"{root}/hit_store"
+    seen, lines = _seen_table(spark, tables_dir, store_path), read_log_lines(spark, tables_dir)
     for day in _arrival_days(lines):
-        day_lines = one_per_seq(lines.where(F.col("_day") == F.lit(day)).drop("_day"))
-        job.process(day_lines, (day - datetime.date(1970, 1, 1)).days)
-    return job.traffic()
+        load_batch(spark, P.parse_log_lines(_arrived_on(lines, day)), seen, sink_path, store_path, day.isoformat())
+    return spark.read.schema(BATCHED_TRAFFIC).parquet(sink_path).select(*TRAFFIC_COLUMNS)
 
 
 def rebuild_traffic_counters(spark: SparkSession, tables_dir: str, sink_path: str = None) -> DataFrame:

@@ -64,6 +64,10 @@ TRAFFIC_ROWS = T.StructType(
     ]
 )
 
+#: Hits and counters with the batch that wrote them.
+BATCHED_HITS = T.StructType([*STORED_HITS.fields, T.StructField("batch", T.StringType())])
+BATCHED_TRAFFIC = T.StructType([STORED_HITS["seq"], *TRAFFIC_ROWS.fields, T.StructField("batch", T.StringType())])
+
 COUNTERS = ["pv", "uv", "vv", "newip", "newcust"]
 TRAFFIC_COLUMNS = ["seq", "date"] + COUNTERS
 

@@ -44,3 +44,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/clicklens/{job}/{uuid.uuid4().hex}"
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, in whatever store Spark reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()

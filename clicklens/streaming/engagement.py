@@ -1,38 +1,60 @@
 """Five-hour engagement per whole UTC hour on a stream, each window
 emitted once, after a lateness bound has passed it.
 
-A hit is kept when ``R - lateness <= sstime <= received_at``, where ``R``
-is the newest ``received_at`` among the messages up to its own ``seq``:
-hits from clocks ahead of their arrival are dropped, and so are hits older
-than the lateness bound at the time they arrive. With ``M`` the newest kept
-hit time so far, every window ``[T - 5 h, T)`` with ``T <= M - lateness``
-is final: a later kept hit is never older than ``M - lateness``. Each
-micro-batch emits the windows that became final in it.
-
-State between micro-batches is two numbers per batch (newest
-``received_at``, newest kept ``sstime``) plus the kept hits, all tables
-written per batch id, so a re-executed batch reproduces its rows. Within a
-batch ``R`` is a running maximum over ``seq`` computed block-wise (no
-single-task window over the batch).
+Two queries share the work:
+
+1. *Take hits in time.* A hit is kept when ``R - lateness <= sstime <=
+   received_at``, where ``R`` is the newest ``received_at`` among the messages
+   up to its own ``seq``: hits from clocks ahead of their arrival are dropped,
+   and so are hits older than the lateness bound when they arrive. Lines are
+   parsed first; a rejected message only leaves its time of arrival. Between
+   micro-batches one number is kept, the newest ``received_at``.
+2. *Close windows.* With ``M`` the newest kept hit time, Spark's watermark is
+   ``M - lateness``, and a kept hit is never older. Three chained window
+   aggregations (per page of a session, per session, per window) emit a window
+   once the watermark passes its end, and forget its hits.
+
+The first query appends the hits it keeps to a table that the second one reads
+as a stream. A micro-batch that runs again appends its hits again; no measure
+changes with copies of a hit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
-from clicklens.functions.time import HOUR_MS, timestamp_to_ms, utc_date
-from clicklens.operators.parse import parse_log_lines
+from clicklens.functions.time import HOUR_MS, timestamp_to_ms
+from clicklens.operators.parse import dissect
 from clicklens.operators.scan import prefix_extreme
-from clicklens.operators.sessions import WINDOW_MS, engagement_series
-from clicklens.plans.sinks import read_if_present, write_batch
+from clicklens.operators.sessions import WINDOW_MS, engagement_ratios
+from clicklens.plans.sinks import append, read_if_present, write_batch
 from clicklens.schemas import ENGAGEMENT_COLUMNS
+from clicklens.streaming.source import use_rocksdb_state
 
 DEFAULT_LATENESS_MS = 48 * HOUR_MS
-
-
-def _newest(*values):
-    present = [v for v in values if v is not None]
-    return max(present) if present else None
+KEPT = "seq long, ssid string, urlname string, sstime long"
+ENGAGEMENT = "stime timestamp, sessions long, br double, avgtime double, avgdeep double"
+AVAILABLE = {"availableNow": True}
+
+
+def closed_windows(kept: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
+    """Engagement of every five-hour window that ends on a whole hour, from a
+    stream of hits none of which is later than ``lateness_ms``."""
+    hits = kept.withColumn("at", F.timestamp_millis("sstime")).withWatermark("at", f"{lateness_ms} milliseconds")
+    window = F.window("at", f"{WINDOW_MS} milliseconds", f"{HOUR_MS} milliseconds").alias("window")
+    extremes = lambda first, last, low, high: (
+        F.min(first).alias("first_seq"), F.max(last).alias("last_seq"), F.min(low).alias("first_ms"), F.max(high).alias("last_ms")
+    )
+    pages = hits.groupBy(window, "ssid", "urlname").agg(*extremes("seq", "seq", "sstime", "sstime"))
+    sessions = (
+        pages.groupBy("window", "ssid")
+        .agg(F.count(F.lit(1)).alias("depth"), *extremes("first_seq", "last_seq", "first_ms", "last_ms"))
+        .select(
+            "window", "ssid", "depth",
+            (F.col("first_seq") == F.col("last_seq")).alias("one_hit"), (F.col("last_ms") - F.col("first_ms")).alias("duration_ms"),
+        )
+    )
+    return engagement_ratios(sessions, by=("window",)).select(F.col("window.end").alias("stime"), *ENGAGEMENT_COLUMNS[1:])
 
 
 class EngagementStream:
@@ -43,75 +65,38 @@ class EngagementStream:
         self.marks_path = f"{root}/marks"
         self.sink_path = f"{root}/engagement"
 
-    def _marks_before(self, batch_id: int):
+    def _keep(self, batch: DataFrame, batch_id: int) -> None:
+        d = dissect(F.col("line"))
+        hit = F.when(d["reject_reason"].isNull(), F.struct(d["ssid"].alias("ssid"), d["urlname"].alias("urlname"), d["sstime"].alias("sstime")))
+        messages = batch.select("seq", timestamp_to_ms(F.col("received_at")).alias("received_ms"), hit.alias("hit")).persist()
         try:
-            marks = self.spark.read.parquet(self.marks_path).where(F.col("batch") < batch_id)
-        except AnalysisException:
-            return None, None
-        row = marks.agg(F.max("max_received_ms"), F.max("max_kept_ms")).first()
-        return row[0], row[1]
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._process(batch, batch_id)
+            marks = read_if_present(self.spark, self.marks_path)
+            before = None if marks is None else marks.where(F.col("batch") < batch_id).agg(F.max("received_ms")).first()[0]
+            newest = prefix_extreme(messages, [], "seq", F.col("received_ms"), how="max", inclusive=True, out="newest")
+            newest = newest.withColumn("newest", F.greatest("newest", F.lit(before).cast("long")))
+            in_time = (F.col("hit.sstime") >= F.col("newest") - self.lateness_ms) & (F.col("hit.sstime") <= F.col("received_ms"))
+            append(newest.where(in_time).select("seq", "hit.*"), self.kept_path)
+            write_batch(messages.agg(F.greatest(F.max("received_ms"), F.lit(before).cast("long")).alias("received_ms")), self.marks_path, batch_id)
         finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        prev_received, prev_kept = self._marks_before(batch_id)
-        msgs = batch.select("seq", "line", timestamp_to_ms(F.col("received_at")).alias("received_ms"))
-        scanned = prefix_extreme(msgs, [], "seq", F.col("received_ms"), how="max", inclusive=True, out="_r")
-        r = F.greatest(F.col("_r"), F.lit(prev_received)) if prev_received is not None else F.col("_r")
-        with_r = scanned.withColumn("R", r)
-        hits = parse_log_lines(with_r, keep=("received_ms", "R"), dedup=False)
-        kept = hits.where(
-            (F.col("sstime") >= F.col("R") - F.lit(self.lateness_ms)) & (F.col("sstime") <= F.col("received_ms"))
-        ).select("seq", "ssid", "urlname", "sstime", utc_date(F.col("sstime")).alias("dt"))
-        write_batch(kept, self.kept_path, batch_id, partition_by=("dt",), spread_by=("sstime",))
-
-        stored = read_if_present(spark, self.kept_path)
-        batch_kept = None
-        if stored is not None:
-            batch_kept = stored.where(F.col("batch") == batch_id).agg(F.max("sstime")).first()[0]
-        batch_received = msgs.agg(F.max("received_ms")).first()[0]
-        new_kept = _newest(prev_kept, batch_kept)
-        new_received = _newest(prev_received, batch_received)
-
-        if new_kept is not None:
-            closed_to = new_kept - self.lateness_ms
-            closed_from = None if prev_kept is None else prev_kept - self.lateness_ms
-            self._emit(batch_id, closed_from, closed_to)
-        marks = spark.createDataFrame(
-            [(new_received, new_kept)], "max_received_ms bigint, max_kept_ms bigint"
-        )
-        write_batch(marks, self.marks_path, batch_id)
-
-    def _emit(self, batch_id: int, closed_from, closed_to) -> None:
-        """Emit windows ``T`` with ``closed_from < T <= closed_to``."""
-        spark = self.spark
-        kept = spark.read.parquet(self.kept_path).where(F.col("batch") <= batch_id)
-        cond = F.col("sstime") < F.lit(closed_to)
-        if closed_from is not None:
-            lo = closed_from - WINDOW_MS
-            cond = cond & (F.col("sstime") >= F.lit(lo)) & (F.col("dt") >= utc_date(F.lit(lo)))
-        cond = cond & (F.col("dt") <= utc_date(F.lit(closed_to)))
-        series = engagement_series(kept.where(cond).select("seq", "ssid", "urlname", "sstime"))
-        t = timestamp_to_ms(F.col("stime"))
-        keep = t <= F.lit(closed_to)
-        if closed_from is not None:
-            keep = keep & (t > F.lit(closed_from))
-        write_batch(series.where(keep), self.sink_path, batch_id)
-
-    def start(self, messages: DataFrame, checkpoint: str, trigger: dict = None):
-        writer = messages.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+            messages.unpersist()
+
+    def take_hits(self, messages: DataFrame, checkpoint: str, trigger: dict = AVAILABLE) -> StreamingQuery:
+        """Start to keep the hits in time of de-duplicated ``messages``."""
+        append(self.spark.createDataFrame([], KEPT), self.kept_path)
+        writer = messages.writeStream.foreachBatch(self._keep).option("checkpointLocation", checkpoint)
+        return writer.trigger(**trigger).start()
+
+    def close_windows(self, checkpoint: str, trigger: dict = AVAILABLE) -> StreamingQuery:
+        """Start to append every closed window to the engagement sink."""
+        use_rocksdb_state(self.spark)
+        windows = closed_windows(self.spark.readStream.schema(KEPT).parquet(self.kept_path), self.lateness_ms)
+        writer = windows.writeStream.format("parquet").option("path", self.sink_path).option("checkpointLocation", checkpoint)
+        return writer.trigger(**trigger).start()
+
+    def run(self, messages: DataFrame, checkpoint: str) -> None:
+        """Process all that is there, as both queries do side by side when they go on."""
+        self.take_hits(messages, f"{checkpoint}/hits").awaitTermination()
+        self.close_windows(f"{checkpoint}/windows").awaitTermination()
 
     def engagement(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.sink_path).select(*ENGAGEMENT_COLUMNS)
-        except AnalysisException:
-            return self.spark.createDataFrame(
-                [], "stime timestamp, sessions bigint, br double, avgtime double, avgdeep double"
-            )
+        return self.spark.read.schema(ENGAGEMENT).parquet(self.sink_path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.schemas import LOG_LINES
+from clicklens.sources.workspace import is_file
 
 #: Every offset of a partition lies below this.
 OFFSETS = 10**15 + 1
@@ -16,13 +17,6 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None, schema=LOG_LINES) -> DataFrame:
     """Log messages landed as Parquet files under the folder ``path``, read
     with an explicit schema; files are taken in modification-time
@@ -31,7 +25,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_file(spark, path):
+    if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -22,13 +22,14 @@ def _run(spark, root, folder, tables, max_files=1, **kwargs):
 def test_counters_do_not_depend_on_splits_replays_or_restarts(spark):
     tables = data_dir("sf0.01")
     folder = _split_log(tables, 4, replay_rows=300)
-    held = [os.path.join(folder, f"part-{i:03d}.parquet") for i in (2, 3)]
-    for path in held:
-        os.rename(path, path + ".held")
+    # Files with an underscore are not read.
+    held = {os.path.join(folder, f"part-{i:03d}.parquet"): os.path.join(folder, f"_part-{i:03d}.parquet") for i in (2, 3)}
+    for later, hidden in held.items():
+        os.rename(later, hidden)
     root = tempfile.mkdtemp(prefix="clicklens-seen-")
     _run(spark, root, folder, tables)
-    for path in held:
-        os.rename(path + ".held", path)
+    for later, hidden in held.items():
+        os.rename(hidden, later)
     got = _run(spark, root, folder, tables).traffic()
     assert got.count() == got.select("seq").distinct().count()
     assert_same(got, _batch_flags(spark, tables).toPandas(), "state store")

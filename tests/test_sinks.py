@@ -74,3 +74,44 @@ def test_a_repeated_load_ignores_later_ones(spark, tmp_path):
     assert {(r.batch, r.hit_id): (r.uv, r.vv, r.newip, r.newcust) for r in got} == {
         (1, "1"): (1, 1, 1, 1), (1, "2"): (0, 0, 0, 0), (2, "1"): (1, 1, 0, 1), (2, "2"): (0, 0, 1, 0)
     }
+
+
+def test_a_message_delivered_again_in_a_later_batch_counts_once(spark, tmp_path):
+    first = tables(spark, tmp_path / "a", [(11, line("1", DAY)), (12, line("2", DAY + 1000))])
+    second = tables(spark, tmp_path / "b", [(11, line("1", DAY)), (13, line("2", DAY + 2000))])
+    run = lambda folder, name: {
+        r.seq: (r.uv, r.vv, r.newcust, r.newip)
+        for r in traffic.incremental_traffic_batch(spark, folder, str(tmp_path / "sink"), str(tmp_path / "store"), name).collect()
+    }
+    assert run(first, "x") == {11: (1, 1, 1, 1), 12: (1, 1, 1, 0)}
+    assert run(second, "y") == {13: (0, 0, 0, 0)}
+    assert run(first, "x") == {11: (1, 1, 1, 1), 12: (1, 1, 1, 0)}
+    assert run(second, "y") == {13: (0, 0, 0, 0)}
+    assert sorted(r.seq for r in read_store(spark, str(tmp_path / "store")).collect()) == [11, 12, 13]
+
+
+def test_a_late_message_of_smaller_seq_takes_the_flag_over(spark, tmp_path):
+    days = [datetime.datetime(2026, 3, 1, 12), datetime.datetime(2026, 3, 2, 12)]
+    lines = [(5, days[1], None, line("1", DAY)), (6, days[0], None, line("1", DAY + 1000)), (7, days[1], None, line("2", DAY))]
+    spark.createDataFrame(lines, LOG).write.parquet(str(tmp_path / "log_lines.parquet"))
+    spark.createDataFrame([], HISTORY).write.parquet(str(tmp_path / "hit_history.parquet"))
+    by_day = traffic.day_by_day_flag_backfill(spark, str(tmp_path)).collect()
+    assert {r.seq: (r.uv, r.vv, r.newcust, r.newip) for r in by_day} == {5: (1, 1, 1, 1), 6: (0, 0, 0, 0), 7: (1, 1, 1, 0)}
+    assert sorted(by_day) == sorted(traffic.incremental_traffic_batch(spark, str(tmp_path)).collect())
+
+
+def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    from clicklens.sources.seen_table import SeenTable, first_hits
+
+    table = SeenTable(spark, str(tmp_path / "seen"), buckets=16)
+    hits = lambda rows: spark.createDataFrame([(s, v, v, v, DAY) for s, v in rows], "seq long, uvid string, ssid string, cip string, sstime long")
+    table.fold(first_hits(hits([(i, f"v{i}") for i in range(500)])), "a")
+    few = first_hits(hits([(900, "v7"), (901, "new")]))
+    table.fold(few, "b")
+    found = table.look_up(few, "c")
+    assert {(r.kind, r.key, r.first_seq, r.batch) for r in found.collect()} == {
+        (k, key, *known) for k in ("uv", "vv", "newcust", "newip") for key, known in (("v7", (7, "a")), ("new", (901, "b")))
+    }
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan
+    assert {(r.first_seq, r.batch) for r in table.look_up(few, "b").where("key = 'new'").collect()} == {(None, None)}

@@ -54,6 +54,10 @@ def _run(job, spark, folder, checkpoint, max_files=1):
     assert q.exception() is None
 
 
+def _engage(job, spark, folder):
+    job.run(one_per_message(read_log_stream(spark, folder, 1)), tempfile.mkdtemp(prefix="clicklens-engc-"))
+
+
 @pytest.mark.parametrize("rule,period", [("first_arrival", "day"), ("strict_prior", "half_day")])
 def test_traffic_stream_equals_batch_for_any_split(spark, rule, period):
     tables = data_dir("sf0.01")
@@ -70,7 +74,7 @@ def test_traffic_stream_resumes_after_stop(spark):
     tables = data_dir("sf0.001")
     folder = _split_log(tables, 3)
     later = os.path.join(folder, "part-002.parquet")
-    held = later + ".held"
+    held = os.path.join(folder, "_part-002.parquet")  # files with an underscore are not read
     os.rename(later, held)
     root = tempfile.mkdtemp(prefix="clicklens-restart-")
     history = read_hit_history(spark, tables)
@@ -108,9 +112,9 @@ def test_daily_totals_stream_is_split_independent(spark):
 def test_engagement_stream_is_split_independent(spark):
     tables = data_dir("sf0.01")
     one = EngagementStream(spark, tempfile.mkdtemp(prefix="clicklens-eng1-"))
-    _run(one, spark, _split_log(tables, 1), tempfile.mkdtemp(prefix="clicklens-eng1c-"))
+    _engage(one, spark, _split_log(tables, 1))
     many = EngagementStream(spark, tempfile.mkdtemp(prefix="clicklens-eng3-"))
-    _run(many, spark, _split_log(tables, 3, replay_rows=10), tempfile.mkdtemp(prefix="clicklens-eng3c-"))
+    _engage(many, spark, _split_log(tables, 3, replay_rows=10))
     expected = one.engagement().toPandas()
     assert len(expected) > 0
     assert_same(many.engagement(), expected, "engagement split")
@@ -175,9 +179,9 @@ def test_streams_start_with_a_batch_of_rejected_lines(spark):
         os.utime(path, (now + i * 10, now + i * 10))
     pq.write_table(pa.concat_tables([head, table.filter(pc.invert(mask))]), os.path.join(whole, "all.parquet"))
     eng = EngagementStream(spark, tempfile.mkdtemp(prefix="clicklens-rejeng-"))
-    _run(eng, spark, ordered, tempfile.mkdtemp(prefix="clicklens-rejengc-"))
+    _engage(eng, spark, ordered)
     one = EngagementStream(spark, tempfile.mkdtemp(prefix="clicklens-rejeng1-"))
-    _run(one, spark, whole, tempfile.mkdtemp(prefix="clicklens-rejeng1c-"))
+    _engage(one, spark, whole)
     expected = one.engagement().toPandas()
     assert len(expected) > 0
     assert_same(eng.engagement(), expected, "engagement after rejected batch")
@@ -233,3 +237,20 @@ def test_topic_hits_do_not_depend_on_restarts(spark):
     whole = P.parse_log_lines(topic_messages(spark.createDataFrame(table.to_pandas(), TOPIC_RECORDS)), keep=("partition", "offset"))
     got = spark.read.parquet(f"{root}/hits").select(*whole.columns)
     assert_same(got, whole.toPandas(), "topic hits")
+
+
+def test_engagement_windows_are_emitted_once_across_restarts(spark):
+    tables = data_dir("sf0.01")
+    folder = _split_log(tables, 3)
+    whole = EngagementStream(spark, tempfile.mkdtemp(prefix="clicklens-engone-"))
+    _engage(whole, spark, folder)
+    later, held = os.path.join(folder, "part-002.parquet"), os.path.join(folder, "_part-002.parquet")
+    os.rename(later, held)
+    root = tempfile.mkdtemp(prefix="clicklens-engtwo-")
+    messages = lambda: one_per_message(read_log_stream(spark, folder, 1))
+    EngagementStream(spark, root).run(messages(), f"{root}/checkpoint")
+    early = EngagementStream(spark, root).engagement().count()
+    os.rename(held, later)
+    EngagementStream(spark, root).run(messages(), f"{root}/checkpoint")
+    assert 0 < early < whole.engagement().count()
+    assert_same(EngagementStream(spark, root).engagement(), whole.engagement().toPandas(), "engagement restart")
