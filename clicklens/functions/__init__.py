@@ -3,13 +3,14 @@ parsing, id shapes, time periods and row keys. All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
 from clicklens.functions.keys import row_key, suffix_of
-from clicklens.functions.text import digits_exactly, parse_int, parse_long, split_fields
+from clicklens.functions.text import digits_exactly, parse_int, parse_long
 from clicklens.functions.time import (
     DAY_MS,
     HALF_DAY_MS,
     HOUR_MS,
     ms_to_timestamp,
     period_start,
+    time_between,
     timestamp_to_ms,
     utc_date,
     utc_floor,
@@ -27,8 +28,8 @@ __all__ = [
     "parse_long",
     "period_start",
     "row_key",
-    "split_fields",
     "suffix_of",
+    "time_between",
     "timestamp_to_ms",
     "utc_date",
     "utc_floor",

@@ -1,24 +1,9 @@
 """Text helpers that mirror how the click-log producer encodes fields."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _no_fields() -> Column:
-    return F.array().cast("array<string>")
-
-
-def split_fields(col: Column, delimiter: str) -> Column:
-    """Split ``col`` on a one-character ``delimiter`` and drop trailing empty
-    fields, the way the log producer's reader splits lines. A value made only
-    of delimiters, or the empty string, gives no fields at all."""
-    esc = re.escape(delimiter)
-    stripped = F.regexp_replace(col, F.lit(esc + r"+\z"), F.lit(""))
-    return F.when(stripped == F.lit(""), _no_fields()).otherwise(F.split(stripped, esc))
-
-
 def parse_long(col: Column) -> Column:
     """Text to BIGINT when it is an optional sign and ASCII digits that fit,
     else NULL. Spaces, letters and non-ASCII digits give NULL (a bare

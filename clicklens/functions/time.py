@@ -27,10 +27,21 @@ def in_calendar(ms: Column) -> Column:
     return F.when(ms.between(*map(F.lit, _CALENDAR)), ms)
 
 
+#: The smallest and the largest BIGINT. A client's clock can send either as a hit time.
+EARLIEST_MS, LATEST_MS = -(1 << 63), (1 << 63) - 1
+
+
 def utc_floor(ms: Column, unit_ms: int) -> Column:
     """Start of the ``unit_ms``-long UTC period holding ``ms`` (floor, also
-    for times before 1970)."""
-    return ms - F.pmod(ms, F.lit(unit_ms))
+    for times before 1970). The first period starts with the smallest BIGINT."""
+    start = F.try_subtract(ms, F.pmod(ms, F.lit(unit_ms)))
+    return F.coalesce(start, F.when(ms.isNotNull(), F.lit(EARLIEST_MS)))
+
+
+def time_between(earlier: Column, later: Column) -> Column:
+    """``later - earlier``, or the nearest BIGINT if that is out of range."""
+    far = F.when(later > earlier, F.lit(LATEST_MS)).when(later < earlier, F.lit(EARLIEST_MS))
+    return F.coalesce(F.try_subtract(later, earlier), far)
 
 
 def utc_date(ms: Column) -> Column:

@@ -50,16 +50,6 @@ def hits_to_cells(hits: DataFrame) -> DataFrame:
     )
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    """The visible value of every ``(row_key, qualifier)`` of family
-    ``cf1``: that of the highest version."""
-    return (
-        cells.where(F.col("family") == FAMILY)
-        .groupBy("row_key", "qualifier")
-        .agg(F.max_by("value", "version").alias("value"), F.max("version").alias("version"))
-    )
-
-
 def cells_to_hits(cells: DataFrame) -> DataFrame:
     """One hit per row key from its newest cells. ``sstime`` and
     ``sscount`` are parsed as integers (NULL when not valid); an

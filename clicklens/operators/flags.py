@@ -31,8 +31,12 @@ de-duplication shuffle). The winners are then grouped by ``seq``: the
 0/1 columns, giving one row per hit without joining back to the hits.
 """
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicklens.functions.keys import row_key
 from clicklens.functions.text import digits_exactly
@@ -175,7 +179,8 @@ def traffic_flags_legacy_exact(hits: DataFrame, blocks: int = None) -> DataFrame
     matches ``^[0-9]{13}_[0-9]{20}_<ssid>_[0-9]{1,2}$``, the id pasted in as
     pattern text. For ids that are plain text the match is equality plus
     the shape of the other key parts, so it runs as a keyed scan. Ids with
-    pattern characters take an exact pattern join within their period."""
+    pattern characters are looked up by pattern within their period; one
+    that is no valid pattern (``a(``) matches nothing."""
     base = hits.select("seq", "uvid", "ssid", "cip", "sstime")
     time13 = digits_exactly(F.col("sstime").cast("string"), 13)
     shaped = base.withColumn("_uv_ok", time13 & digits_exactly(F.col("ssid"), 10)).withColumn(
@@ -190,34 +195,44 @@ def traffic_flags_legacy_exact(hits: DataFrame, blocks: int = None) -> DataFrame
     scored_plain = _strict_periodic(plain, eligible=eligible, blocks=blocks)
 
     special = periodic.where(F.col("key").rlike(_PATTERN_SPECIAL))
-    scored_special = _legacy_pattern_fallback(base, special)
-    return per_hit(once.unionByName(scored_plain).unionByName(scored_special))
+    scored = once.unionByName(scored_plain)
+    if not special.isEmpty():
+        scored = scored.unionByName(_legacy_pattern_lookup(base, special, blocks))
+    return per_hit(scored)
+
+
+@F.arrow_udf(T.BooleanType())
+def _matches(pattern: pa.Array, text: pa.Array) -> pa.Array:
+    """Whether each text matches its pattern as a whole; a broken pattern matches nothing."""
+    compiled = {}
+    for p in pattern.unique().to_pylist():
+        try:
+            compiled[p] = re.compile(p, re.ASCII).fullmatch
+        except re.error:
+            compiled[p] = lambda text: None
+    return pa.array([compiled[p](t) is not None for p, t in zip(pattern.to_pylist(), text.to_pylist())], pa.bool_())
 
 
-def _legacy_pattern_fallback(hits1: DataFrame, special: DataFrame) -> DataFrame:
+def _legacy_pattern_lookup(hits1: DataFrame, special: DataFrame, blocks: int = None) -> DataFrame:
     """Exact legacy lookup for ids holding pattern characters: a hit scores
     unless some hit of its period with smaller ``seq`` and strictly smaller
-    time has a row key matching the pattern built from the id."""
+    time has a row key matching the pattern built from the id.
+
+    Patterns are matched once per period and distinct form of a row key, in
+    which any 13-digit time is the same. The hits behind a matching form then
+    count as earlier hits of the id, in one more block-wise minimum."""
     pattern = F.when(
         F.col("kind") == "uv",
-        F.concat(F.lit("^[0-9]{13}_"), F.col("key"), F.lit("_[0-9]{10}_[0-9]{1,2}$")),
-    ).otherwise(F.concat(F.lit("^[0-9]{13}_[0-9]{20}_"), F.col("key"), F.lit("_[0-9]{1,2}$")))
-    probes = special.select("kind", "seq", "sstime", "period_start", pattern.alias("_pattern")).dropDuplicates(
-        ["kind", "seq"]
-    )
-    # Only periods holding such an id are compared; there are at most two
-    # periods per day, so this list is small whatever the data size.
-    periods = F.broadcast(probes.select(F.col("period_start").alias("_g_period")).distinct())
-    stored = hits1.select(
-        F.col("seq").alias("_g_seq"),
-        F.col("sstime").alias("_g_sstime"),
-        period_start(F.col("sstime"), "half_day", "UTC").alias("_g_period"),
-        row_key(F.col("sstime"), F.col("uvid"), F.col("ssid"), F.col("seq")).alias("_g_key"),
-    ).join(periods, "_g_period")
-    cond = (
-        (probes["period_start"] == stored["_g_period"])
-        & (stored["_g_seq"] < probes["seq"])
-        & (stored["_g_sstime"] < probes["sstime"])
-        & F.expr("_g_key RLIKE _pattern")
-    )
-    return probes.join(stored, cond, "left_anti").select("kind", "seq", "sstime")
+        F.concat(F.lit("[0-9]{13}_"), F.col("key"), F.lit("_[0-9]{10}_[0-9]{1,2}")),
+    ).otherwise(F.concat(F.lit("[0-9]{13}_[0-9]{20}_"), F.col("key"), F.lit("_[0-9]{1,2}")))
+    probes = special.select(*KEY_COLS, "seq", "sstime").distinct()
+    asked = probes.select(*KEY_COLS).distinct().withColumn("pattern", pattern)
+    form = F.regexp_replace(row_key(F.col("sstime"), F.col("uvid"), F.col("ssid"), F.col("seq")), r"^[0-9]{13}_", "0" * 13 + "_")
+    stored = hits1.select("seq", "sstime", period_start(F.col("sstime"), "half_day", "UTC").alias("period_start"), form.alias("form"))
+    stored = stored.where("form is not null").join(asked.select("period_start").distinct(), "period_start", "left_semi")
+    forms = stored.select("period_start", "form").distinct()
+    found = asked.join(forms, "period_start").where(_matches("pattern", "form")).select(*KEY_COLS, "form")
+    earlier = stored.join(found, ["period_start", "form"]).select(*KEY_COLS, "seq", "sstime", F.lit(False).alias("probe"))
+    rows = probes.withColumn("probe", F.lit(True)).unionByName(earlier)
+    scanned = prefix_extreme(rows, KEY_COLS, "seq", F.when(~F.col("probe"), F.col("sstime")), "min", inclusive=False, out="_before", blocks=blocks)
+    return scanned.where(F.col("probe") & F.coalesce(F.col("sstime") <= F.col("_before"), F.lit(True))).select("kind", "seq", "sstime")

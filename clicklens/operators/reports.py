@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.time import HOUR_MS, in_calendar, ms_to_timestamp, timestamp_to_ms, utc_date, utc_floor
+from clicklens.functions.time import HOUR_MS, in_calendar, ms_to_timestamp, time_between, timestamp_to_ms, utc_date, utc_floor
 from clicklens.schemas import COUNTERS
 from clicklens.sources.tables import one_per_seq
 
@@ -92,7 +92,7 @@ def late_hit_profile(hits: DataFrame, late_after_ms: int = HOUR_MS) -> DataFrame
     """Per UTC arrival day: accepted hits, hits later than
     ``late_after_ms``, hits from clocks ahead (negative lateness) and the
     largest lateness in ms. ``hits`` carries ``received_at``."""
-    lateness = timestamp_to_ms(F.col("received_at")) - F.col("sstime")
+    lateness = time_between(F.col("sstime"), timestamp_to_ms(F.col("received_at")))
     return (
         one_per_seq(hits.select("seq", "received_at", "sstime"))
         .withColumn("_late", lateness)

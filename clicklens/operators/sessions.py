@@ -21,7 +21,7 @@ aggregation, so a hot session never sends all its rows to one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.time import HOUR_MS, ms_to_timestamp, utc_date, utc_floor
+from clicklens.functions.time import HOUR_MS, in_calendar, ms_to_timestamp, time_between, utc_date, utc_floor
 from clicklens.sources.tables import one_per_seq
 
 WINDOW_MS = 5 * HOUR_MS
@@ -45,7 +45,7 @@ def session_stats(hits: DataFrame, by: tuple = (), hit_id: str = "seq", count_hi
     ]
     if count_hits:
         aggs.append(F.count(F.lit(1)).alias("hits"))
-    return hits.groupBy(*by, "ssid").agg(*aggs).withColumn("duration_ms", F.col("last_ms") - F.col("first_ms"))
+    return hits.groupBy(*by, "ssid").agg(*aggs).withColumn("duration_ms", time_between(F.col("first_ms"), F.col("last_ms")))
 
 
 def session_summary(hits: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def engagement_ratios(sessions: DataFrame, by: tuple = ()) -> DataFrame:
     aggs = [
         n.alias("sessions"),
         F.try_divide(F.sum(F.col("one_hit").cast("long")), n).cast("double").alias("br"),
-        F.try_divide(F.sum("duration_ms"), n).cast("double").alias("avgtime"),
+        # Wrong clocks make durations whose sum no BIGINT holds.
+        F.try_divide(F.sum(F.col("duration_ms").cast("decimal(20,0)")).cast("double"), n).alias("avgtime"),
         F.try_divide(F.sum("depth"), n).cast("double").alias("avgdeep"),
     ]
     if by:
@@ -104,12 +105,12 @@ def engagement_series(hits: DataFrame, window_ms: int = WINDOW_MS, every_ms: int
     grid at once: window ``[T - window_ms, T)``. Each hit is expanded to
     the ``window_ms / every_ms`` run times whose window holds it, then
     aggregated per ``(T, ssid)`` and per ``T``. Run times whose window holds
-    no hit give no row."""
+    no hit give no row; nor do hits at times that no TIMESTAMP can hold."""
     if window_ms % every_ms:
         raise ValueError("window_ms must be a multiple of every_ms")
     steps = window_ms // every_ms
     hits1 = hits.select("seq", "ssid", "urlname", "sstime")
-    base = utc_floor(F.col("sstime"), every_ms)
+    base = utc_floor(in_calendar(F.col("sstime")), every_ms)
     run_times = F.sequence(base + F.lit(every_ms), base + F.lit(steps * every_ms), F.lit(every_ms).cast("long"))
     expanded = hits1.select("seq", "ssid", "urlname", "sstime", F.explode(run_times).alias("_t"))
     stats = session_stats(expanded, by=("_t",))

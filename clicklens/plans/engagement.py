@@ -4,6 +4,7 @@ hourly series, daily engagement and the scheduled five-hour run."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.functions.time import time_between
 from clicklens.operators import sessions as SE
 from clicklens.operators.cells import cells_to_hits
 from clicklens.plans.sinks import append, read_back
@@ -35,7 +36,7 @@ def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-to-last hit time per session, in ms. Copies of a hit do not
     change a min or max, so no de-duplication shuffle is needed."""
     hits = read_hit_history(spark, tables_dir)
-    return hits.groupBy("ssid").agg((F.max("sstime") - F.min("sstime")).alias("duration_ms"))
+    return hits.groupBy("ssid").agg(time_between(F.min("sstime"), F.max("sstime")).alias("duration_ms"))
 
 
 def bounced_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

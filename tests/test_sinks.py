@@ -4,7 +4,9 @@ import datetime
 
 import pytest
 
-from clicklens.plans import history, hits, store, traffic
+from clicklens.operators.flags import traffic_flags_legacy_exact
+from clicklens.operators.sessions import engagement_ratios, session_stats
+from clicklens.plans import engagement, history, hits, store, streams, traffic
 from clicklens.sources.store import read_store
 
 LOG = "seq long, received_at timestamp, msg_key string, line string"
@@ -64,6 +66,43 @@ def test_a_time_in_nanoseconds_or_no_hit_at_all_stops_no_job(spark, tmp_path, te
         job(spark, folder).collect()
 
 
+def test_the_smallest_and_largest_times_stop_no_job(spark, tmp_path):
+    times = [-(1 << 63), (1 << 63) - 1, 0, DAY, DAY + 1, 1_772_323_200_000_000_000]
+    lines = [(i, line(str(i % 4), time)) for i, time in enumerate(times * 2)]
+    folder = tables(spark, tmp_path / "a", lines)
+    parsed = hits.parse_log_lines(spark, folder).toPandas()
+    assert sorted(parsed.sstime) == sorted(times * 2)
+    parsed["dt"] = None
+    spark.createDataFrame(parsed[HISTORY.replace(",", "").split()[::2]], HISTORY).write.parquet(str(tmp_path / "b" / "hit_history.parquet"))
+    spark.createDataFrame([], LOG).write.parquet(str(tmp_path / "b" / "log_lines.parquet"))
+    stored = str(tmp_path / "b")
+    for job in (
+        traffic.traffic_flags, traffic.traffic_flags_strict, traffic.traffic_flags_legacy_exact, traffic.traffic_flags_first_arrival,
+        traffic.build_seen_keys, hits.period_starts, engagement.session_durations, engagement.session_summary,
+        engagement.engagement_series, engagement.daily_engagement, traffic.approx_hourly_sessions, traffic.incremental_traffic_batch,
+    ):
+        job(spark, stored).collect()
+    for job in (hits.late_hit_profile, traffic.daily_traffic_from_logs, traffic.hourly_traffic_from_logs, streams.stream_traffic_flags, streams.stream_traffic_counters, streams.stream_engagement):
+        job(spark, folder).collect()
+
+
+def test_mean_duration_of_six_sessions_in_nanoseconds(spark):
+    # Each session has one hit in milliseconds and one from a client that sends nanoseconds.
+    late = 1_772_323_200_000_000_000
+    rows = [(2 * i + k, str(i), "p", time) for i in range(6) for k, time in enumerate((DAY, late))]
+    stats = session_stats(spark.createDataFrame(rows, "seq long, ssid string, urlname string, sstime long"))
+    assert engagement_ratios(stats).first().avgtime == pytest.approx(late - DAY, rel=1e-12)
+
+
+def test_ids_that_are_patterns_match_like_patterns(spark):
+    visitor, session = "1" * 20, "2" * 10
+    hit = lambda seq, time, uvid: (seq, uvid, session, "i", DAY + time)
+    # Made-up visitor ids: a broken pattern, one that matches the plain id, and one that only matches itself.
+    rows = [hit(1, 5, visitor), hit(2, 9, "a("), hit(3, 9, "a("), hit(4, 9, "1{20}"), hit(5, 5, "1{20}"), hit(6, 4, "1+"), hit(7, 20, "[b]"), hit(8, 30, "[b]"), hit(9, 40, "b"), hit(10, 50, "[b]")]
+    found = traffic_flags_legacy_exact(spark.createDataFrame(rows, "seq long, uvid string, ssid string, cip string, sstime long"))
+    assert {r.seq for r in found.where("uv = 0").collect()} == {4, 10}
+
+
 def test_a_repeated_load_ignores_later_ones(spark, tmp_path):
     day = lambda seq, visitor, ip: (seq, "u", "p", visitor, visitor, 1, DAY + seq, ip, None)
     first = spark.createDataFrame([day(1, "a", "i"), day(2, "a", None)], HISTORY)
