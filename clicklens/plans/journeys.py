@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicklens.operators import audience, routes, visits
 from clicklens.operators import journeys as J
 from clicklens.operators.parse import parse_log_lines
+from clicklens.plans.sinks import write_batch
+from clicklens.sources.store import new_batch_id
 from clicklens.sources.tables import one_per_seq, read_hit_history, read_log_lines
+from clicklens.sources.workspace import run_folder
 
 
 def _hits(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -31,3 +35,27 @@ def page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of the visitors first seen on a day come back on each later day."""
     return J.visitor_retention(_hits(spark, tables_dir, "uvid", "sstime"))
+
+
+def visits_by_inactivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of every visitor, ended by half an hour without a hit, whatever the session ids."""
+    return visits.visits_by_inactivity(one_per_seq(_hits(spark, tables_dir, "seq", "sstime", "ssid", "uvid", "urlname")))
+
+
+def payment_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last campaign that brought the visitor of every payment."""
+    return visits.payment_attribution(one_per_seq(_hits(spark, tables_dir, "seq", "sstime", "uvid", "url", "urlname")))
+
+
+def frequent_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of pages that at least one session in a hundred follows."""
+    return routes.frequent_routes(one_per_seq(_hits(spark, tables_dir, "seq", "sstime", "ssid", "urlname")))
+
+
+def active_visitors(spark: SparkSession, tables_dir: str, summary_path: str = None, batch_id: str = None) -> DataFrame:
+    """Distinct visitors of the last 1, 7 and 30 days for every day. The hits are added to
+    the stored summaries as one more batch, without reading earlier hits; a repeated
+    ``batch_id`` replaces its own. All ranges are answered from the summaries."""
+    path = summary_path or run_folder(spark, "visitor_days") + "/summaries"
+    write_batch(audience.summarise_days(_hits(spark, tables_dir, "uvid", "sstime")), path, batch_id or new_batch_id())
+    return audience.active_visitors(spark.read.schema(audience.SUMMARY).parquet(path))
