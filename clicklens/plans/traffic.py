@@ -14,7 +14,7 @@ from clicklens.operators import seen as SN
 from clicklens.plans.sinks import read_back, write_batch
 from clicklens.schemas import BATCHED_HITS, BATCHED_TRAFFIC, COUNTERS, HIT_COLUMNS, TRAFFIC_COLUMNS
 from clicklens.sources.seen_table import SeenTable, first_hits
-from clicklens.sources.store import batch_path, new_batch_id, read_store, write_hits
+from clicklens.sources.store import batch_path, new_batch_id, read_store, store_location, write_hits
 from clicklens.sources.tables import one_per_seq, read_hit_history, read_log_lines, read_traffic_rows
 from clicklens.sources.workspace import checkpoint_root, run_folder
 
@@ -214,7 +214,8 @@ def incremental_traffic_batch(
     root = run_folder(spark, "incremental_traffic")
     sink_path = sink_path or f"{root}/traffic"
     store_path = store_path or f"{root}/hit_store"
-    load_batch(spark, _logged(spark, tables_dir), _seen_table(spark, tables_dir, store_path), sink_path, store_path, batch_id)
+    seen = _seen_table(spark, tables_dir, store_path)
+    load_batch(spark, _logged(spark, tables_dir), seen, sink_path, store_location(spark, store_path), batch_id)
     return spark.read.parquet(batch_path(sink_path, batch_id)).select(*TRAFFIC_COLUMNS)
 
 

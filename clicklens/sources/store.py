@@ -4,16 +4,21 @@ hit time, rows sorted by ``sstime`` inside each day.
 Scans put bounds on both ``sstime`` and ``dt``: Catalyst does not derive the
 partition bounds from the time bounds by itself, and with both the scan
 prunes whole days and pushes the time range into the Parquet reader.
+
+A store can be rewritten while it is read. Each rewrite is a new version in a folder of
+its own, and a small pointer file, replaced in one step, names the version that counts:
+a reader sees the old version or the new one, never a mix.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.time import utc_date
 from clicklens.schemas import STORED_HIT_COLUMNS, STORED_HITS
 from clicklens.sources.tables import one_per_seq
+from clicklens.sources.workspace import is_file
 
 
 def scan_time_range(store: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
@@ -79,14 +84,58 @@ def write_hits(hits: DataFrame, path: str, mode: str = "append", batch_id=None)
     time_ordered(df).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("dt").parquet(path)
 
 
-def read_store(spark, path: str) -> DataFrame:
-    """Hits of a store written by :func:`write_hits`."""
-    return spark.read.schema(STORED_HITS).parquet(path).select(*STORED_HIT_COLUMNS)
+#: Columns by which single visitors, sessions or addresses are looked up.
+ID_COLUMNS = ("uvid", "ssid", "cip")
+#: Batch that holds all hits a version began with.
+COMPACTED = "compacted"
+_POINTER, _VERSIONS = "_current", "_versions"
+
+
+def store_location(spark: SparkSession, path: str) -> str:
+    """The folder that holds the current version of the store at ``path``: the one its
+    pointer names, or ``path`` itself if it was never rewritten. A job takes it once, at
+    its start, and reads and writes there."""
+    if not is_file(spark, f"{path}/{_POINTER}"):
+        return path
+    pointer = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{_POINTER}")
+    stream = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(pointer)
+    try:
+        return f"{path}/{_VERSIONS}/{stream.readUTF()}"
+    finally:
+        stream.close()
+
+
+def switch_store(spark: SparkSession, path: str, version: str) -> None:
+    """Let the store at ``path`` point to ``version``. The pointer is written under another
+    name and then renamed over the old one."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs = jvm.org.apache.hadoop.fs
+    pointer, draft = fs.Path(f"{path}/{_POINTER}"), fs.Path(f"{path}/{_POINTER}.{version}")
+    stream = draft.getFileSystem(conf).create(draft)
+    stream.writeUTF(version)
+    stream.close()
+    options = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
+    options[0] = fs.Options.Rename.OVERWRITE
+    fs.FileContext.getFileContext(pointer.toUri(), conf).rename(draft, pointer, options)
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """Hits of the current version of a store written by :func:`write_hits`."""
+    return spark.read.schema(STORED_HITS).parquet(store_location(spark, path)).select(*STORED_HIT_COLUMNS)
 
 
 def compact(store: DataFrame, path: str) -> None:
-    """Rewrite a store without repeated rows into a new folder ``path``,
-    partitioned by ``dt`` and sorted by ``sstime``. Each day is written as a
-    whole and the new folder replaces the old store in one step when the
-    caller switches to it, so readers never see a half-written day."""
-    write_hits(one_per_seq(store), path, mode="errorifexists")
+    """Make ``store`` without repeated rows the new version of the store at ``path``,
+    partitioned by ``dt`` and sorted by ``sstime``. Earlier versions stay in place for
+    those who still read them. No load may run meanwhile, and the loads whose rows are
+    now together, as one batch, can't be repeated any more.
+
+    Bloom filters on :data:`ID_COLUMNS` let :func:`scan_by_value` skip the row groups
+    that do not hold an id, though ids are spread over the whole store."""
+    version = uuid.uuid4().hex
+    hits = one_per_seq(store)
+    hits = hits if "dt" in hits.columns else hits.withColumn("dt", utc_date(F.col("sstime")))
+    blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ID_COLUMNS} | {"parquet.bloom.filter.adaptive.enabled": "true"}
+    ordered = time_ordered(hits.select(*STORED_HIT_COLUMNS))
+    ordered.write.options(**blooms).partitionBy("dt").parquet(batch_path(f"{path}/{_VERSIONS}/{version}", COMPACTED))
+    switch_store(store.sparkSession, path, version)
