@@ -140,3 +140,27 @@ def reject_summary(audited: DataFrame) -> DataFrame:
         .groupBy(utc_date(timestamp_to_ms(F.col("received_at"))).alias("arrival_day"), "reject_reason")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+#: Days that tell what an hour of the day usually brings.
+USUAL_DAYS = 7
+
+
+def feed_alerts(lines: DataFrame) -> DataFrame:
+    """UTC hours in which the feed delivered less than half or more than twice the usual
+    number of messages: the median of the same hour on the seven days before, silent hours
+    included. The first seven days are not judged."""
+    hour = F.date_trunc("hour", "received_at").alias("hour_start")
+    counts = lines.where("received_at is not null").groupBy(hour).agg(F.count_distinct("seq").alias("messages"))
+    span = counts.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).where(f"first + interval {USUAL_DAYS} days <= last")
+    judged = span.select(F.explode(F.expr(f"sequence(first + interval {USUAL_DAYS} days, last, interval 1 hour)")).alias("hour_start"))
+    days = F.explode(F.sequence(F.lit(1), F.lit(USUAL_DAYS))).alias("days")
+    earlier = counts.select("hour_start", "messages", days).select(F.expr("hour_start + make_dt_interval(days)").alias("hour_start"), "messages")
+    earlier = earlier.groupBy("hour_start").agg(F.collect_list("messages").alias("counts"))
+    silent = F.array_repeat(F.lit(0).cast("long"), USUAL_DAYS - F.coalesce(F.size("counts"), F.lit(0)))
+    usual = F.sort_array(F.concat(F.coalesce("counts", F.array().cast("array<long>")), silent))[USUAL_DAYS // 2]
+    found = judged.join(counts, "hour_start", "left").join(earlier, "hour_start", "left").select(
+        "hour_start", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"), usual.alias("usual")
+    )
+    alert = F.when(2 * F.col("messages") < F.col("usual"), "low").when(F.col("messages") > 2 * F.col("usual"), "high")
+    return found.withColumn("alert", alert).where("alert is not null")

@@ -58,6 +58,18 @@ def session_summary(hits: DataFrame) -> DataFrame:
     )
 
 
+def extremes(first: str = "first_seq", last: str = "last_seq", low: str = "first_ms", high: str = "last_ms") -> tuple[Column, ...]:
+    """Smallest and largest ``seq`` and hit time, from hits or from such extremes."""
+    return F.min(first).alias("first_seq"), F.max(last).alias("last_seq"), F.min(low).alias("first_ms"), F.max(high).alias("last_ms")
+
+
+def sessions_of_pages(pages: DataFrame, by: str) -> DataFrame:
+    """Per-session stats from one row of :func:`extremes` per ``by``, session and page."""
+    sessions = pages.groupBy(by, "ssid").agg(F.count(F.lit(1)).alias("depth"), *extremes())
+    duration = time_between(F.col("first_ms"), F.col("last_ms"))
+    return sessions.select(by, "ssid", "depth", (F.col("first_seq") == F.col("last_seq")).alias("one_hit"), duration.alias("duration_ms"))
+
+
 def engagement_ratios(sessions: DataFrame, by: tuple = ()) -> DataFrame:
     """``sessions, br, avgtime, avgdeep`` from per-session stats, per
     ``by`` (one global row when ``by`` is empty, also with no input)."""

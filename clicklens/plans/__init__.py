@@ -25,9 +25,9 @@ def expected_sql() -> dict:
 
 def job(name: str):
     """The job function called ``name`` in one of the job modules."""
-    from clicklens.plans import engagement, history, hits, journeys, legacy, store, streams, traffic
+    from clicklens.plans import engagement, history, hits, journeys, legacy, privacy, store, streams, traffic
 
-    for module in (history, hits, traffic, engagement, journeys, legacy, store, streams):
+    for module in (history, hits, traffic, engagement, journeys, legacy, privacy, store, streams):
         fn = getattr(module, name, None)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
             return fn

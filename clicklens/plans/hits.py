@@ -121,3 +121,8 @@ def late_hit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replayed messages and client double-sends per UTC arrival day."""
     return R.duplicate_delivery_report(read_log_lines(spark, tables_dir).select("seq", "received_at", "line"))
+
+
+def feed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which far fewer or far more messages arrived than usual."""
+    return R.feed_alerts(read_log_lines(spark, tables_dir).select("seq", "received_at"))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.operators import audience, routes, visits
+from clicklens.operators import audience, robots, routes, visits
 from clicklens.operators import journeys as J
 from clicklens.operators.parse import parse_log_lines
 from clicklens.plans.sinks import write_batch
-from clicklens.sources.store import new_batch_id
+from clicklens.schemas import HIT_COLUMNS
+from clicklens.sources.store import new_batch_id, read_store, write_hits
 from clicklens.sources.tables import one_per_seq, read_hit_history, read_log_lines
 from clicklens.sources.workspace import run_folder
 
@@ -59,3 +60,17 @@ def active_visitors(spark: SparkSession, tables_dir: str, summary_path: str = No
     path = summary_path or run_folder(spark, "visitor_days") + "/summaries"
     write_batch(audience.summarise_days(_hits(spark, tables_dir, "uvid", "sstime")), path, batch_id or new_batch_id())
     return audience.active_visitors(spark.read.schema(audience.SUMMARY).parquet(path))
+
+
+def screen_robots(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """Set the hits of visitors that are active round the clock apart: theirs go to the
+    store ``robots`` under ``root`` and all others to ``people``, both by UTC day. Returns
+    one row per robot."""
+    root = root or run_folder(spark, "screen_robots")
+    found = robots.find_robots(_hits(spark, tables_dir, "uvid", "sstime"))
+    found.write.mode("overwrite").parquet(f"{root}/found")
+    found = spark.read.parquet(f"{root}/found")
+    for name, part in zip(("robots", "people"), robots.split_hits(one_per_seq(_hits(spark, tables_dir, *HIT_COLUMNS)), found)):
+        write_hits(part, f"{root}/{name}", mode="overwrite")
+    apart, people = read_store(spark, f"{root}/robots"), read_store(spark, f"{root}/people")
+    return robots.robot_report(found, apart, apart.count() + people.count())

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklens.functions.time import HOUR_MS, timestamp_to_ms
 from clicklens.operators.parse import dissect
 from clicklens.operators.scan import prefix_extreme
-from clicklens.operators.sessions import WINDOW_MS, engagement_ratios
+from clicklens.operators.sessions import WINDOW_MS, engagement_ratios, extremes, sessions_of_pages
 from clicklens.plans.sinks import append, read_if_present, write_batch
 from clicklens.schemas import ENGAGEMENT_COLUMNS
 from clicklens.streaming.source import use_rocksdb_state
@@ -42,19 +42,8 @@ def closed_windows(kept: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS) -> D
     stream of hits none of which is later than ``lateness_ms``."""
     hits = kept.withColumn("at", F.timestamp_millis("sstime")).withWatermark("at", f"{lateness_ms} milliseconds")
     window = F.window("at", f"{WINDOW_MS} milliseconds", f"{HOUR_MS} milliseconds").alias("window")
-    extremes = lambda first, last, low, high: (
-        F.min(first).alias("first_seq"), F.max(last).alias("last_seq"), F.min(low).alias("first_ms"), F.max(high).alias("last_ms")
-    )
     pages = hits.groupBy(window, "ssid", "urlname").agg(*extremes("seq", "seq", "sstime", "sstime"))
-    sessions = (
-        pages.groupBy("window", "ssid")
-        .agg(F.count(F.lit(1)).alias("depth"), *extremes("first_seq", "last_seq", "first_ms", "last_ms"))
-        .select(
-            "window", "ssid", "depth",
-            (F.col("first_seq") == F.col("last_seq")).alias("one_hit"), (F.col("last_ms") - F.col("first_ms")).alias("duration_ms"),
-        )
-    )
-    return engagement_ratios(sessions, by=("window",)).select(F.col("window.end").alias("stime"), *ENGAGEMENT_COLUMNS[1:])
+    return engagement_ratios(sessions_of_pages(pages, "window"), by=("window",)).select(F.col("window.end").alias("stime"), *ENGAGEMENT_COLUMNS[1:])
 
 
 class EngagementStream:
