@@ -31,7 +31,7 @@ IMPORTANCE = 0.3
 STATED, UNSTATED, PRIOR_PAGES = 1.0, 0.5, 3
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+)>|<[!?][^<>]*+>",
     re.S | re.I,
 )
 _TAG_START = re.compile(r"<[a-zA-Z/!?]")
@@ -46,6 +46,13 @@ _ROLES = re.compile(
     r"|cookies?|consent|notices?|popup|modal|newsletter|subscribe|comments?|replies|respond|disqus|share|social|related|widget|toolbar|search|form|login)(?:$|[\s_-])",
     re.I,
 )
+#: Words that say where a part stands or what shape it has. Inside stated main text, a name of other words beside a
+#: role's ("share-price") is one of the story's own.
+_SHAPES = re.compile(
+    r"(?:area|bar|block|body|bottom|box|btn|buttons?|cards?|col|container|content|count|entry|group|head|holder|icons?|inner|items?|left|line|links?|list|main|outer|page|panel|posts?"
+    r"|right|row|section|signup|site|slot|text|title|top|unit|widget|wrap|wrapper|\d+)?",
+    re.I,
+)
 #: Elements inside a line of text; all others begin and end a block.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -58,6 +65,15 @@ _ENDED_BY = {
 }
 
 
+def _other_role(names: str, stated: bool) -> bool:
+    """Whether class, id and role name something other than main text."""
+    if not stated:
+        return bool(_ROLES.search(names))
+    return any(
+        _ROLES.search(name) and all(_SHAPES.fullmatch(word) or _ROLES.fullmatch(word) for word in re.split("[_-]", name)) for name in names.split()
+    )
+
+
 def page_blocks(html: str) -> Iterator[tuple[str, bool, str]]:
     """``(path, stated, text)`` of the blocks of a page that no name rules out, in
     page order. ``stated``: an element around it says that it is main text."""
@@ -111,7 +127,7 @@ def page_blocks(html: str) -> Iterator[tuple[str, bool, str]]:
         if token[4].endswith("/") or name in _VOID:
             continue
         _, _, hidden, main = opened[-1]
-        aside = (name in _ASIDE and not (name == "header" and main)) or bool(names and name not in ("html", "body") and _ROLES.search(names))
+        aside = (name in _ASIDE and not (name == "header" and main)) or bool(names and name not in ("html", "body") and _other_role(names, main))
         stated = name in _MAIN and not aside
         hidden = aside or (hidden and not stated)
         if hidden or not inline:
@@ -123,6 +139,11 @@ def page_blocks(html: str) -> Iterator[tuple[str, bool, str]]:
     yield from block()
 
 
+def _has_stated(blocks: list[tuple[str, bool, str]]) -> bool:
+    """Whether a page's main text is what it states, and not only a teaser beside it."""
+    return sum(len(text) if stated else -len(text) for _, stated, text in blocks) >= 0 and any(stated for _, stated, _ in blocks)
+
+
 def _host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
 
@@ -144,7 +165,7 @@ def _unimportant(pages: DataFrame) -> DataFrame:
                 blocks = list(page_blocks(html or ""))
                 for path, stated, text in blocks:
                     found.setdefault((path, stated), []).append(text)
-                main = any(stated for _, stated, _ in blocks)
+                main = _has_stated(blocks)
                 page = _node(host, *(text for _, stated, text in blocks if stated == main))
                 for (path, stated), texts in found.items():
                     rows.append((host, page, _node(host, path), stated, _node(*texts), len(texts), list({_node(host, path, text) for text in texts})))
@@ -178,7 +199,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space in a block becomes one space,
     and blocks stand on lines of their own. If a page states its main text
-    (``article``, ``main``), only that is taken; what repeats on the pages of a
+    (``article``, ``main``) and it is at least half of all text, only that is taken; what repeats on the pages of a
     host is removed from it. Null or empty pages, and pages without main text,
     give an empty text; pages without a host share one tree."""
     pages = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
@@ -189,7 +210,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         texts = []
         for page, site, nodes in zip(html.to_pylist(), host.to_pylist(), removed):
             blocks = list(page_blocks(page or ""))
-            stated = any(s for _, s, _ in blocks)
+            stated = _has_stated(blocks)
             blocks = [(path, text) for path, s, text in blocks if s == stated]
             if nodes.is_valid:
                 low = set(nodes.as_py())

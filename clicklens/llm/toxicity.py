@@ -44,7 +44,7 @@ _DISGUISED = re.compile(
     rf"(?<![^\W_])(?=(?:{_LONE}{_BETWEEN})*[^\W\d_](?![^\W_]))(?:{_LONE}{_BETWEEN}){{2,}}{_LONE}(?<!!)(?![^\W_])"
     rf"|(?<![a-z{_SIGNS}])[a-z{_SIGNS}]*(?:[{_SIGNS}][a-z]|[a-z][{_SIGNS}])[a-z{_SIGNS}]*(?<!!)"
     rf"|(?<![a-z{_SIGNS}])(?=[{_SIGNS}]*(?:@|[^$]\$\$))[{_SIGNS}]{{3,}}(?<!!)"
-    r"|[a-z]*([a-z])\1\1[a-z]*"
+    r"|(?<![a-z])[a-z]*([a-z])\1\1[a-z]*"
 )
 
 #: Signs of the character model: a gap, a to z, and 32 for all other letters.
@@ -79,12 +79,13 @@ class CharacterModel:
         """The likeliest word behind ``piece`` (Viterbi)."""
         spaced = re.fullmatch(rf"(?:{_LONE}{_BETWEEN}){{2,}}{_LONE}", piece)
         runs = re.findall(r"((.)\2*)", re.sub(_BETWEEN, "", piece) if spaced else piece)
-        states = {(0, 0): (0.0, "")}
+        # A text so far is its last letters and, before them, the text until then.
+        states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for run, sign in runs:
             letters = LOOK_ALIKES.get(sign, sign)
             # A letter may have been repeated any number of times: it stands once, twice or as often as written.
             choices = {letter * n: 0.5 * (n != len(run)) for letter in letters for n in {1, min(2, len(run)), len(run)}}
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (score, text) in states.items():
                 for letters_out, cost in choices.items():
                     x, y, total = a, b, score - cost
@@ -93,15 +94,25 @@ class CharacterModel:
                         total += self.log[x][y][code]
                         x, y = y, code
                     if (x, y) not in after or after[x, y][0] < total:
-                        after[x, y] = total, text + letters_out
+                        after[x, y] = total, (text, letters_out)
             states = after
-        return max((score + self.log[a][b][0], text) for (a, b), (score, text) in states.items())[1]
+        ends = [(score + self.log[a][b][0], text) for (a, b), (score, text) in states.items()]
+        best = max(score for score, _ in ends)
+        return max(_joined(text) for score, text in ends if score == best)
 
     def restored(self, text: str) -> str:
         """All restored words of ``text``, with spaces between."""
         return " ".join(self.restore(m[0]) for m in _DISGUISED.finditer(text))
 
 
+def _joined(text: tuple | None) -> str:
+    parts = []
+    while text is not None:
+        text, letters = text
+        parts.append(letters)
+    return "".join(reversed(parts))
+
+
 def _model(log: list) -> CharacterModel:
     model = CharacterModel.__new__(CharacterModel)
     model.log = log
@@ -143,7 +154,8 @@ def _suspects(data: np.ndarray, offsets: np.ndarray) -> dict[int, str]:
     alone = (letter | alike) & edge[:-2] & edge[2:]
     run = np.flatnonzero(alone[4:] & alone[2:-2] & alone[:-4])  # three letters with one sign between
     for part in np.split(run, np.flatnonzero(np.diff(run) > 2) + 1):
-        if len(part):
+        # Look-alikes alone are numbers.
+        if len(part) and letter[part[0] : part[-1] + 5].any():
             spans.append((part[0], part[-1] + 5))
     found: dict[int, list[str]] = {}
     for start, end in spans:
