@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.time import time_between
 from clicklens.operators import sessions as SE
 from clicklens.operators.cells import cells_to_hits
-from clicklens.plans.sinks import append, read_back
+from clicklens.plans.sinks import read_back, write_batch
 from clicklens.schemas import ENGAGEMENT_COLUMNS
 from clicklens.sources.tables import read_hit_cells, read_hit_history
 from clicklens.sources.workspace import run_folder
@@ -85,10 +85,10 @@ def scheduled_engagement_run(
 ) -> DataFrame:
     """The scheduled job: engagement over the five hours before
     ``as_of_ms`` (a parameter, never the clock), appended to the
-    engagement sink. Returns the appended row, read back."""
+    engagement sink. A run for the same time replaces its row. Returns the appended row, read back."""
     path = sink_path or run_folder(spark, "engagement_sink") + "/engagement"
     row = SE.engagement_at(read_hit_history(spark, tables_dir), as_of_ms)
-    append(row, path)
+    write_batch(row, path, as_of_ms)
     return read_back(spark, path, ENGAGEMENT_COLUMNS).where(F.col("stime") == F.timestamp_millis(F.lit(as_of_ms)))
 
 
@@ -104,7 +104,7 @@ def legacy_engagement_run(
     row = SE.engagement_ratios(SE.session_stats(window, hit_id="row_key")).select(
         F.timestamp_millis(F.lit(as_of_ms)).alias("stime"), "sessions", "br", "avgtime", "avgdeep"
     )
-    append(row, path)
+    write_batch(row, path, as_of_ms)
     return read_back(spark, path, ENGAGEMENT_COLUMNS).where(F.col("stime") == F.timestamp_millis(F.lit(as_of_ms)))
 
 

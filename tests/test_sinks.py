@@ -154,3 +154,10 @@ def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [bucket" in plan
     assert {(r.first_seq, r.batch) for r in table.look_up(few, "b").where("key = 'new'").collect()} == {(None, None)}
+
+
+def test_a_repeated_engagement_run_replaces_its_row(spark, tmp_path):
+    folder = tables(spark, tmp_path / "a", [])
+    run = lambda hour: engagement.scheduled_engagement_run(spark, folder, DAY + hour * 3_600_000, str(tmp_path / "sink")).count()
+    assert [run(1), run(1), run(2), run(1)] == [1, 1, 1, 1]
+    assert spark.read.parquet(str(tmp_path / "sink")).count() == 2
