@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.common import cut_lineage
+from clicklens.llm.common import BROADCAST_IDS, cut_lineage
 
 #: Importance (0 to 1) below which a branch or text is removed.
 IMPORTANCE = 0.3
@@ -203,7 +203,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     host is removed from it. Null or empty pages, and pages without main text,
     give an empty text; pages without a host share one tree."""
     pages = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
-    known = pages.join(_unimportant(pages), "host", "left").select("page_id", "url", "html", "host", "removed")
+    removed = cut_lineage(_unimportant(pages))
+    if (removed.agg(F.sum(F.size("removed"))).first()[0] or 0) + removed.count() <= BROADCAST_IDS:
+        removed = F.broadcast(removed)  # pages then stay where they are, however many one host has
+    known = pages.join(removed, "host", "left").select("page_id", "url", "html", "host", "removed")
 
     @F.arrow_udf("string")
     def extract(html: pa.Array, host: pa.Array, removed: pa.Array) -> pa.Array:
