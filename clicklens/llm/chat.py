@@ -48,37 +48,64 @@ def as_replies(conversations: DataFrame) -> DataFrame:
     )
 
 
-def reply_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
-    """The best ``branches`` root-to-leaf paths of every tree: ``conv_id``,
-    ``branch`` (1 is the best; the smaller last message wins a tie) and ``path``,
-    an array of messages.
+def _chosen_messages(replies: DataFrame, branches: int) -> DataFrame:
+    """``conv_id``, ``branch``, ``message`` and ``place`` (1 is the root) of every
+    message on a chosen path.
 
-    ``replies`` has ``conv_id``, ``message``, ``answers`` and ``score``; message
-    numbers are unique in a tree. A message that answers none, or one that is
-    missing, is a root. Messages that answer each other in a circle have no root
-    and are left out."""
+    Walks only know where they stand, so a message takes the same few bytes however
+    deep it lies. The steps of doubling reach are kept and lead from each chosen leaf
+    back to all messages before it."""
     nodes = replies.select("conv_id", "message", "answers", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.select("conv_id", F.col("message").alias("answers"), F.lit(True).alias("there"))
     walks = cut_lineage(
         nodes.join(parents, ["conv_id", "answers"], "left").select(
-            "conv_id", "message", F.when(F.col("there"), F.col("answers")).alias("next"), "score", F.array("message").alias("path")
+            "conv_id", "message", F.when(F.col("there"), F.col("answers")).alias("next"), "score", F.lit(1).cast("long").alias("place")
         )
     )
     leaves = nodes.select("conv_id", "message").join(
         nodes.select("conv_id", F.col("answers").alias("message")), ["conv_id", "message"], "left_anti"
     )
     ended, walking = walks.where("next is null"), walks.where("next is not null")
+    steps = []
     while not walking.isEmpty():
+        steps.append(walking.select("conv_id", "message", "next"))
         ahead = ended.unionByName(walking).select(
-            "conv_id", F.col("message").alias("next"), F.col("next").alias("beyond"), F.col("score").alias("more"), F.col("path").alias("before")
+            "conv_id", F.col("message").alias("next"), F.col("next").alias("beyond"), F.col("score").alias("more"), F.col("place").alias("before")
         )
         further = cut_lineage(
-            walking.join(ahead, ["conv_id", "next"]).where("not arrays_overlap(before, path)")
-            .select("conv_id", "message", F.col("beyond").alias("next"), (F.col("score") + F.col("more")).alias("score"), F.concat("before", "path").alias("path"))
+            walking.join(ahead, ["conv_id", "next"]).select(
+                "conv_id", "message", F.col("beyond").alias("next"), (F.col("score") + F.col("more")).alias("score"), (F.col("place") + F.col("before")).alias("place")
+            )
         )
-        ended, walking = ended.unionByName(further.where("next is null")), further.where("next is not null")
+        arrived, walking = further.where("next is null"), further.where("next is not null")
+        if arrived.isEmpty():
+            break  # only circles are left
+        ended = ended.unionByName(arrived)
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "message"))
-    return ended.join(leaves, ["conv_id", "message"]).withColumn("branch", rank).where(F.col("branch") <= branches).select("conv_id", "branch", "path")
+    chosen = ended.join(leaves, ["conv_id", "message"]).withColumn("branch", rank).where(F.col("branch") <= branches)
+    chosen = chosen.select("conv_id", "branch", "message", "place")
+    for power, step in reversed(list(enumerate(steps))):
+        here = F.struct("message", "place")
+        there = F.struct(F.col("next").alias("message"), (F.col("place") - (1 << power)).alias("place"))
+        chosen = (
+            chosen.join(step, ["conv_id", "message"], "left")
+            .select("conv_id", "branch", F.explode(F.when(F.col("next").isNull(), F.array(here)).otherwise(F.array(here, there))).alias("at"))
+            .select("conv_id", "branch", "at.message", "at.place")
+        )
+    return chosen
+
+
+def reply_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
+    """The best ``branches`` root-to-leaf paths of every tree: ``conv_id``,
+    ``branch`` (1 is the best; the smaller last message wins a tie) and ``path``,
+    an array of messages.
+
+    ``replies`` has ``conv_id``, ``message``, ``answers`` and ``score``; message
+    numbers are unique in a tree. A message that answers none, or one that is
+    missing, is a root. Messages that answer each other in a circle have no root
+    and are left out."""
+    turns = _chosen_messages(replies, branches).groupBy("conv_id", "branch").agg(F.sort_array(F.collect_list(F.struct("place", "message"))).alias("turns"))
+    return turns.select("conv_id", "branch", F.col("turns.message").alias("path"))
 
 
 def format_conversations(replies: DataFrame, branches: int = 1, learned_role: str = "assistant") -> DataFrame:
@@ -87,8 +114,7 @@ def format_conversations(replies: DataFrame, branches: int = 1, learned_role: st
     ``formatted``) of the texts of ``learned_role``. Null roles and texts count
     as empty. Messages without a ``conv_id`` belong to no conversation and are
     left out."""
-    chosen = reply_paths(replies, branches).select("conv_id", "branch", F.posexplode("path").alias("place", "message"))
-    turns = chosen.join(replies.select("conv_id", "message", "role", "text"), ["conv_id", "message"]).select(
+    turns = _chosen_messages(replies, branches).join(replies.select("conv_id", "message", "role", "text"), ["conv_id", "message"]).select(
         "conv_id", "branch", "place",
         F.concat(F.lit(_OPEN), _escape_role(F.coalesce("role", F.lit(""))), F.lit("\n")).alias("head"),
         escape(F.coalesce("text", F.lit(""))).alias("body"),

@@ -217,6 +217,30 @@ def test_best_branch_of_a_reply_tree(spark):
     assert found == {(1, 1): [1, 2, 4, 5], (1, 2): [1, 3], (3, 1): [8]}
 
 
+def test_reply_paths_equal_brute_force(spark):
+    # Made-up trees, one of them a long chain, and a circle with a branch.
+    rng = random.Random(12)
+    replies = [(1, i, rng.randrange(1, i) if i > 1 else None, float(rng.randrange(4))) for i in range(1, 60)]
+    replies += [(2, i, i - 1 or None, 1.0) for i in range(1, 301)]
+    replies += [(3, 1, 2, 1.0), (3, 2, 3, 1.0), (3, 3, 1, 1.0), (3, 4, 1, 9.0), (3, 5, None, 0.0), (None, 1, None, 1.0)]
+    before = {(c, m): a for c, m, a, _ in replies}
+    score = {(c, m): s for c, m, _, s in replies}
+    expected = {}
+    for conv in (1, 2, 3):
+        paths = []
+        for c, m, _, _ in replies:
+            if c == conv and (c, m) not in {(k[0], a) for k, a in before.items()}:
+                path = [m]
+                while before[c, path[0]] is not None and len(path) < 1000:
+                    path.insert(0, before[c, path[0]])
+                if len(path) < 1000:
+                    paths.append((-sum(score[c, x] for x in path), m, path))
+        expected |= {(conv, i): path for i, (_, _, path) in enumerate(sorted(paths)[:3], 1)}
+    frame = spark.createDataFrame(replies, "conv_id long, message long, answers long, score double")
+    assert {(r.conv_id, r.branch): r.path for r in reply_paths(frame, 3).collect()} == expected
+    assert reply_paths(frame.limit(0)).count() == 0
+
+
 def test_urls(spark):
     pages = [(1, "http://A.shop.test/en/x?q=1"), (2, "https://shop.test/de/"), (3, None), (4, "no url"), (5, "x://news.test#/en/"), (5, "x://news.test#/en/")]
     rules = [("shop.test", "/en/", "block"), ("test", "/", "allow")]
