@@ -5,8 +5,9 @@ a node is a path of elements with their classes, and it knows which contents and
 how many blocks (its presentation) it had on each page; below it are the texts
 that stood there. Boilerplate looks and reads alike on all pages, so the entropy
 of both is low, and its texts are on most pages. A branch or text whose
-importance stays under ``IMPORTANCE`` is removed from each page, inside stated
-main text (``article``, ``main``) too.
+importance stays under ``IMPORTANCE`` is removed from each page. Inside stated
+main text (``article``, ``main``) only whole branches are removed, such as a box
+that reads alike in all stories: a byline or a usual heading is part of its story.
 
 Names are what is believed before pages are seen: it takes more pages to remove
 stated main text than other text. Names of other roles (navigation, advert,
@@ -56,6 +57,10 @@ _SHAPES = re.compile(
 #: Elements inside a line of text; all others begin and end a block.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that are lines or parts of what holds them. In stated main text they are no branch of their own.
+_LINES = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption pre".split())
+#: Open elements at most; a deeper one ends the one before it, as in browsers.
+DEEPEST = 512
 #: Elements that may lack an end tag, and those whose start ends them.
 _ENDED_BY = {
     "p": set("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split()),
@@ -89,7 +94,10 @@ def page_blocks(html: str) -> Iterator[tuple[str, bool, str]]:
         if not text:
             return []
         shown = [element for element in opened if element[1]]
-        return [("/".join(element[1] for element in shown), bool(shown) and shown[-1][3], text)]
+        stated = bool(shown) and shown[-1][3]
+        while stated and len(shown) > 1 and shown[-1][0] in _LINES:
+            shown.pop()
+        return [("/".join(element[1] for element in shown), stated, text)]
 
     for token in _TOKEN.finditer(html):
         hidden = opened[-1][2]
@@ -132,6 +140,8 @@ def page_blocks(html: str) -> Iterator[tuple[str, bool, str]]:
         hidden = aside or (hidden and not stated)
         if hidden or not inline:
             label = "" if hidden else f"{name}.{names}" if names and not stated else name
+            if len(opened) > DEEPEST:
+                opened.pop()
             opened.append((name, label, hidden, main or stated))
     if not opened[-1][2]:
         cut = _TAG_START.search(html, at)  # a tag that the page's end breaks off
@@ -144,6 +154,17 @@ def _has_stated(blocks: list[tuple[str, bool, str]]) -> bool:
     return sum(len(text) if stated else -len(text) for _, stated, text in blocks) >= 0 and any(stated for _, stated, _ in blocks)
 
 
+def _remains(blocks: list[tuple[str, str]], site: str, low: set[int], stated: bool) -> list[str]:
+    """The texts of ``blocks`` (path, text) without branches and texts in ``low``. In
+    stated main text, a branch stays whole if anything below it stays."""
+    kept = [_node(site, path) not in low and _node(site, path, text) not in low for path, text in blocks]
+    alive = set()
+    if stated and not all(kept):
+        for path in {path for (path, _), keep in zip(blocks, kept) if keep}:
+            alive.update(path[:i] for i, sign in enumerate(path) if sign == "/")
+    return [text for (path, text), keep in zip(blocks, kept) if keep or path in alive]
+
+
 def _host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
 
@@ -168,7 +189,7 @@ def _unimportant(pages: DataFrame) -> DataFrame:
                 main = _has_stated(blocks)
                 page = _node(host, *(text for _, stated, text in blocks if stated == main))
                 for (path, stated), texts in found.items():
-                    rows.append((host, page, _node(host, path), stated, _node(*texts), len(texts), list({_node(host, path, text) for text in texts})))
+                    rows.append((host, page, _node(host, path), stated, _node(*texts), len(texts), [] if stated else list({_node(host, path, text) for text in texts})))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["host", "page", "branch", "stated", "content", "shape", "texts"])
 
@@ -199,8 +220,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space in a block becomes one space,
     and blocks stand on lines of their own. If a page states its main text
-    (``article``, ``main``) and it is at least half of all text, only that is taken; what repeats on the pages of a
-    host is removed from it. Null or empty pages, and pages without main text,
+    (``article``, ``main``) and it is at least half of all text, only that is taken; branches that read alike on the
+    pages of a host are removed from it. Null or empty pages, and pages without main text,
     give an empty text; pages without a host share one tree."""
     pages = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
     removed = cut_lineage(_unimportant(pages))
@@ -215,10 +236,8 @@ def main_text(pages: DataFrame) -> DataFrame:
             blocks = list(page_blocks(page or ""))
             stated = _has_stated(blocks)
             blocks = [(path, text) for path, s, text in blocks if s == stated]
-            if nodes.is_valid:
-                low = set(nodes.as_py())
-                blocks = [(path, text) for path, text in blocks if _node(site, path) not in low and _node(site, path, text) not in low]
-            texts.append("\n".join(text for _, text in blocks))
+            remains = _remains(blocks, site, set(nodes.as_py()), stated) if nodes.is_valid else [text for _, text in blocks]
+            texts.append("\n".join(remains))
         return pa.array(texts, pa.string())
 
     return known.select("page_id", "url", extract("html", "host", "removed").alias("text"))

@@ -20,7 +20,7 @@ def test_disguises_in_a_megabyte(text):
     assert time.process_time() - start < 30
 
 
-@pytest.mark.parametrize("html", ["if a <b " * 130_000, '<a b="' * 160_000, "<p title=it's>" * 70_000, "<!" * 500_000])
+@pytest.mark.parametrize("html", ["if a <b " * 130_000, '<a b="' * 160_000, "<p title=it's>" * 70_000, "<!" * 500_000, "<div>a</x>" * 100_000])
 def test_broken_tags_in_a_megabyte(html):
     start = time.process_time()
     list(page_blocks(html))

@@ -278,9 +278,9 @@ def test_text_after_the_last_tag_keeps_its_signs():
     assert text('<p>if a < b then <a href="/x') == ["if a < b then"]
 
 
-def test_text_that_repeats_on_a_site_is_removed_from_articles(spark):
+def test_boxes_that_repeat_on_a_site_are_removed_from_articles(spark):
     # Made-up pages; "few" has too few pages to doubt what it states, but enough for other text.
-    article = lambda i: f"<article><h1>Title {i}</h1><p>Own text {i}</p><p>Tell your friends</p><div>Read on</div></article>"
+    article = lambda i: f"<article><h1>Title {i}</h1><p>Own text {i}</p><section><p>Tell your friends</p></section><div>Read on</div></article>"
     plain = lambda i: f"<div><b>Read on</b></div><p>Own text {i}</p>"
     rows = [(i, f"http://many/{i}", article(i)) for i in range(12)] + [(20 + i, f"http://few/{i}", article(i)) for i in range(4)]
     rows += [(30 + i, f"http://plain/{i}", plain(i)) for i in range(4)]
@@ -289,6 +289,15 @@ def test_text_that_repeats_on_a_site_is_removed_from_articles(spark):
     assert found[23] == "Title 3\nOwn text 3\nTell your friends\nRead on"
 
 
+def test_lines_that_repeat_in_stories_are_part_of_them(spark):
+    # Made-up recipes of one author; the list differs, its heading doesn't.
+    page = lambda i: f"<article><h1>Dish {i}</h1><p>By Ann Example</p><section><h2>Ingredients</h2><ul><li>Salt<li>{i} eggs</ul></section><p>Cook for {i} minutes</p><h3>Enjoy</h3></article>"
+    found = main_text(spark.createDataFrame([(i, f"http://a/{i}", page(i)) for i in range(30)], "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        i: f"Dish {i}\nBy Ann Example\nIngredients\nSalt\n{i} eggs\nCook for {i} minutes\nEnjoy" for i in range(30)
+    }
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     # Made-up pages without stated main text: twelve copies of one, and two others.
     texts = ["The same text"] * 12 + ["Own text", "Other text"]
