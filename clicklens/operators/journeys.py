@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.time import HOUR_MS, utc_date
 
-FUNNEL = ("list.html", "cart.html", "pay.html")
-PAYMENT_PAGE = "pay.html"
+CART_PAGE, PAYMENT_PAGE = "cart.html", "pay.html"
+FUNNEL = ("list.html", CART_PAGE, PAYMENT_PAGE)
 CAMPAIGN_FIELD = "utm_campaign="
 #: Pieces into which a session's hits are dealt where they meet its earlier steps.
 SALTS = 32

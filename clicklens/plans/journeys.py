@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.operators import audience, robots, routes, visits
+from clicklens.operators import audience, related, robots, routes, visits
 from clicklens.operators import journeys as J
 from clicklens.operators.parse import parse_log_lines
 from clicklens.plans.sinks import write_batch
@@ -53,6 +53,12 @@ def frequent_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.frequent_routes(one_per_seq(_hits(spark, tables_dir, "seq", "sstime", "ssid", "urlname")))
 
 
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten pages most closely tied to every page by common visitors, robots left out."""
+    hits = _hits(spark, tables_dir, "uvid", "sstime", "urlname")
+    return related.related_pages(robots.split_hits(hits, robots.find_robots(hits))[1])
+
+
 def active_visitors(spark: SparkSession, tables_dir: str, summary_path: str = None, batch_id: str = None) -> DataFrame:
     """Distinct visitors of the last 1, 7 and 30 days for every day. The hits are added to
     the stored summaries as one more batch, without reading earlier hits; a repeated

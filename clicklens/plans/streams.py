@@ -14,6 +14,7 @@ from clicklens.schemas import COUNTERS, STORED_HIT_COLUMNS, STORED_HITS, TOPIC_H
 from clicklens.sources.tables import one_per_seq, read_hit_history, table_path
 from clicklens.sources.workspace import run_folder
 from clicklens.streaming import landing
+from clicklens.streaming.carts import CartStream
 from clicklens.streaming.engagement import EngagementStream
 from clicklens.streaming.first_seen import FirstSeenStream
 from clicklens.streaming.source import one_per_message, read_log_stream, topic_messages
@@ -104,6 +105,15 @@ def stream_engagement(spark: SparkSession, tables_dir: str, root: str = None) ->
     return job.engagement()
 
 
+def stream_abandoned_carts(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """Carts that their session leaves unpaid for half an hour, each reported once,
+    so that the shop can remind the visitor."""
+    root = root or run_folder(spark, "stream_abandoned_carts")
+    job = CartStream(spark, root)
+    job.run(_messages(spark, tables_dir), f"{root}/checkpoint")
+    return job.reminders()
+
+
 def stream_topic_hits(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Hits of a topic of several partitions, each message once and under an id
     that is unique across partitions; rejected messages are quarantined."""

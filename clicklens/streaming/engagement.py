@@ -3,38 +3,27 @@ emitted once, after a lateness bound has passed it.
 
 Two queries share the work:
 
-1. *Take hits in time.* A hit is kept when ``R - lateness <= sstime <=
-   received_at``, where ``R`` is the newest ``received_at`` among the messages
-   up to its own ``seq``: hits from clocks ahead of their arrival are dropped,
-   and so are hits older than the lateness bound when they arrive. Lines are
-   parsed first; a rejected message only leaves its time of arrival. Between
-   micro-batches one number is kept, the newest ``received_at``.
+1. *Take hits in time*, as :mod:`clicklens.streaming.timely` does.
 2. *Close windows.* With ``M`` the newest kept hit time, Spark's watermark is
    ``M - lateness``, and a kept hit is never older. Three chained window
    aggregations (per page of a session, per session, per window) emit a window
    once the watermark passes its end, and forget its hits.
 
-The first query appends the hits it keeps to a table that the second one reads
-as a stream. A micro-batch that runs again appends its hits again; no measure
-changes with copies of a hit.
+No measure changes with copies of a hit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicklens.functions.time import HOUR_MS, timestamp_to_ms
-from clicklens.operators.parse import dissect
-from clicklens.operators.scan import prefix_extreme
+from clicklens.functions.time import HOUR_MS
 from clicklens.operators.sessions import WINDOW_MS, engagement_ratios, extremes, sessions_of_pages
-from clicklens.plans.sinks import append, read_if_present, write_batch
 from clicklens.schemas import ENGAGEMENT_COLUMNS
 from clicklens.streaming.source import use_rocksdb_state
+from clicklens.streaming.timely import AVAILABLE, TimelyHits
 
 DEFAULT_LATENESS_MS = 48 * HOUR_MS
-KEPT = "seq long, ssid string, urlname string, sstime long"
 ENGAGEMENT = "stime timestamp, sessions long, br double, avgtime double, avgdeep double"
-AVAILABLE = {"availableNow": True}
 
 
 def closed_windows(kept: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
@@ -46,39 +35,15 @@ def closed_windows(kept: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS) -> D
     return engagement_ratios(sessions_of_pages(pages, "window"), by=("window",)).select(F.col("window.end").alias("stime"), *ENGAGEMENT_COLUMNS[1:])
 
 
-class EngagementStream:
+class EngagementStream(TimelyHits):
     def __init__(self, spark: SparkSession, root: str, lateness_ms: int = DEFAULT_LATENESS_MS):
-        self.spark = spark
-        self.lateness_ms = lateness_ms
-        self.kept_path = f"{root}/kept_hits"
-        self.marks_path = f"{root}/marks"
+        super().__init__(spark, root, lateness_ms, ("ssid", "urlname", "sstime"))
         self.sink_path = f"{root}/engagement"
 
-    def _keep(self, batch: DataFrame, batch_id: int) -> None:
-        d = dissect(F.col("line"))
-        hit = F.when(d["reject_reason"].isNull(), F.struct(d["ssid"].alias("ssid"), d["urlname"].alias("urlname"), d["sstime"].alias("sstime")))
-        messages = batch.select("seq", timestamp_to_ms(F.col("received_at")).alias("received_ms"), hit.alias("hit")).persist()
-        try:
-            marks = read_if_present(self.spark, self.marks_path)
-            before = None if marks is None else marks.where(F.col("batch") < batch_id).agg(F.max("received_ms")).first()[0]
-            newest = prefix_extreme(messages, [], "seq", F.col("received_ms"), how="max", inclusive=True, out="newest")
-            newest = newest.withColumn("newest", F.greatest("newest", F.lit(before).cast("long")))
-            in_time = (F.col("hit.sstime") >= F.col("newest") - self.lateness_ms) & (F.col("hit.sstime") <= F.col("received_ms"))
-            append(newest.where(in_time).select("seq", "hit.*"), self.kept_path)
-            write_batch(messages.agg(F.greatest(F.max("received_ms"), F.lit(before).cast("long")).alias("received_ms")), self.marks_path, batch_id)
-        finally:
-            messages.unpersist()
-
-    def take_hits(self, messages: DataFrame, checkpoint: str, trigger: dict = AVAILABLE) -> StreamingQuery:
-        """Start to keep the hits in time of de-duplicated ``messages``."""
-        append(self.spark.createDataFrame([], KEPT), self.kept_path)
-        writer = messages.writeStream.foreachBatch(self._keep).option("checkpointLocation", checkpoint)
-        return writer.trigger(**trigger).start()
-
     def close_windows(self, checkpoint: str, trigger: dict = AVAILABLE) -> StreamingQuery:
         """Start to append every closed window to the engagement sink."""
         use_rocksdb_state(self.spark)
-        windows = closed_windows(self.spark.readStream.schema(KEPT).parquet(self.kept_path), self.lateness_ms)
+        windows = closed_windows(self.kept_hits(), self.lateness_ms)
         writer = windows.writeStream.format("parquet").option("path", self.sink_path).option("checkpointLocation", checkpoint)
         return writer.trigger(**trigger).start()
 
