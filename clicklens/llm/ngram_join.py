@@ -11,16 +11,20 @@ text takes the ``l`` with the least estimated cost.
 Texts with equal sets are joined as one. Pairs with enough matches, directly or
 through others, form a group, and only texts of a group meet. A shingle that very
 many texts have in their prefix is not expanded into pairs: its texts share a group.
-Large groups are cut into blocks by set size and hash, so that every pair that
-can link still meets in some task. A task returns the links that connect its
-texts, not all pairs.
+
+A large group is searched in two steps, as the texts of one are mostly copies of
+each other. First each text meets those of one block, and a few texts that all
+blocks of the group get; this connects the copies, at one look at each text. Then
+only pairs that this left apart have to meet: the texts outside the group's
+largest component meet all others, cut into blocks by set size and hash. A task
+returns the links that connect its texts, not all pairs.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.bytes import LOWER, mix, row_sums, shingles, text_blocks, word_hashes, words
@@ -39,6 +43,8 @@ COUNTED_SHINGLES = 1 << 20
 MOST_PAIRED = 50
 #: Texts of one block of a large group.
 BLOCK_TEXTS = 500
+#: Texts of a large group that all of its first blocks get, about.
+SHARED_TEXTS = 25
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -112,7 +118,8 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _link(percent: int, width: int):
-    """Links that connect the texts of one block as all links among them would."""
+    """Links that connect the texts of one block as all links among them would.
+    Texts of one ``component`` are connected already."""
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -130,7 +137,7 @@ def _link(percent: int, width: int):
         left, right = np.searchsorted(shingle, shingle), np.searchsorted(shingle, shingle, "right")
         by_owner = np.argsort(owner, kind="stable")
         cuts = np.searchsorted(owner[by_owner], np.arange(len(ids) + 1))
-        root = np.arange(len(ids))
+        root = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
         links = []
         for i in range(len(ids)):
             own = by_owner[cuts[i] : cuts[i + 1]]
@@ -159,34 +166,59 @@ def _link(percent: int, width: int):
     return link
 
 
-def _blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Add to ``members`` (``doc_id``, ``n``, ``group``) the ``block`` pairs in
-    which a text meets others. Sets link only if their sizes differ by a factor
-    of at most 100 / ``percent``, so they lie in the same class of sizes or in
-    neighbouring ones."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("texts"))
-    members = members.join(sizes, "group").where("texts > 1")
-    factor = F.lit(float(np.log(100 / percent) * 1.0001))
-    level: Column = F.when(F.col("texts") <= BLOCK_TEXTS, 0).otherwise(F.floor(F.log("n") / factor)).cast("int")
-    members = members.withColumn("level", level)
-    parts = members.groupBy("group", "level").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"))
+def _first_blocks(members: DataFrame) -> DataFrame:
+    """The ``block`` of each of ``members`` (``doc_id``, ``n``, ``group``): its
+    whole group if that is small, else a part of it. A few texts of a large group
+    are in all of its blocks."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("texts")).where("texts > 1")
+    parts = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
+    shared = (F.col("parts") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit("shared")), F.col("texts")) < SHARED_TEXTS)
+    own = F.array(F.expr("cast(pmod(xxhash64(doc_id), parts) as int)"))
+    return (
+        members.join(sizes.withColumn("parts", parts), "group")
+        .withColumn("part", F.explode(F.when(shared, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)))
+        .select("doc_id", F.col("doc_id").alias("component"), F.xxhash64("group", "part").alias("block"))
+    )
+
+
+def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """The ``members`` of large groups that the first blocks left in several
+    components, with their ``component`` and whether it is the ``main`` one, the
+    largest of the group."""
+    members = members.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
+    )
+    largest = (
+        members.groupBy("group", "component").agg(F.count("*").alias("texts"))
+        .groupBy("group").agg(F.sum("texts").alias("texts"), F.max(F.struct("texts", "component")).alias("largest"))
+        .where((F.col("texts") > BLOCK_TEXTS) & (F.col("largest.texts") < F.col("texts")))
+    )
+    return members.join(largest.drop("texts"), "group").select(
+        "doc_id", "n", "group", "component", (F.col("component") == F.col("largest.component")).alias("main")
+    )
+
+
+def _further_blocks(apart: DataFrame, percent: int) -> DataFrame:
+    """The ``block`` pairs in which the texts of ``apart`` meet others, those of
+    the main component only texts outside it. Sets link only if their sizes differ
+    by a factor of at most 100 / ``percent``, so they lie in the same class of sizes
+    or in neighbouring ones."""
+    level = F.floor(F.log("n") / float(np.log(100 / percent) * 1.0001)).cast("int")
+    apart = apart.withColumn("level", level)
+    parts = apart.groupBy("group", "level", "main").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"))
     near = (
-        parts.select("group", F.explode(F.array(*(F.struct((F.col("level") + d).alias("level"), F.lit(-d).alias("d"), "parts") for d in (-1, 0, 1)))).alias("x"))
-        .groupBy("group", F.col("x.level").alias("level"))
-        .agg(*(F.coalesce(F.max(F.when(F.col("x.d") == d, F.col("x.parts"))), F.lit(0)).alias(name) for d, name in ((-1, "below"), (0, "same"), (1, "above"))))
+        parts.alias("x").join(parts.alias("y"), "group")
+        .where("abs(x.level - y.level) <= 1 and not (x.main and y.main)")
+        .groupBy("group", "x.level", "x.main")
+        .agg(F.max("x.parts").alias("parts"), F.collect_list(F.struct("y.level", "y.main", "y.parts")).alias("near"))
     )
-    part = F.expr("cast(pmod(xxhash64(doc_id), same) as int)")
-    seat = lambda level, part: F.struct(level.cast("int").alias("level"), part.cast("int").alias("part"))
-    counts = ((-1, "below"), (0, "same"), (1, "above"))
-    seats = F.flatten(F.array(*(
-        F.when(F.col(name) > 0, F.transform(F.sequence(F.lit(0), F.greatest(F.col(name), F.lit(1)) - 1), lambda p, d=d: seat(F.col("level") + d, p))).otherwise(F.array().cast("array<struct<level:int,part:int>>"))
-        for d, name in counts
-    )))
+    seat = lambda level, main, part: F.struct(level.alias("level"), main.alias("main"), part.alias("part"))
+    seats = F.flatten(F.transform("near", lambda y: F.transform(F.sequence(F.lit(0), y.parts - 1), lambda p: seat(y.level, y.main, p))))
     return (
-        members.join(near, ["group", "level"])
-        .withColumn("own", seat(F.col("level"), part))
+        apart.join(near, ["group", "level", "main"])
+        .withColumn("own", seat(F.col("level"), F.col("main"), F.expr("cast(pmod(xxhash64(doc_id), parts) as int)")))
         .withColumn("other", F.explode(seats))
-        .select("doc_id", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
+        .select("doc_id", "component", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
     )
 
 
@@ -232,13 +264,17 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         .join(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "doc_id")
         .dropDuplicates(["doc_id"])
     )
-    chosen = members.select("doc_id", "matches", "prefix")
-    blocks = _blocks(members.select("doc_id", "n", "group"), percent)
-    wanted = docs.join(bounded_ids(members.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = (
-        wanted.join(chosen.join(blocks, "doc_id"), "doc_id").groupBy("block").applyInArrow(_link(percent, width), "a long, b long")
-    )
-    linked = connected_components(links)
+    chosen, members = members.select("doc_id", "matches", "prefix"), members.select("doc_id", "n", "group")
+
+    def links(ids: DataFrame, blocks: DataFrame) -> DataFrame:
+        wanted = docs.join(bounded_ids(ids), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return wanted.join(chosen.join(blocks, "doc_id"), "doc_id").groupBy("block").applyInArrow(_link(percent, width), "a long, b long")
+
+    linked = connected_components(links(members.select("doc_id"), _first_blocks(members)))
+    apart = cut_lineage(_apart(members, linked))
+    if not apart.isEmpty():
+        further = links(apart.select("doc_id"), _further_blocks(apart, percent))
+        linked = connected_components(linked.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(further))
     classes = firsts.join(linked.withColumnRenamed("id", "first"), "first", "left").select(
         *same, F.coalesce("component", "first").alias("component_id")
     )
