@@ -21,6 +21,10 @@ SUPPORT = 0.01
 CONFIDENCE = 0.8
 #: Verdict of a URL that neither a rule nor a combination covers.
 DEFAULT = "allow"
+#: Rules that are sent to every executor, at some 100 bytes each.
+BROADCAST_RULES = 1 << 17
+#: Judged sets of tokens that are sent to every executor, at some 200 bytes each.
+BROADCAST_TOKENS = 1 << 16
 _VERDICT = "verdict="
 
 
@@ -38,21 +42,28 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule`` and ``given`` (its verdict) to ``urls`` with ``host`` and
     ``path``; both are null where no rule fits. ``rules`` has ``host``, ``path``
     and ``verdict``. Of several fitting rules the one with the longest host, then
-    path, wins; of equal ones the allowing one."""
-    labels = F.split("host", r"\.", -1)
-    endings = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    fitting = (
-        urls.select("host").distinct().withColumn("ending", F.explode(endings))
-        .join(rules.select(F.col("host").alias("ending"), F.col("path").alias("below"), "verdict").distinct(), "ending")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_set(F.struct(
-            (-F.length("ending")).alias("order"), (-F.length("below")).alias("next"), "verdict", F.concat("ending", "below").alias("rule"), "below"
-        ))).alias("fitting"))
-    )
-    best = F.get(F.filter("fitting", lambda r: F.startswith(F.col("path"), r.below)), F.lit(0))
-    return urls.join(fitting, "host", "left").withColumn("best", best).select(
-        *urls.columns, F.col("best.rule").alias("rule"), F.col("best.verdict").alias("given")
+    path, wins; of equal ones the allowing one.
+
+    The last labels of a host are looked up among the rules, once per number of
+    labels that rules have. Up to ``BROADCAST_RULES`` rules go to every executor, and
+    no URL is moved; more are joined by shuffles, whose hot keys Spark splits."""
+    lists = cut_lineage(
+        rules.where("host is not null and path is not null").groupBy(F.col("host").alias("ending")).agg(F.sort_array(F.collect_set(F.struct(
+            (-F.length("path")).alias("order"), "verdict", F.concat("host", "path").alias("rule"), F.col("path").alias("below")
+        ))).alias("fitting")).withColumn("depth", F.size(F.split("ending", r"\.", -1)))
     )
+    total = lists.agg(F.sum(F.size("fitting")), F.collect_set("depth")).first()
+    labels = F.split("host", r"\.", -1)
+    found = urls
+    depths = sorted(total[1], reverse=True)
+    for depth in depths:
+        some = lists.where(F.col("depth") == depth).select("ending", "fitting")
+        ending = F.when(F.size(labels) >= depth, F.array_join(F.slice(labels, -depth, depth), "."))
+        found = found.withColumn("ending", ending).join(F.broadcast(some) if total[0] <= BROADCAST_RULES else some, "ending", "left")
+        best = F.get(F.filter("fitting", lambda r: F.startswith(F.col("path"), r.below)), F.lit(0))
+        found = found.withColumn(f"best_{depth}", best).drop("ending", "fitting")
+    best = F.coalesce(*(F.col(f"best_{d}") for d in depths)) if depths else F.lit(None).cast("struct<rule:string,verdict:string>")
+    return found.withColumn("best", best).select(*urls.columns, F.col("best.rule").alias("rule"), F.col("best.verdict").alias("given"))
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
@@ -102,12 +113,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     combinations = mine_combinations(labelled).withColumn("combination_id", F.xxhash64("combination", "verdict"))
     index = combinations.select("combination_id", "verdict", "confidence", "support", F.size("combination").alias("size"), F.explode("combination").alias("token"))
     baskets = ruled.where("given is null").select("tokens").distinct()
-    hits = (
+    hits = cut_lineage(
         baskets.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
         .groupBy("tokens", "combination_id").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("size", "confidence", "support", "verdict")))
         .where("n = size")
         .groupBy("tokens").agg(F.max(F.struct("confidence", "support", "verdict")).alias("best"))
     )
+    hits = F.broadcast(hits) if hits.count() <= BROADCAST_TOKENS else hits
     return ruled.join(hits, "tokens", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("given", "best.verdict", F.lit(DEFAULT)).alias("verdict"),
         F.when(F.col("given").isNull(), F.col("best.confidence")).alias("confidence"),
