@@ -4,7 +4,8 @@ Alternates two steps until nothing changes (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014): every node tells its larger
 neighbours its smallest one, then its smaller neighbours. Each step is one
 aggregation and one join; the number of rounds grows with the logarithm of the
-number of nodes, and a node with very many links is never gathered in a task.
+number of nodes. The links of a node, two numbers each, meet in one partition of
+a join; Spark's handling of skewed joins splits it if it grows large.
 """
 
 from pyspark.sql import DataFrame
