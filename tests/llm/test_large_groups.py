@@ -37,3 +37,14 @@ def test_large_groups_equal_brute_force(spark, monkeypatch, edits):
     expected = classes(texts, ngram_join.WIDTH, ngram_join.PERCENT)
     assert [r.component_id for r in sorted(found)] == expected
     assert edits[1] < 7 or len(set(expected)) > 20
+
+
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_only_shingles_of_several_prefixes_are_kept(spark, width, percent):
+    # Made-up texts: the last two are alike, the others share no word.
+    texts = [" ".join(f"w{i}-{k}" for k in range(60)) for i in range(200)]
+    texts.append(texts[-1] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: len(r.prefix) for r in ngram_join._prefixes(docs, width, percent).collect()}
+    assert len(kept) == 201 and kept[199] > 0 and kept[200] > 0
+    assert sum(kept[i] for i in range(199)) < 20
