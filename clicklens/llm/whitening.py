@@ -28,6 +28,8 @@ DEGREE = 10
 BOUND_STEPS = 10
 #: Vectors packed into one row of the fit list.
 PACKED = 4096
+#: Bytes of the fit list that one task of a pass reads, about.
+TASK_BYTES = 1 << 23
 #: Greatest residual of a certified axis, as a share of the largest variance.
 RESIDUAL = 1e-10
 #: Rayleigh-Ritz steps after which the iteration counts as failed.
@@ -52,7 +54,7 @@ def _pack(width: int):
 
 def _summed(fit: DataFrame, width: int, shape: tuple[int, ...], part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of ``part(x)`` over all blocks ``x`` of the fit list. Each task adds up
-    its own blocks, and Spark the tasks' sums, cell by cell."""
+    its own blocks, and one more task their sums, cell by cell."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
@@ -62,7 +64,7 @@ def _summed(fit: DataFrame, width: int, shape: tuple[int, ...], part: Callable[[
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size, dtype=np.int32)), pa.array(total.ravel())], ["cell", "value"])
 
     out = np.zeros(int(np.prod(shape)))
-    for row in fit.mapInArrow(add, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect():
+    for row in fit.mapInArrow(add, "cell int, value double").repartition(1).groupBy("cell").agg(F.sum("value").alias("value")).collect():
         out[row.cell] = row.value
     return out.reshape(shape)
 
@@ -144,7 +146,10 @@ def whiten(vectors: DataFrame, key: str = "vec_id", wanted: int = 4) -> DataFram
     rows = rows.withColumn("x", F.when(F.size("x") == width, F.col("x")).otherwise(F.concat("x", zeros)))
     distinct = cut_lineage(rows.select("x").distinct().mapInArrow(_pack(width), "x binary"))
 
-    n = int(distinct.agg(F.sum(F.octet_length("x"))).first()[0]) // (8 * width)
+    size = int(distinct.agg(F.sum(F.octet_length("x"))).first()[0])
+    n = size // (8 * width)
+    # Dozens of passes follow: their tasks should be as many as the data needs, not as the shuffle had.
+    distinct = distinct.coalesce(-(-size // TASK_BYTES))
     totals = _exact_totals(distinct, width)
     mean = np.array([t / n for t in totals])
     trace = float(_summed(distinct, width, (1,), lambda x: np.square(x - mean).sum(keepdims=True).reshape(1))[0]) / n
@@ -202,6 +207,6 @@ def _exact_totals(fit: DataFrame, width: int) -> list[int]:
                 total = [t + (h << 32) + l for t, h, l in zip(total, high, low)]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(width, dtype=np.int32)), pa.array(list(map(str, total)))], ["cell", "value"])
 
-    sums = fit.mapInArrow(add, "cell int, value string").groupBy("cell").agg(F.sum(F.col("value").cast("decimal(28,0)")).alias("value"))
+    sums = fit.mapInArrow(add, "cell int, value string").repartition(1).groupBy("cell").agg(F.sum(F.col("value").cast("decimal(28,0)")).alias("value"))
     found = {row.cell: int(row.value) for row in sums.collect()}
     return [found.get(i, 0) for i in range(width)]

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from clicklens.llm import whitening
 from clicklens.llm.whitening import principal_axes, whiten
 
 VECTORS = "vec_id long, embedding array<float>, n string"
@@ -43,6 +44,19 @@ def test_close_and_equal_variances():
     assert np.abs(matrix @ axes - axes * found).max() < 1e-9
 
 
+def test_passes_take_as_many_tasks_as_the_data_needs(spark, monkeypatch):
+    tasks, summed = [], whitening._summed
+    monkeypatch.setattr(whitening, "_summed", lambda fit, *rest: tasks.append(fit.rdd.getNumPartitions()) or summed(fit, *rest))
+    rows = spark.range(300).selectExpr("id as vec_id", "array(rand(1), rand(2)) as embedding").repartition(40)
+    monkeypatch.setattr(whitening, "TASK_BYTES", 2400)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert whiten(rows).count() == 600
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert set(tasks) == {2}
+
+
 def test_odd_tables(spark):
     assert whiten(spark.createDataFrame([], VECTORS)).count() == 0
     assert whiten(spark.createDataFrame([(1, None, None), (2, [], None)], VECTORS)).count() == 0
