@@ -23,13 +23,17 @@ from clicklens.streaming.source import use_rocksdb_state
 from clicklens.streaming.timely import AVAILABLE, TimelyHits
 
 DEFAULT_LATENESS_MS = 48 * HOUR_MS
+#: Tasks that copy hits into their windows. Each holds the pages of its windows in memory.
+SPREAD = 128
 ENGAGEMENT = "stime timestamp, sessions long, br double, avgtime double, avgdeep double"
 
 
 def closed_windows(kept: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
     """Engagement of every five-hour window that ends on a whole hour, from a
     stream of hits none of which is later than ``lateness_ms``."""
-    hits = kept.withColumn("at", F.timestamp_millis("sstime")).withWatermark("at", f"{lateness_ms} milliseconds")
+    # A file's hits are few bytes but become five times as many rows, so files alone give too few tasks.
+    spread = kept.repartition(SPREAD, "ssid", "urlname")
+    hits = spread.withColumn("at", F.timestamp_millis("sstime")).withWatermark("at", f"{lateness_ms} milliseconds")
     window = F.window("at", f"{WINDOW_MS} milliseconds", f"{HOUR_MS} milliseconds").alias("window")
     pages = hits.groupBy(window, "ssid", "urlname").agg(*extremes("seq", "seq", "sstime", "sstime"))
     return engagement_ratios(sessions_of_pages(pages, "window"), by=("window",)).select(F.col("window.end").alias("stime"), *ENGAGEMENT_COLUMNS[1:])

@@ -13,7 +13,7 @@ from clicklens.operators import parse as P
 from clicklens.operators import seen as SN
 from clicklens.schemas import TOPIC_RECORDS
 from clicklens.sources.tables import read_hit_history, read_log_lines
-from clicklens.streaming.engagement import EngagementStream
+from clicklens.streaming.engagement import SPREAD, EngagementStream, closed_windows
 from clicklens.streaming.source import one_per_message, read_log_stream, topic_messages
 from clicklens.streaming.landing import topic_hits_to_store
 from clicklens.streaming.traffic import TrafficStream
@@ -254,3 +254,10 @@ def test_engagement_windows_are_emitted_once_across_restarts(spark):
     EngagementStream(spark, root).run(messages(), f"{root}/checkpoint")
     assert 0 < early < whole.engagement().count()
     assert_same(EngagementStream(spark, root).engagement(), whole.engagement().toPandas(), "engagement restart")
+
+
+def test_hits_are_spread_before_they_are_copied_into_windows(spark):
+    hits = spark.createDataFrame([], "seq long, ssid string, urlname string, sstime long")
+    plan = closed_windows(hits)._jdf.queryExecution().optimizedPlan().toString()
+    spread = plan.index(f"RepartitionByExpression [ssid")
+    assert f", {SPREAD}" in plan[spread:].splitlines()[0] and plan.index("Expand") < spread
