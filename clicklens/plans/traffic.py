@@ -179,12 +179,12 @@ def load_batch(spark: SparkSession, hits: DataFrame, seen: SeenTable, sink_path:
     _drop_stored_elsewhere(spark, store_path, batch_id)
     # Flag the batch as stored: the log is parsed once and the lineage ends at the store.
     new_hits = read_store(spark, batch_path(store_path, batch_id)).select(*HIT_COLUMNS)
-    firsts = seen.look_up(first_hits(new_hits), batch_id).checkpoint()
+    firsts = seen.look_up(first_hits(new_hits).checkpoint(), batch_id).checkpoint()
     won = firsts.where("first_seq is null or first_seq > seq")
     views = new_hits.where("sstime is not null").select(F.lit("pv").alias("kind"), "seq", "sstime")
     write_batch(FL.per_hit(views.unionByName(won.select("kind", "seq", "sstime"))), sink_path, batch_id)
     _take_back(spark, sink_path, won.where("first_seq is not null").select("batch", "first_seq", "kind"))
-    seen.fold(firsts, batch_id)
+    seen.fold(won, batch_id)
 
 
 #: Batch under which the hits stored before the first batch enter the first-seen table.

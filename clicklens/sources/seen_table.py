@@ -1,18 +1,18 @@
 """First-seen keys of all loaded hits, as a table that batches look up and extend.
 
-The table holds one row per ``(kind, key, period_start)``: the smallest ``seq`` of the
-key's hits and the batch that brought it. It is partitioned by a hash of the key, so a
-batch reads and rewrites only the buckets its keys fall in, never the whole history.
+A row tells that a batch brought a hit of ``(kind, key, period_start)`` with a smaller
+``seq`` than any before: the row of smallest ``seq`` counts. Batches only append, so a
+load writes no more than its own keys, however long the history is. The table is
+partitioned by a hash of the key, so a batch reads only the buckets its keys fall in.
 
-Folding a batch in keeps minima, so a batch that failed midway can simply run again. One
-batch writes at a time."""
+Rows written twice change nothing, so a batch that failed midway can simply run again.
+One batch writes at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators.flags import KEY_COLS, key_rows
-from clicklens.operators.seen import same_key
-from clicklens.sources.workspace import checkpoint_root, is_file
+from clicklens.sources.workspace import is_file
 
 #: Choose it such that a bucket holds a few million keys.
 BUCKETS = 16
@@ -42,24 +42,20 @@ class SeenTable:
 
     def look_up(self, firsts: DataFrame, batch_id: str) -> DataFrame:
         """``firsts`` with ``first_seq`` and ``batch`` of the key in the table, null if it
-        has none. Rows that ``batch_id`` itself wrote in an earlier run don't count."""
+        has none. Rows that ``batch_id`` itself wrote in an earlier run don't count.
+        ``firsts`` is read several times: only keys of its buckets and periods are looked at."""
         if not self.exists():
             return firsts.withColumns({"first_seq": F.lit(None).cast("long"), "batch": F.lit(None).cast("string")})
+        periods = firsts.select(F.col("period_start").alias("period")).distinct()
         known = self.spark.read.schema(_ROWS).parquet(self.path).where(F.col("bucket").isin(self._touched(firsts)))
-        known = known.where(F.col("batch") != F.lit(str(batch_id))).select(*KEY_COLS, "first_seq", "batch")
-        return firsts.join(known, same_key(firsts, known), "left").select(*(firsts[c] for c in firsts.columns), "first_seq", "batch")
+        known = known.join(F.broadcast(periods), F.col("period_start").eqNullSafe(F.col("period")), "left_semi")
+        own, held = F.struct("seq", "sstime").alias("own"), F.struct("first_seq", "batch").alias("held")
+        both = firsts.select(*KEY_COLS, own).unionByName(known.select(*KEY_COLS, held), allowMissingColumns=True)
+        found = both.groupBy(*KEY_COLS).agg(F.min("own").alias("own"), F.min("held").alias("held")).where("own is not null")
+        other = lambda c: F.when(F.col("held.batch") != F.lit(str(batch_id)), F.col(f"held.{c}")).alias(c)
+        return found.select(*KEY_COLS, "own.*", other("first_seq"), other("batch"))
 
     def fold(self, firsts: DataFrame, batch_id: str) -> None:
         """Add the keys of ``firsts`` as those of ``batch_id``; a smaller ``seq`` wins."""
         rows = firsts.select(*KEY_COLS, F.col("seq").alias("first_seq"), F.lit(str(batch_id)).alias("batch"))
-        old = self.exists()
-        if old:
-            held = self.spark.read.schema(_ROWS).parquet(self.path).where(F.col("bucket").isin(self._touched(firsts)))
-            least = F.min(F.struct("first_seq", "batch")).alias("f")
-            rows = held.select(*rows.columns).unionByName(rows).groupBy(*KEY_COLS).agg(least).select(*KEY_COLS, "f.*")
-        rows = rows.withColumn("bucket", self._bucket()).repartition("bucket")
-        if old:
-            # The buckets are read before they are replaced.
-            checkpoint_root(self.spark)
-            rows = rows.checkpoint()
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if old else "static").partitionBy("bucket").parquet(self.path)
+        rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.path)

@@ -156,6 +156,19 @@ def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
     assert {(r.first_seq, r.batch) for r in table.look_up(few, "b").where("key = 'new'").collect()} == {(None, None)}
 
 
+def test_a_batch_adds_its_keys_without_rewriting_the_others(spark, tmp_path):
+    from clicklens.sources.seen_table import SeenTable, first_hits
+
+    table = SeenTable(spark, str(tmp_path / "seen"))
+    hits = lambda rows: first_hits(spark.createDataFrame([(s, v, v, v, DAY) for s, v in rows], "seq long, uvid string, ssid string, cip string, sstime long"))
+    files = lambda: {str(f) for f in (tmp_path / "seen").rglob("*.parquet")}
+    table.fold(hits([(i, f"v{i}") for i in range(10, 60)]), "a")
+    before = files()
+    table.fold(hits([(5, "v10")]), "b")
+    assert before < files()
+    assert {(r.first_seq, r.batch) for r in table.look_up(hits([(90, "v10")]), "c").collect()} == {(5, "b")}
+
+
 def test_a_repeated_engagement_run_replaces_its_row(spark, tmp_path):
     folder = tables(spark, tmp_path / "a", [])
     run = lambda hour: engagement.scheduled_engagement_run(spark, folder, DAY + hour * 3_600_000, str(tmp_path / "sink")).count()
